@@ -107,10 +107,9 @@ SMOOTHED_SCHEMA = StructType(
 )
 
 
-def exponential_smoothing(values: np.ndarray, alpha: float = SMOOTHING_ALPHA) -> np.ndarray:
+def exponential_smoothing(values: np.ndarray, alpha: float = SMOOTHING_ALPHA, state: float = np.nan) -> np.ndarray:
     """s = alpha * x + (1 - alpha) * s_prev, starting at the first value; NaN keeps s."""
     out = np.empty(len(values))
-    state = np.nan
     for i, x in enumerate(values):
         if not np.isnan(x):
             state = x if np.isnan(state) else alpha * x + (1 - alpha) * state
@@ -118,20 +117,40 @@ def exponential_smoothing(values: np.ndarray, alpha: float = SMOOTHING_ALPHA) ->
     return out
 
 
-def _smooth_group(frame: pd.DataFrame) -> pd.DataFrame:
-    frame = frame.sort_values("timestamp", kind="stable")
-    counts = frame["total_viewer_count"].astype("Int64")
-    x = counts.astype("float64").to_numpy(na_value=np.nan)
-    frame = frame.assign(total_viewer_count=counts, smoothed=exponential_smoothing(x))
-    return frame[[f.name for f in SMOOTHED_SCHEMA.fields]]
+def _smooth_partition(batches):
+    """Smooth sorted (game, time) rows, carrying each game's state across Arrow batches."""
+    last_key, state = None, np.nan
+    names = [f.name for f in SMOOTHED_SCHEMA.fields]
+    for frame in batches:
+        counts = frame["total_viewer_count"].astype("Int64")
+        x = counts.astype("float64").to_numpy(na_value=np.nan)
+        keys = list(zip(frame["game_id"], frame["game_name"]))
+        out = np.empty(len(x))
+        start = 0
+        while start < len(x):
+            end = start
+            while end < len(x) and keys[end] == keys[start]:
+                end += 1
+            if keys[start] != last_key:
+                last_key, state = keys[start], np.nan
+            out[start:end] = exponential_smoothing(x[start:end], state=state)
+            state = out[end - 1]
+            start = end
+        yield frame.assign(total_viewer_count=counts, smoothed=out)[names]
 
 
 def smoothed_game_viewers(gold: DataFrame) -> DataFrame:
     """Per gold row: the game's exponentially smoothed viewer total across its polls.
 
-    The recursion is inherently sequential, so each game's series (one row per
-    poll where it appears, bounded by the history length) is smoothed in one
-    Arrow-batched pandas call; games are spread over tasks by the shuffle.
+    The recursion is sequential in time, so gold rows (one per poll and game) are
+    hash-partitioned by game and sorted by time inside each partition; one
+    Arrow-batched pandas pass per partition then carries each game's state. A
+    game's series is bounded by the history length, whatever its share of raw rows.
     """
     cols = [f.name for f in SMOOTHED_SCHEMA.fields if f.name != "smoothed"]
-    return gold.select(*cols).groupBy("game_id", "game_name").applyInPandas(_smooth_group, SMOOTHED_SCHEMA)
+    ordered = (
+        gold.select(*cols)
+        .repartition("game_id", "game_name")
+        .sortWithinPartitions("game_id", "game_name", "timestamp")
+    )
+    return ordered.mapInPandas(_smooth_partition, SMOOTHED_SCHEMA)

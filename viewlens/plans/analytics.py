@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewlens.functions.time import DEFAULT_AS_OF, to_instant
-from viewlens.operators import breakdowns, broadcasts, history, layers, quality
+from viewlens.functions.time import DEFAULT_AS_OF, REFRESH_TIMES, local_instant, refresh_schedule, to_instant
+from viewlens.operators import breakdowns, broadcasts, history, layers, quality, replay
 from viewlens.plans.dashboard import AsOf, history_gold, history_silver, silver, top_games_week, trailing_week, trailing_week_rows
 from viewlens.sources import pages, tables
 
@@ -207,3 +207,22 @@ def current_stream_state(spark: SparkSession, tables_dir: str, as_of: AsOf = DEF
 def streamer_name_history(spark: SparkSession, tables_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """Display-name runs of every channel in silver(as_of)."""
     return broadcasts.streamer_name_history(silver(spark, tables_dir, to_instant(as_of)))
+
+
+# Refresh replay ------------------------------------------------------------------
+
+# The past week of scheduled refreshes replayed by the rank history jobs.
+REPLAY_START = local_instant(2024, 3, 4, REFRESH_TIMES[0])
+REPLAY_END = local_instant(2024, 3, 11, REFRESH_TIMES[0])
+
+
+def rank_history(spark: SparkSession, tables_dir: str, start: AsOf = REPLAY_START, end: AsOf = REPLAY_END) -> DataFrame:
+    """The daily game leaderboard (first 100 rows) after every scheduled refresh."""
+    refreshes = refresh_schedule(to_instant(start), to_instant(end))
+    return replay.rank_history(tables.snapshots(spark, tables_dir), refreshes, 100, "day")
+
+
+def rank_changes(spark: SparkSession, tables_dir: str, start: AsOf = REPLAY_START, end: AsOf = REPLAY_END) -> DataFrame:
+    """How each game's daily rank moved between consecutive scheduled refreshes."""
+    refreshes = refresh_schedule(to_instant(start), to_instant(end))
+    return replay.rank_changes(tables.snapshots(spark, tables_dir), refreshes, "day")
