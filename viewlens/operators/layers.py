@@ -57,18 +57,21 @@ def drop_invalid(df: DataFrame, strict_user_id: bool = False) -> DataFrame:
     return df.where(keep)
 
 
-def project_silver(df: DataFrame) -> DataFrame:
-    """Silver columns: bronze minus login and mature flag, ``started_at`` parsed."""
+def project_silver(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Silver columns: bronze minus login and mature flag, ``started_at`` parsed.
+
+    ``keep`` names extra input columns to carry along after the silver columns.
+    """
     cols = [
         parse_started_at("started_at").alias("started_at") if f.name == "started_at" else F.col(f.name)
         for f in SILVER.fields
     ]
-    return df.select(*cols)
+    return df.select(*cols, *keep)
 
 
-def to_silver(df: DataFrame, strict_user_id: bool = False) -> DataFrame:
+def to_silver(df: DataFrame, strict_user_id: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Validated silver rows from bronze-shaped (or wider) rows; repeats are kept."""
-    return project_silver(drop_invalid(df, strict_user_id))
+    return project_silver(drop_invalid(df, strict_user_id), keep)
 
 
 def silver_as_of(

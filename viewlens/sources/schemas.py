@@ -99,6 +99,13 @@ GOLD = _struct(
     ("total_viewer_count", LongType()),
 )
 
+SITE_TOTALS = _struct(
+    ("timestamp", TimestampType()),
+    ("total_viewers", LongType()),
+    ("streams", LongType()),
+    ("games", LongType()),
+)
+
 GAME_CATALOG = _struct(
     ("game_id", StringType()),
     ("name", StringType()),
