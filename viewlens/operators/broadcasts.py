@@ -98,12 +98,12 @@ STATE_COLUMNS = (
 
 
 def _latest_key() -> F.Column:
-    """Orders candidate rows: newest poll first, then largest audience, smallest game and name."""
+    """Orders candidate rows: newest poll, largest audience, then smallest game, name, channel (NULL last)."""
     return F.struct(
         -F.unix_micros("timestamp"),
         F.col("viewer_count").isNull(),
         -F.col("viewer_count"),
-        *_nulls_last("game_id", "user_name"),
+        *_nulls_last("game_id", "user_name", "user_id", "game_name"),
     )
 
 
@@ -140,7 +140,7 @@ def merge_stream_state(state: DataFrame, updates: DataFrame) -> DataFrame:
         -F.unix_micros("last_seen"),
         F.col("viewer_count").isNull(),
         -F.col("viewer_count"),
-        *_nulls_last("game_id", "user_name"),
+        *_nulls_last("game_id", "user_name", "user_id", "game_name"),
     )
     latest = F.min_by(F.struct("user_id", "user_name", "game_id", "game_name", "viewer_count"), key)
     agg = both.groupBy("stream_id").agg(

@@ -150,12 +150,16 @@ def uncatalogued_games(silver: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 # Ordering that picks the kept copy of a repeated observation: largest viewers
-# (NULL last), then smallest user_id, game_id, user_name, game_name (NULL last).
+# (NULL last), then smallest user_id, game_id, user_name, game_name (NULL last);
+# language and started_at settle copies equal in all of those.
+COPY_TIE_BREAKS = ("user_id", "game_id", "user_name", "game_name", "language", "started_at")
+
+
 def _copy_rank_key() -> F.Column:
     return F.struct(
         F.col("viewer_count").isNull(),
         -F.col("viewer_count"),
-        *[x for c in ("user_id", "game_id", "user_name", "game_name") for x in (F.col(c).isNull(), F.col(c))],
+        *[x for c in COPY_TIE_BREAKS for x in (F.col(c).isNull(), F.col(c))],
     )
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from viewlens.functions.measures import sum_hours
 from viewlens.operators import broadcasts, layers
+from viewlens.operators.quality import COPY_TIE_BREAKS
 from viewlens.sources import schemas
 from viewlens.streaming.lake import VERSION_COLUMN, Lake, _partition_values, read_layer, stream_layer, write_version
 from viewlens.streaming.pipeline import MAX_FILES_PER_BATCH, _run, landing_stream, maintain_by_date
@@ -113,7 +114,7 @@ def copy_preference() -> F.Column:
         F.col("landed_at"),
         F.col("viewer_count").isNull(),
         -F.col("viewer_count"),
-        *[x for c in ("user_id", "game_id", "user_name", "game_name") for x in (F.col(c).isNull(), F.col(c))],
+        *[x for c in COPY_TIE_BREAKS for x in (F.col(c).isNull(), F.col(c))],
     )
 
 
