@@ -15,6 +15,14 @@ Subpackages:
 * ``streaming``  incremental refresh of the stored tables and live aggregates
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 from viewlens.session import configure, shared_dir
 
+# The few task-side Python functions (Arrow-batched pandas steps) are shipped with
+# each task, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["configure", "shared_dir"]

@@ -99,13 +99,14 @@ def _leaderboard(ranked: DataFrame, order: list, n: int) -> DataFrame:
     return top.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-GAME_ORDER = [F.col("hours_watched").desc_nulls_last(), F.col("game_id").asc_nulls_first(), F.col("game_name").asc_nulls_first()]
-STREAMER_ORDER = [F.col("hours_watched").desc_nulls_last(), F.col("user_id").asc_nulls_first(), F.col("user_name").asc_nulls_first()]
+def leaderboard_order(id_col: str, name_col: str) -> list:
+    """Hours watched descending (NULL last), then id and name ascending (NULL first)."""
+    return [F.col("hours_watched").desc_nulls_last(), F.col(id_col).asc_nulls_first(), F.col(name_col).asc_nulls_first()]
 
 
 def game_leaderboard(top_games_view: DataFrame, n: int = 100) -> DataFrame:
     """The dashboard's game table: first n games by hours watched, ids breaking ties."""
-    board = _leaderboard(top_games_view, GAME_ORDER, n)
+    board = _leaderboard(top_games_view, leaderboard_order("game_id", "game_name"), n)
     return board.select(
         "position",
         "game_id",
@@ -119,7 +120,7 @@ def game_leaderboard(top_games_view: DataFrame, n: int = 100) -> DataFrame:
 
 def streamer_leaderboard(top_streamers_view: DataFrame, n: int = 1000) -> DataFrame:
     """The dashboard's streamer table: first n streamers by hours watched, ids breaking ties."""
-    board = _leaderboard(top_streamers_view, STREAMER_ORDER, n)
+    board = _leaderboard(top_streamers_view, leaderboard_order("user_id", "user_name"), n)
     return board.select(
         "position",
         "user_id",
