@@ -168,7 +168,9 @@ def streamer_name_history(silver: DataFrame) -> DataFrame:
     row's (a lag comparison); each run's start and the next run's start give the validity interval.
     Partitions are one channel's rows.
     """
-    rows = silver.where(F.col("user_id").isNotNull()).select("user_id", "user_name", "timestamp")
+    # Repeats of a (channel, poll, name) never change the runs, so they are collapsed
+    # first: a channel's partition then holds at most one row per poll and name.
+    rows = silver.where(F.col("user_id").isNotNull()).select("user_id", "user_name", "timestamp").distinct()
     order = Window.partitionBy("user_id").orderBy("timestamp", F.col("user_name").asc_nulls_first())
     same_as_previous = F.lag("user_name").over(order).eqNullSafe(F.col("user_name"))
     flagged = rows.withColumn("starts", (F.row_number().over(order) == 1) | ~same_as_previous)

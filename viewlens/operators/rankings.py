@@ -17,23 +17,27 @@ def trailing(df: DataFrame, scale: str, as_of: datetime | str | None) -> DataFra
     return df.where(since("timestamp", window_start(as_of, scale)))
 
 
-def dense_rank_desc(df: DataFrame, measure: str, rank_name: str) -> DataFrame:
-    """Add a global descending dense rank of ``measure`` (ties share, no gaps, NULL last).
+def dense_ranks_desc(df: DataFrame, ranks: dict[str, str]) -> DataFrame:
+    """Add global descending dense ranks (ties share, no gaps, NULL last), one per measure.
 
     A window over all rows would pull every row into one task. Instead only the
-    distinct values of the measure are ranked, then joined back null-safely. For
+    distinct values of each measure are ranked, then joined back null-safely. For
     non-negative integer measures, d distinct values sum to at least d(d-1)/2, so
     d <= sqrt(2 * total): the ranked set stays tiny next to the rows (about 30,000
-    values for a week of the whole site's hours). AQE broadcasts it when its
-    runtime size is under the broadcast threshold and shuffles otherwise.
+    values for a week of the whole site's hours). Every ranked set is taken from
+    ``df`` itself, so the joins do not feed each other. AQE broadcasts a ranked set
+    when its measured size is under the broadcast threshold and shuffles otherwise.
     """
-    value = f"__{rank_name}_value"
-    ranked = (
-        df.select(F.col(measure).alias(value))
-        .distinct()
-        .withColumn(rank_name, F.dense_rank().over(Window.orderBy(F.col(value).desc_nulls_last())))
-    )
-    return df.join(ranked, df[measure].eqNullSafe(ranked[value]), "inner").drop(value)
+    out = df
+    for measure, rank_name in ranks.items():
+        value = f"__{rank_name}_value"
+        ranked = (
+            df.select(F.col(measure).alias(value))
+            .distinct()
+            .withColumn(rank_name, F.dense_rank().over(Window.orderBy(F.col(value).desc_nulls_last())))
+        )
+        out = out.join(ranked, out[measure].eqNullSafe(ranked[value]), "inner").drop(value)
+    return out
 
 
 def game_totals(gold: DataFrame, scale: str, as_of: datetime | str | None) -> DataFrame:
@@ -52,8 +56,7 @@ def game_totals(gold: DataFrame, scale: str, as_of: datetime | str | None) -> Da
 def top_games(gold: DataFrame, scale: str, as_of: datetime | str | None) -> DataFrame:
     """Every game of the window with dense ranks by hours watched and by peak viewers."""
     totals = materialize(game_totals(gold, scale, as_of))
-    ranked = dense_rank_desc(totals, "hours_watched", "rank_by_hours_watched")
-    ranked = dense_rank_desc(ranked, "max_viewer_count", "rank_by_max_viewer")
+    ranked = dense_ranks_desc(totals, {"hours_watched": "rank_by_hours_watched", "max_viewer_count": "rank_by_max_viewer"})
     return ranked.select(
         "game_id",
         "game_name",
@@ -77,8 +80,7 @@ def streamer_totals(silver: DataFrame, scale: str, as_of: datetime | str | None)
 def top_streamers(silver: DataFrame, scale: str, as_of: datetime | str | None) -> DataFrame:
     """Every streamer of the window with dense ranks by hours watched and by peak audience."""
     totals = materialize(streamer_totals(silver, scale, as_of))
-    ranked = dense_rank_desc(totals, "hours_watched", "rank_by_hours_watched")
-    ranked = dense_rank_desc(ranked, "max_viewers", "rank_by_max_viewers")
+    ranked = dense_ranks_desc(totals, {"hours_watched": "rank_by_hours_watched", "max_viewers": "rank_by_max_viewers"})
     return ranked.select(
         "user_id",
         "user_name",

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from viewlens.functions.measures import hours_watched
 from viewlens.functions.time import scale_length
 from viewlens.operators.layers import drop_invalid
+from viewlens.session import materialize
 
 
 def game_totals_at_refreshes(snapshots: DataFrame, refreshes: list[datetime], scale: str = "day", days: int = 7) -> DataFrame:
@@ -28,8 +29,12 @@ def game_totals_at_refreshes(snapshots: DataFrame, refreshes: list[datetime], sc
     by r; silver rules and the recency admission apply as of r.
     """
     length = scale_length(scale)
+    first, last = min(refreshes), max(refreshes)
+    # Only polls inside some refresh's window matter: a plain range on the poll
+    # instant, pushed to the scan, so the replay reads just its own period.
+    in_period = (F.col("timestamp") >= F.lit(first - length)) & (F.col("timestamp") <= F.lit(last))
     partials = (
-        drop_invalid(snapshots.where(F.col("timestamp").isNotNull()))
+        drop_invalid(snapshots.where(in_period))
         .groupBy("timestamp", "landed_at", "game_id", "game_name")
         .agg(F.count("user_id").alias("streamers"), F.sum("viewer_count").alias("viewers"))
     )
@@ -73,8 +78,11 @@ def rank_changes(snapshots: DataFrame, refreshes: list[datetime], scale: str = "
     """Each game's rank at every refresh but the first, with its rank at the previous one."""
     ordered = sorted(refreshes)
     index = F.array_position(F.array(*[F.lit(r) for r in ordered]), F.col("as_of")).cast("int")
-    ranked = game_totals_at_refreshes(snapshots, ordered, scale).select(
-        "as_of", index.alias("i"), "game_id", "game_name", F.col("rank_by_hours_watched").alias("rank")
+    # One row per refresh and game; checkpointed once because both join sides read it.
+    ranked = materialize(
+        game_totals_at_refreshes(snapshots, ordered, scale).select(
+            "as_of", index.alias("i"), "game_id", "game_name", F.col("rank_by_hours_watched").alias("rank")
+        )
     )
     prev = ranked.select(
         (F.col("i") + 1).alias("p_i"), F.col("game_id").alias("p_game_id"), F.col("game_name").alias("p_game_name"),

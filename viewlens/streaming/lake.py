@@ -92,6 +92,12 @@ def latest_versions(df: DataFrame) -> dict[date, int]:
     return latest
 
 
+def newest_date(df: DataFrame) -> date | None:
+    """The newest date partition of a stored table, from its file listing (no job)."""
+    dates = [date.fromisoformat(d) for d in _partition_values(df.inputFiles(), schemas.PARTITION_COLUMN)]
+    return max(dates) if dates else None
+
+
 def newest_only(df: DataFrame) -> DataFrame:
     """Keep, for every date, only the rows of its newest version (a partition filter)."""
     latest = latest_versions(df)

@@ -24,7 +24,7 @@ from viewlens.functions.time import to_instant, window_start
 from viewlens.operators import layers, metrics, rankings
 from viewlens.session import configure
 from viewlens.sources import schemas
-from viewlens.streaming.lake import VIEWS, Lake, read_layer, stream_layer, write_dates, write_view
+from viewlens.streaming.lake import VIEWS, Lake, newest_date, read_layer, stream_layer, write_dates, write_view
 
 # Upper bound of landed files per micro-batch, so one refresh after a long outage
 # still runs in bounded batches.
@@ -136,6 +136,9 @@ def compute_views(spark: SparkSession, lake: Lake, as_of: datetime | str | None
     silver_week = read_layer(spark, lake, "silver", since=week)
     gold_week = read_layer(spark, lake, "gold", since=week)
     silver_all = read_layer(spark, lake, "silver")
+    # The newest poll lies in the newest date partition, so only that day is scanned.
+    newest = newest_date(silver_all)
+    silver_newest = silver_all.where(F.col(schemas.PARTITION_COLUMN) == F.lit(newest)) if newest else silver_all
     views: dict[str, DataFrame] = {}
     for name, (family, scale) in VIEWS.items():
         if family == "top_games":
@@ -143,7 +146,7 @@ def compute_views(spark: SparkSession, lake: Lake, as_of: datetime | str | None
         elif family == "top_streamers":
             df = rankings.top_streamers(silver_week, scale, as_of)
         elif family == "latest_stream_metrics" and scale is None:
-            df = metrics.latest_metrics(silver_all)
+            df = metrics.latest_metrics(silver_newest)
         elif family == "latest_stream_metrics":
             df = metrics.window_metrics(silver_week, scale, as_of)
         else:
