@@ -240,3 +240,45 @@ def read_stream_state(spark: SparkSession, lake: Lake) -> DataFrame:
     stored = spark.read.parquet(lake.table("stream_state"))
     newest = max(int(v) for v in _batches(stored))
     return stored.where(F.col("batch") == newest).select(*broadcasts.STATE_COLUMNS)
+
+
+def update_name_history(spark: SparkSession, lake: Lake, source: str = "history_silver") -> list:
+    """Maintain the display-name dimension (one row per run of a name) from new rows.
+
+    A late row can split a run anywhere in a channel's past, so the runs of every
+    channel touched by a micro-batch are re-derived from that channel's stored rows
+    (a semi-join on the touched channels); untouched channels keep their rows. The
+    result is stored as version ``batch=<id>``; a replayed batch that already
+    committed writes nothing.
+    """
+    path = lake.table("name_history")
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        if path_exists(spark, f"{path}/batch={batch_id}"):
+            return
+        touched = batch.where(F.col("user_id").isNotNull()).select("user_id").distinct()
+        rows = read_layer(spark, lake, source).join(touched, "user_id", "left_semi")
+        runs = broadcasts.streamer_name_history(rows)
+        if path_exists(spark, path):
+            stored = spark.read.parquet(path)
+            done = [int(v) for v in _batches(stored) if int(v) < batch_id]
+            if done:
+                kept = stored.where(F.col("batch") == max(done)).drop("batch").join(touched, "user_id", "left_anti")
+                runs = kept.unionByName(runs)
+        runs.withColumn("batch", F.lit(batch_id)).write.mode("append").partitionBy("batch").parquet(path)
+
+    query = (
+        stream_layer(spark, lake, source, MAX_FILES_PER_BATCH)
+        .writeStream.foreachBatch(store)
+        .option("checkpointLocation", lake.checkpoint("name_history"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    return _run(query)
+
+
+def read_name_history(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The newest stored version of the display-name dimension."""
+    stored = spark.read.parquet(lake.table("name_history"))
+    newest = max(int(v) for v in _batches(stored))
+    return stored.where(F.col("batch") == newest).select("user_id", "user_name", "valid_from", "valid_to", "is_current")
