@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Each observation stands for a quarter hour of watching (the poll cadence).
-SAMPLE_HOURS = Decimal("0.25")
+SAMPLE_MINUTES = 15
 
 # An ISO-8601 instant: date, 'T', time with optional fraction, then Z or an offset.
 ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:?\d{2})$"
@@ -18,18 +18,19 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def hours_watched(viewer_sum: str | Column) -> Column:
-    """Hours watched from a viewer-sample sum: sum x 0.25, rounded once, halves up.
+def hours_watched(viewer_sum: str | Column, sample_minutes: int = SAMPLE_MINUTES) -> Column:
+    """Hours watched from a viewer-sample sum: sum x (sample_minutes / 60), rounded once, halves up.
 
-    The product is exact decimal arithmetic and ``round`` rounds half up, so sums
-    1, 2, 6, 10 give 0, 1, 2, 3. NULL stays NULL.
+    The product is exact decimal arithmetic and ``round`` rounds half up, so at the
+    15-minute cadence sums 1, 2, 6, 10 give 0, 1, 2, 3. NULL stays NULL.
     """
-    return F.round(_col(viewer_sum) * F.lit(SAMPLE_HOURS), 0).cast("bigint")
+    fraction = Decimal(sample_minutes) / Decimal(60)
+    return F.round(_col(viewer_sum) * F.lit(fraction), 0).cast("bigint")
 
 
-def sum_hours(viewers: str | Column) -> Column:
+def sum_hours(viewers: str | Column, sample_minutes: int = SAMPLE_MINUTES) -> Column:
     """Aggregate: hours watched over a group of viewer counts."""
-    return hours_watched(F.sum(_col(viewers)))
+    return hours_watched(F.sum(_col(viewers)), sample_minutes)
 
 
 def parse_started_at(started_at: str | Column) -> Column:

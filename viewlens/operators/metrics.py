@@ -50,6 +50,11 @@ def unique_streamers(silver: DataFrame) -> DataFrame:
     return silver.select("user_name").distinct()
 
 
+def for_streamer(df: DataFrame, name: str | None) -> DataFrame:
+    """Rows of one display name, matched exactly as a value; ``None`` or ``''`` keeps all rows."""
+    return df.where(F.col("user_name") == F.lit(name)) if name else df
+
+
 def viewer_series(
     silver: DataFrame,
     as_of: datetime | str | None,
@@ -61,9 +66,7 @@ def viewer_series(
     ``None`` or ``''`` means the whole site. Snapshots without rows are absent.
     Rows come back ordered by the instant, not by the label.
     """
-    rows = silver.where(since("timestamp", window_start(as_of, "week")))
-    if streamer:
-        rows = rows.where(F.col("user_name") == F.lit(streamer))
+    rows = for_streamer(silver.where(since("timestamp", window_start(as_of, "week"))), streamer)
     return (
         rows.groupBy("timestamp")
         .agg(F.sum("viewer_count").alias("total_viewers"))

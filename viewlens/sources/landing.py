@@ -4,11 +4,12 @@ and compaction of many small landed files into few large ones per day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlens.functions.time import LOCAL_ZONE, utc_date
-from viewlens.sources.schemas import CAPTURED, PARTITION_COLUMN
+from viewlens.session import configure
+from viewlens.sources.schemas import CAPTURED, PARTITION_COLUMN, SNAPSHOTS
 
 # Files written per day when compacting; each gets a share of the day's rows.
 FILES_PER_DAY = 4
@@ -22,6 +23,25 @@ def landing_parts(ts: str = "timestamp", zone: str = LOCAL_ZONE) -> list:
     return [F.year(local).alias("year"), F.month(local).alias("month"), F.dayofmonth(local).alias("day")]
 
 
+def landing_stamp(ts: str = "timestamp", zone: str = LOCAL_ZONE) -> Column:
+    """The poll's local time as a file stamp, such as ``2024-01-09_13-05-00``."""
+    return F.date_format(F.from_utc_timestamp(F.col(ts), zone), "yyyy-MM-dd_HH-mm-ss")
+
+
+def read_snapshots(spark: SparkSession, root: str, streaming: bool = False, max_files: int | None = None) -> DataFrame:
+    """Snapshot files below ``root`` at any folder depth, with the declared schema.
+
+    Nested ``Y/M/D`` or ``year=/month=/day=`` folders are both found; the folder
+    names never become columns. ``streaming=True`` reads each new file once, at
+    most ``max_files`` files per micro-batch.
+    """
+    configure(spark)
+    reader = (spark.readStream if streaming else spark.read).schema(SNAPSHOTS).option("recursiveFileLookup", "true")
+    if streaming and max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(root)
+
+
 def write_snapshots(captured: DataFrame, root: str, zone: str = LOCAL_ZONE) -> None:
     """Append captured rows as gzip Parquet under ``year=/month=/day=`` of the poll's local date.
 

@@ -7,7 +7,9 @@ poll). Any number of polls is parsed in one distributed pass.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
@@ -36,13 +38,34 @@ def explode_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def stamp_snapshot(records: DataFrame, polled_at: str = "polled_at") -> DataFrame:
-    """Captured snapshot rows: ``id`` renamed to ``stream_id`` and the poll instant as ``timestamp``."""
-    return records.withColumnRenamed("id", "stream_id").withColumn("timestamp", F.col(polled_at)).select(
+def stamp_snapshot(records: DataFrame, polled_at: str | datetime | Column = "polled_at") -> DataFrame:
+    """Captured snapshot rows: ``id`` renamed to ``stream_id`` and the poll instant as ``timestamp``.
+
+    ``polled_at`` is a column name, a Column, or one instant for the whole batch.
+    """
+    if isinstance(polled_at, str):
+        instant = F.col(polled_at)
+    elif isinstance(polled_at, datetime):
+        instant = F.lit(polled_at)
+    else:
+        instant = polled_at
+    return records.withColumnRenamed("id", "stream_id").withColumn("timestamp", instant).select(
         *[f.name for f in CAPTURED.fields]
     )
 
 
+def page_cursors(pages: DataFrame) -> DataFrame:
+    """Per fetched page: its record count and the cursor of the next page (NULL on the last)."""
+    body = F.from_json("body", PAGE_BODY, _FAILFAST)
+    return pages.select(
+        "fetch_id",
+        "polled_at",
+        "page_no",
+        F.coalesce(F.size(body.getField("data")), F.lit(0)).alias("records"),
+        F.nullif(body.getField("pagination").getField("cursor"), F.lit("")).alias("cursor"),
+    )
+
+
 def capture(pages: DataFrame) -> DataFrame:
     """Pages to stamped snapshot rows, ready to land."""
     return stamp_snapshot(explode_pages(pages))

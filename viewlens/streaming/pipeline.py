@@ -24,6 +24,7 @@ from viewlens.functions.time import to_instant, window_start
 from viewlens.operators import layers, metrics, rankings
 from viewlens.session import configure
 from viewlens.sources import schemas
+from viewlens.sources.landing import read_snapshots
 from viewlens.streaming.lake import VIEWS, Lake, newest_date, read_layer, stream_layer, write_dates, write_view
 
 # Upper bound of landed files per micro-batch, so one refresh after a long outage
@@ -45,13 +46,7 @@ def landing_stream(spark: SparkSession, landing: str, max_files: int = MAX_FILES
     ``landed_at`` is the file's arrival: a ``landed_at`` column when the files carry
     one (an exported landing history), else the file's modification time.
     """
-    configure(spark)
-    files = (
-        spark.readStream.schema(schemas.SNAPSHOTS)
-        .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", max_files)
-        .parquet(landing)
-    )
+    files = read_snapshots(spark, landing, streaming=True, max_files=max_files)
     return files.withColumn("landed_at", F.coalesce(F.col("landed_at"), F.col("_metadata.file_modification_time")))
 
 
