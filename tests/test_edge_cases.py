@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from viewlens.functions.measures import format_count, hours_watched, parse_started_at, series_label
 from viewlens.operators import layers, metrics, rankings, serving
@@ -209,3 +210,20 @@ def test_local_landing_date(spark):
 
     df = spark.createDataFrame([(datetime(2024, 1, 10, 3, 0, tzinfo=UTC),)], "timestamp timestamp")
     assert tuple(df.select(*landing_parts()).first()) == (2024, 1, 9)
+
+
+def test_name_history_merge_splits_runs_with_late_rows(spark):
+    from viewlens.operators import broadcasts
+
+    schema = "user_id string, user_name string, timestamp timestamp"
+    first = [("1", "Ann", at(1)), ("1", "Ann", at(2)), ("1", "Ann", at(3)), ("2", "Bo", at(1))]
+    late = [("1", "ann", at(2, 30)), ("1", "Ann", at(0, 30))]
+    stored = broadcasts.streamer_name_history(spark.createDataFrame(first, schema))
+    everything = spark.createDataFrame(first + late, schema)
+    since = spark.createDataFrame(late, schema).groupBy("user_id").agg(F.min("timestamp").alias("t"))
+    merged = broadcasts.merge_name_history(stored, everything, since)
+    expected = broadcasts.streamer_name_history(everything)
+    cols = ["user_id", "user_name", "valid_from", "valid_to", "is_current"]
+    assert sorted(map(tuple, merged.select(*cols).collect())) == sorted(map(tuple, expected.select(*cols).collect()))
+    runs = [(r.user_name, r.valid_from.hour) for r in expected.where("user_id = '1'").orderBy("valid_from").collect()]
+    assert runs == [("Ann", 0), ("ann", 2), ("Ann", 3)]

@@ -182,3 +182,42 @@ def streamer_name_history(silver: DataFrame) -> DataFrame:
         "valid_from",
         F.lead("valid_from").over(by_start).alias("valid_to"),
     ).withColumn("is_current", F.col("valid_to").isNull())
+
+
+def merge_name_history(stored: DataFrame, rows: DataFrame, since: DataFrame) -> DataFrame:
+    """Re-derive the name runs of channels that received rows, from their earliest new row on.
+
+    ``stored`` holds the current runs, ``since`` one row per touched channel with
+    ``t``, the earliest instant among its new rows, and ``rows`` the channel's
+    stored rows from ``t`` on (old and new). Runs that start before ``t`` are
+    unchanged; the row just before ``t`` belongs to the last of them, so its name
+    decides whether the first row from ``t`` starts a new run. Only the rows from
+    ``t`` on are read again, so a late file costs the days it touches, not the
+    channel's whole history.
+    """
+    keep_cols = ["user_id", "user_name", "valid_from"]
+    untouched = stored.join(since, "user_id", "left_anti").select(*keep_cols, "valid_to", "is_current")
+    prefix = stored.join(since, "user_id").where(F.col("valid_from") < F.col("t")).select(*keep_cols)
+    before = prefix.groupBy("user_id").agg(
+        F.max_by("user_name", F.struct("valid_from", F.col("user_name").isNotNull(), "user_name")).alias("prev_name"),
+        F.lit(True).alias("has_prefix"),
+    )
+    tail = (
+        rows.where(F.col("user_id").isNotNull())
+        .join(since, "user_id")
+        .where(F.col("timestamp") >= F.col("t"))
+        .select("user_id", "user_name", "timestamp")
+        .distinct()
+        .join(before, "user_id", "left")
+    )
+    order = Window.partitionBy("user_id").orderBy("timestamp", F.col("user_name").asc_nulls_first())
+    first = F.row_number().over(order) == 1
+    previous = F.when(first, F.col("prev_name")).otherwise(F.lag("user_name").over(order))
+    same = F.when(first & F.col("has_prefix").isNull(), F.lit(False)).otherwise(previous.eqNullSafe(F.col("user_name")))
+    starts = tail.withColumn("starts", ~same).where("starts").select(*keep_cols[:2], F.col("timestamp").alias("valid_from"))
+    runs = prefix.unionByName(starts)
+    by_start = Window.partitionBy("user_id").orderBy("valid_from", F.col("user_name").asc_nulls_first())
+    rebuilt = runs.withColumn("valid_to", F.lead("valid_from").over(by_start)).withColumn(
+        "is_current", F.col("valid_to").isNull()
+    )
+    return untouched.unionByName(rebuilt)

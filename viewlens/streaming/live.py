@@ -245,27 +245,32 @@ def read_stream_state(spark: SparkSession, lake: Lake) -> DataFrame:
 def update_name_history(spark: SparkSession, lake: Lake, source: str = "history_silver") -> list:
     """Maintain the display-name dimension (one row per run of a name) from new rows.
 
-    A late row can split a run anywhere in a channel's past, so the runs of every
-    channel touched by a micro-batch are re-derived from that channel's stored rows
-    (a semi-join on the touched channels); untouched channels keep their rows. The
-    result is stored as version ``batch=<id>``; a replayed batch that already
-    committed writes nothing.
+    Per micro-batch, each touched channel's runs are re-derived from its earliest
+    new row on (a late row can split a run), reading only the stored rows from that
+    instant on: the history read is bounded by date partitions to the oldest new
+    row of the batch. Untouched channels keep their rows. The result is stored as
+    version ``batch=<id>``; a replayed batch that already committed writes nothing.
     """
     path = lake.table("name_history")
 
     def store(batch: DataFrame, batch_id: int) -> None:
         if path_exists(spark, f"{path}/batch={batch_id}"):
             return
-        touched = batch.where(F.col("user_id").isNotNull()).select("user_id").distinct()
-        rows = read_layer(spark, lake, source).join(touched, "user_id", "left_semi")
-        runs = broadcasts.streamer_name_history(rows)
+        since = batch.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.min("timestamp").alias("t"))
+        oldest = since.agg(F.min("t")).first()[0]
+        if oldest is None:
+            return
+        rows = read_layer(spark, lake, source, since=oldest).join(since.select("user_id"), "user_id", "left_semi")
+        stored = None
         if path_exists(spark, path):
-            stored = spark.read.parquet(path)
-            done = [int(v) for v in _batches(stored) if int(v) < batch_id]
+            versions = spark.read.parquet(path)
+            done = [int(v) for v in _batches(versions) if int(v) < batch_id]
             if done:
-                kept = stored.where(F.col("batch") == max(done)).drop("batch").join(touched, "user_id", "left_anti")
-                runs = kept.unionByName(runs)
-        runs.withColumn("batch", F.lit(batch_id)).write.mode("append").partitionBy("batch").parquet(path)
+                stored = versions.where(F.col("batch") == max(done)).drop("batch")
+        if stored is None:
+            stored = broadcasts.streamer_name_history(rows.limit(0))
+        merged = broadcasts.merge_name_history(stored, rows, since)
+        merged.withColumn("batch", F.lit(batch_id)).write.mode("append").partitionBy("batch").parquet(path)
 
     query = (
         stream_layer(spark, lake, source, MAX_FILES_PER_BATCH)
