@@ -19,7 +19,7 @@ from viewlens.functions.measures import sum_hours
 from viewlens.operators import broadcasts, layers
 from viewlens.operators.quality import COPY_TIE_BREAKS
 from viewlens.sources import schemas
-from viewlens.streaming.lake import VERSION_COLUMN, Lake, _partition_values, read_layer, stream_layer, write_version
+from viewlens.streaming.lake import VERSION_COLUMN, Lake, _partition_values, path_exists, read_layer, stream_layer, write_version
 from viewlens.streaming.pipeline import MAX_FILES_PER_BATCH, _run, landing_stream, maintain_by_date
 
 # How late an event may arrive and still count in its hourly window.
@@ -121,13 +121,6 @@ def copy_preference() -> F.Column:
 DEDUP_COLUMNS = [f.name for f in schemas.SILVER.fields] + ["landed_at"]
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists (through the cluster's file system client)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
-
-
 def update_dedup(spark: SparkSession, landing: str, lake: Lake) -> list:
     """Emit each (poll, stream) once, the first time it lands.
 

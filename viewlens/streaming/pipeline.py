@@ -25,7 +25,7 @@ from viewlens.operators import layers, metrics, rankings
 from viewlens.session import configure
 from viewlens.sources import schemas
 from viewlens.sources.landing import read_snapshots
-from viewlens.streaming.lake import VIEWS, Lake, newest_date, read_layer, stream_layer, write_dates, write_view
+from viewlens.streaming.lake import VIEWS, Lake, newest_date, path_exists, read_layer, stream_layer, write_dates, write_view
 
 # Upper bound of landed files per micro-batch, so one refresh after a long outage
 # still runs in bounded batches.
@@ -119,6 +119,35 @@ def maintain_by_date(
     return _run(query)
 
 
+def update_names(spark: SparkSession, lake: Lake) -> list:
+    """Append display names never seen before, from each micro-batch of new silver rows.
+
+    A batch's distinct names are anti-joined (NULL equal to NULL) with the names of
+    earlier batches, so the names table only ever grows by new names and the view
+    of every distinct name never rescans silver. A replayed batch that already
+    committed writes nothing.
+    """
+    path = lake.table("names")
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        if path_exists(spark, f"{path}/batch={batch_id}"):
+            return
+        fresh = batch.select("user_name").distinct()
+        if path_exists(spark, path):
+            seen = spark.read.parquet(path).where(F.col("batch") < batch_id).select(F.col("user_name").alias("seen"))
+            fresh = fresh.join(seen, fresh["user_name"].eqNullSafe(seen["seen"]), "left_anti")
+        fresh.withColumn("batch", F.lit(batch_id)).write.mode("append").partitionBy("batch").parquet(path)
+
+    query = (
+        stream_layer(spark, lake, "silver", MAX_FILES_PER_BATCH)
+        .writeStream.foreachBatch(store)
+        .option("checkpointLocation", lake.checkpoint("names"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    return _run(query)
+
+
 def update_gold(spark: SparkSession, lake: Lake) -> list:
     """Revise gold for every date that received new silver rows."""
     return maintain_by_date(spark, lake, "silver", "gold", layers.game_metrics)
@@ -144,6 +173,8 @@ def compute_views(spark: SparkSession, lake: Lake, as_of: datetime | str | None
             df = metrics.latest_metrics(silver_newest)
         elif family == "latest_stream_metrics":
             df = metrics.window_metrics(silver_week, scale, as_of)
+        elif path_exists(spark, lake.table("names")):
+            df = spark.read.parquet(lake.table("names")).select("user_name")
         else:
             df = metrics.unique_streamers(silver_all)
         views[name] = df
@@ -165,6 +196,7 @@ def refresh(spark: SparkSession, landing: str, lake: Lake, as_of: datetime | str
     ingest_bronze(spark, landing, lake, as_of)
     counts = refine_silver(spark, lake)
     update_gold(spark, lake)
+    update_names(spark, lake)
     materialize_views(spark, lake, as_of)
     return counts
 
