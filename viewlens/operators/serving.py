@@ -87,7 +87,7 @@ def requested_series(silver: DataFrame, requests: DataFrame) -> DataFrame:
     """Answer every ``viewers`` request: the totals per snapshot from a week before it.
 
     The window has no upper bound, so a request matches a suffix of the series.
-    Snapshot totals are first reduced per (day, timestamp[, name]); each request is
+    Snapshot totals are first reduced per (timestamp[, name]); each request is
     then expanded to the UTC days from its window start to the newest day and
     equi-joined on day (and name), so the join emits only the rows it returns
     plus at most one partial day per request.
@@ -108,15 +108,18 @@ def requested_series(silver: DataFrame, requests: DataFrame) -> DataFrame:
         "name",
         F.explode(F.when(first_day <= F.col("last_day"), F.sequence(first_day, F.col("last_day")))).alias("day"),
     )
+    # The site series has one row per poll (bounded by the history length, not by
+    # data volume), so it is broadcast to the requests. Named series join on
+    # (day, name), which spreads one busy day over many tasks.
     site_rows = (
         days.where(F.col("name").isNull())
-        .join(site.withColumn("day", F.to_date("timestamp")), "day")
+        .join(F.broadcast(site.withColumn("day", F.to_date("timestamp"))), "day")
         .where(F.col("timestamp") >= F.col("start"))
     )
     named_rows = (
         days.where(F.col("name").isNotNull())
-        .join(named.withColumn("day", F.to_date("timestamp")), "day")
-        .where((F.col("name") == F.col("user_name")) & (F.col("timestamp") >= F.col("start")))
+        .join(named.withColumn("day", F.to_date("timestamp")).withColumnRenamed("user_name", "name"), ["day", "name"])
+        .where(F.col("timestamp") >= F.col("start"))
     )
     cols = ["request_id", "timestamp", series_label("timestamp").alias("label"), "total_viewers"]
     return site_rows.select(*cols).unionByName(named_rows.select(*cols))
