@@ -42,6 +42,11 @@ def to_instant(value: datetime | str | None) -> datetime:
     return value.astimezone(UTC)
 
 
+def run_instant(value: datetime | str | None) -> datetime:
+    """The instant a scheduled job runs as of: the given one, or the current time."""
+    return to_instant(value) if value is not None else datetime.now(UTC)
+
+
 def scale_length(scale: str) -> timedelta:
     """Length of a timescale given as ``hour``/``day``/``week`` or ``Hour``/``Day``/``Week``."""
     key = DASHBOARD_TIMESCALES.get(scale, scale)

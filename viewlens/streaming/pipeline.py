@@ -20,7 +20,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewlens.functions.time import to_instant, window_start
+from viewlens.functions.time import run_instant, window_start
 from viewlens.operators import layers, metrics, rankings
 from viewlens.session import configure
 from viewlens.sources import schemas
@@ -51,8 +51,8 @@ def landing_stream(spark: SparkSession, landing: str, max_files: int = MAX_FILES
 
 
 def ingest_bronze(spark: SparkSession, landing: str, lake: Lake, as_of: datetime | str | None = None, days: int | None = 7) -> list:
-    """Append newly landed rows admitted by recency at ``as_of`` to bronze."""
-    as_of = to_instant(as_of)
+    """Append newly landed rows admitted by recency at ``as_of`` (default: now) to bronze."""
+    as_of = run_instant(as_of)
     rows = layers.with_snapshot_date(layers.project_bronze(layers.admit_recent(landing_stream(spark, landing), as_of, days)))
     query = (
         rows.writeStream.format("parquet")
@@ -154,8 +154,8 @@ def update_gold(spark: SparkSession, lake: Lake) -> list:
 
 
 def compute_views(spark: SparkSession, lake: Lake, as_of: datetime | str | None = None) -> dict[str, DataFrame]:
-    """The eleven views for one ``as_of``, from stored silver and gold (lazy)."""
-    as_of = to_instant(as_of)
+    """The eleven views for one ``as_of`` (default: now), from stored silver and gold (lazy)."""
+    as_of = run_instant(as_of)
     week = window_start(as_of, "week")
     silver_week = read_layer(spark, lake, "silver", since=week)
     gold_week = read_layer(spark, lake, "gold", since=week)
@@ -191,8 +191,9 @@ def materialize_views(spark: SparkSession, lake: Lake, as_of: datetime | str | N
 
 
 def refresh(spark: SparkSession, landing: str, lake: Lake, as_of: datetime | str | None = None) -> dict[str, int]:
-    """One scheduled refresh: drain new files through bronze, silver and gold, then the views."""
-    as_of = to_instant(as_of)
+    """One scheduled refresh as of ``as_of`` (default: now): drain new files through
+    bronze, silver and gold, then recompute the views."""
+    as_of = run_instant(as_of)
     ingest_bronze(spark, landing, lake, as_of)
     counts = refine_silver(spark, lake)
     update_gold(spark, lake)
@@ -224,7 +225,7 @@ def retain_recent(spark: SparkSession, lake: Lake, target: Lake, as_of: datetime
     folders); the retained lake holds only dates inside the retention, so views
     refreshed on it give the same results for windows inside the retention.
     """
-    floor = layers.admission_floor(as_of, days).date()
+    floor = layers.admission_floor(run_instant(as_of), days).date()
     silver = read_layer(spark, lake, "silver").where(F.col(schemas.PARTITION_COLUMN) >= F.lit(floor))
     silver.write.mode("errorifexists").partitionBy(schemas.PARTITION_COLUMN).parquet(target.table("silver"))
     gold = read_layer(spark, lake, "gold").where(F.col(schemas.PARTITION_COLUMN) >= F.lit(floor))
