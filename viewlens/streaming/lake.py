@@ -75,7 +75,7 @@ def new_version() -> int:
     return time.time_ns()
 
 
-def _partition_values(files: list[str], column: str) -> list[str]:
+def partition_values(files: list[str], column: str) -> list[str]:
     pattern = re.compile(rf"/{column}=([^/]+)/")
     return [m.group(1) for m in (pattern.search(f) for f in files) if m]
 
@@ -84,8 +84,8 @@ def latest_versions(df: DataFrame) -> dict[date, int]:
     """Newest version of each date partition, from the table's file listing (no job)."""
     latest: dict[date, int] = {}
     for f in df.inputFiles():
-        d = _partition_values([f], schemas.PARTITION_COLUMN)
-        v = _partition_values([f], VERSION_COLUMN)
+        d = partition_values([f], schemas.PARTITION_COLUMN)
+        v = partition_values([f], VERSION_COLUMN)
         if d and v:
             key, ver = date.fromisoformat(d[0]), int(v[0])
             latest[key] = max(latest.get(key, ver), ver)
@@ -94,7 +94,7 @@ def latest_versions(df: DataFrame) -> dict[date, int]:
 
 def newest_date(df: DataFrame) -> date | None:
     """The newest date partition of a stored table, from its file listing (no job)."""
-    dates = [date.fromisoformat(d) for d in _partition_values(df.inputFiles(), schemas.PARTITION_COLUMN)]
+    dates = [date.fromisoformat(d) for d in partition_values(df.inputFiles(), schemas.PARTITION_COLUMN)]
     return max(dates) if dates else None
 
 
@@ -184,7 +184,7 @@ def read_view_named(spark: SparkSession, lake: Lake, name: str) -> DataFrame:
     """The newest stored version of a view."""
     configure(spark)
     df = spark.read.parquet(lake.view(name))
-    versions = [int(v) for v in _partition_values(df.inputFiles(), VERSION_COLUMN)]
+    versions = [int(v) for v in partition_values(df.inputFiles(), VERSION_COLUMN)]
     if not versions:
         return df.where(F.lit(False)).drop(VERSION_COLUMN)
     return df.where(F.col(VERSION_COLUMN) == F.lit(max(versions))).drop(VERSION_COLUMN)

@@ -8,6 +8,7 @@
 * ``dedup``: each (poll, stream) emitted once, when it first lands.
 * hourly event-time windows of hours watched per game, closed by a watermark.
 * ``stream_state``: one current row per broadcast, upserted per micro-batch.
+* ``name_history``: the display-name dimension, re-derived for touched channels.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ from viewlens.functions.measures import sum_hours
 from viewlens.operators import broadcasts, layers
 from viewlens.operators.quality import COPY_TIE_BREAKS
 from viewlens.sources import schemas
-from viewlens.streaming.lake import VERSION_COLUMN, Lake, _partition_values, path_exists, read_layer, stream_layer, write_version
-from viewlens.streaming.pipeline import MAX_FILES_PER_BATCH, _run, landing_stream, maintain_by_date
+from viewlens.streaming.lake import VERSION_COLUMN, Lake, partition_values, path_exists, read_layer, stream_layer, write_version
+from viewlens.streaming.pipeline import MAX_FILES_PER_BATCH, drain, landing_stream, maintain_by_date
 
 # How late an event may arrive and still count in its hourly window.
 WINDOW_LATENESS = "3 days 6 hours"
@@ -36,7 +37,7 @@ def ingest_history(spark: SparkSession, landing: str, lake: Lake) -> list:
         .trigger(availableNow=True)
         .start(lake.table("history_silver"))
     )
-    return _run(query)
+    return drain(query)
 
 
 def site_totals(silver: DataFrame) -> DataFrame:
@@ -98,13 +99,13 @@ def update_game_peaks(spark: SparkSession, lake: Lake) -> list:
         .trigger(availableNow=True)
         .start()
     )
-    return _run(query)
+    return drain(query)
 
 
 def read_versioned_table(spark: SparkSession, path: str) -> DataFrame:
     """The newest complete version of a table written whole per version."""
     df = spark.read.parquet(path)
-    versions = [int(v) for v in _partition_values(df.inputFiles(), VERSION_COLUMN)]
+    versions = [int(v) for v in partition_values(df.inputFiles(), VERSION_COLUMN)]
     return df.where(F.col(VERSION_COLUMN) == F.lit(max(versions) if versions else -1)).drop(VERSION_COLUMN)
 
 
@@ -156,7 +157,7 @@ def update_dedup(spark: SparkSession, landing: str, lake: Lake) -> list:
         .trigger(availableNow=True)
         .start()
     )
-    return _run(query)
+    return drain(query)
 
 
 def read_dedup(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -190,7 +191,7 @@ def update_hourly_windows(spark: SparkSession, lake: Lake, lateness: str = WINDO
         .trigger(availableNow=True)
         .start(lake.table("hourly_windows"))
     )
-    return _run(query)
+    return drain(query)
 
 
 def update_stream_state(spark: SparkSession, lake: Lake, source: str = "silver") -> list:
@@ -221,11 +222,11 @@ def update_stream_state(spark: SparkSession, lake: Lake, source: str = "silver")
         .trigger(availableNow=True)
         .start()
     )
-    return _run(query)
+    return drain(query)
 
 
 def _batches(df: DataFrame) -> list[str]:
-    return _partition_values(df.inputFiles(), "batch")
+    return partition_values(df.inputFiles(), "batch")
 
 
 def read_stream_state(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -272,7 +273,7 @@ def update_name_history(spark: SparkSession, lake: Lake, source: str = "history_
         .trigger(availableNow=True)
         .start()
     )
-    return _run(query)
+    return drain(query)
 
 
 def read_name_history(spark: SparkSession, lake: Lake) -> DataFrame:

@@ -32,7 +32,7 @@ from viewlens.streaming.lake import VIEWS, Lake, newest_date, path_exists, read_
 MAX_FILES_PER_BATCH = 1000
 
 
-def _run(query) -> list:
+def drain(query) -> list:
     """Wait for an availableNow query and return its progress reports."""
     query.awaitTermination()
     if query.exception():
@@ -61,7 +61,7 @@ def ingest_bronze(spark: SparkSession, landing: str, lake: Lake, as_of: datetime
         .trigger(availableNow=True)
         .start(lake.table("bronze"))
     )
-    return _run(query)
+    return drain(query)
 
 
 def refine_silver(spark: SparkSession, lake: Lake, strict_user_id: bool = False) -> dict[str, int]:
@@ -80,7 +80,7 @@ def refine_silver(spark: SparkSession, lake: Lake, strict_user_id: bool = False)
         .start(lake.table("silver"))
     )
     counts = {"rows": 0, **{name: 0 for name in rules}}
-    for progress in _run(query):
+    for progress in drain(query):
         row = progress.observedMetrics.get("silver_rules")
         if row is not None:
             for key in counts:
@@ -116,7 +116,7 @@ def maintain_by_date(
         .trigger(availableNow=True)
         .start()
     )
-    return _run(query)
+    return drain(query)
 
 
 def update_names(spark: SparkSession, lake: Lake) -> list:
@@ -145,7 +145,7 @@ def update_names(spark: SparkSession, lake: Lake) -> list:
         .trigger(availableNow=True)
         .start()
     )
-    return _run(query)
+    return drain(query)
 
 
 def update_gold(spark: SparkSession, lake: Lake) -> list:
