@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from viewlens.functions.time import to_instant
-from viewlens.operators import models, rankings
+from viewlens.operators import layers, metrics, models, rankings, serving
 from viewlens.plans import analytics, dashboard, sketches, storage
 
 UTC = timezone.utc
@@ -166,3 +166,17 @@ def test_page_schema_drift_counts(spark, sf001):
     drift = {(r.field, r.status): r.records for r in analytics.page_schema_drift(spark, sf001).collect()}
     records = analytics.explode_pages(spark, sf001).count()
     assert all(0 < n <= records for n in drift.values())
+
+
+def test_share_history_equals_batch_share(spark, sf001):
+    history = analytics.game_share_history(spark, sf001).collect()
+    instants = sorted({r.as_of for r in history})
+    snapshots = storage.tables.snapshots(spark, sf001)
+    for r_at in (instants[1], instants[-1]):
+        cut = to_instant(r_at.replace(tzinfo=UTC))
+        seen = snapshots.where((F.col("landed_at") <= F.lit(cut)) & (F.col("timestamp") <= F.lit(cut)))
+        silver = layers.silver_as_of(seen, cut)
+        board = rankings.game_leaderboard(rankings.top_games(layers.game_metrics(silver), "day", cut), 8)
+        expected = sorted(tuple(r) for r in serving.top_share(board, metrics.window_metrics(silver, "day", cut)).collect())
+        got = sorted((h.position, h.name, h.hours_watched) for h in history if h.as_of == r_at)
+        assert got == expected

@@ -56,6 +56,7 @@ def game_totals_at_refreshes(snapshots: DataFrame, refreshes: list[datetime], sc
         hours_watched(F.sum("total_viewer_count")).alias("hours_watched"),
         F.max("total_viewer_count").alias("max_viewer_count"),
         F.max("total_streamers").alias("max_streamers_count"),
+        F.sum("total_viewer_count").alias("viewer_sum"),
     )
     by_hours = Window.partitionBy("as_of").orderBy(F.col("hours_watched").desc_nulls_last())
     return totals.withColumn("rank_by_hours_watched", F.dense_rank().over(by_hours).cast("int"))
@@ -98,3 +99,31 @@ def rank_changes(snapshots: DataFrame, refreshes: list[datetime], scale: str = "
         .join(prev, same, "left")
         .select("as_of", "game_id", "game_name", "rank", "prev_rank", (F.col("prev_rank") - F.col("rank")).alias("moved"))
     )
+
+
+def share_history(snapshots: DataFrame, refreshes: list[datetime], n: int = 8, scale: str = "day") -> DataFrame:
+    """The top-n-plus-Other share chart as it stood after every refresh.
+
+    Per refresh: the first n games of the leaderboard with their hours (NULL read
+    as 0), then ``Other`` = the refresh's site hours (rounded once from the window's
+    viewer sum) minus the sum of those n values, unclamped. Totals per refresh and
+    game are checkpointed once; the site total is a per-refresh sum of them.
+    """
+    totals = materialize(game_totals_at_refreshes(snapshots, refreshes, scale))
+    order = Window.partitionBy("as_of").orderBy(
+        F.col("hours_watched").desc_nulls_last(), F.col("game_id").asc_nulls_first(), F.col("game_name").asc_nulls_first()
+    )
+    top = (
+        totals.withColumn("position", F.row_number().over(order).cast("int"))
+        .where(F.col("position") <= n)
+        .select("as_of", "position", F.col("game_name").alias("name"), F.coalesce("hours_watched", F.lit(0)).alias("hours_watched"))
+    )
+    site = totals.groupBy("as_of").agg(F.coalesce(hours_watched(F.sum("viewer_sum")), F.lit(0)).alias("site"))
+    used = top.groupBy("as_of").agg(F.count(F.lit(1)).alias("k"), F.sum("hours_watched").alias("used"))
+    other = site.join(used, "as_of", "left").select(
+        "as_of",
+        (F.coalesce("k", F.lit(0)) + 1).cast("int").alias("position"),
+        F.lit("Other").alias("name"),
+        (F.col("site") - F.coalesce("used", F.lit(0))).cast("bigint").alias("hours_watched"),
+    )
+    return top.unionByName(other)

@@ -226,3 +226,9 @@ def rank_changes(spark: SparkSession, tables_dir: str, start: AsOf = REPLAY_STAR
     """How each game's daily rank moved between consecutive scheduled refreshes."""
     refreshes = refresh_schedule(to_instant(start), to_instant(end))
     return replay.rank_changes(tables.snapshots(spark, tables_dir), refreshes, "day")
+
+
+def game_share_history(spark: SparkSession, tables_dir: str, start: AsOf = REPLAY_START, end: AsOf = REPLAY_END) -> DataFrame:
+    """The daily top-eight-plus-Other share chart after every scheduled refresh."""
+    refreshes = refresh_schedule(to_instant(start), to_instant(end))
+    return replay.share_history(tables.snapshots(spark, tables_dir), refreshes, 8, "day")
