@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewlens.functions.measures import sum_hours
+from viewlens.functions.measures import hours_watched
 
 
 def _nulls_last(*cols: str) -> list:
@@ -19,17 +19,44 @@ def _nulls_last(*cols: str) -> list:
 
 
 def stream_summaries(silver: DataFrame) -> DataFrame:
-    """One row per broadcast: who, when, how long, peak and mean audience, hours, games."""
-    return silver.groupBy("stream_id").agg(
+    """One row per broadcast: who, when, how long, peak and mean audience, hours, games.
+
+    Two grouped passes instead of several distinct aggregates (which Spark would
+    expand into one copy of every row per distinct column): first per (broadcast,
+    poll), which also collapses repeated rows map-side, then per broadcast, where
+    the number of polls is a plain count. A broadcast's distinct games are a set
+    bounded by the categories it played.
+    """
+    polls = silver.groupBy("stream_id", "timestamp").agg(
+        F.min("user_id").alias("user_id"),
+        F.min("started_at").alias("started_at"),
+        F.max("viewer_count").alias("peak"),
+        F.sum("viewer_count").alias("viewer_sum"),
+        F.count("viewer_count").alias("viewer_rows"),
+        F.collect_set("game_id").alias("games"),
+    )
+    per_stream = polls.groupBy("stream_id").agg(
         F.min("user_id").alias("user_id"),
         F.min("started_at").alias("started_at"),
         F.min("timestamp").alias("first_seen"),
         F.max("timestamp").alias("last_seen"),
-        F.count_distinct("timestamp").alias("snapshots"),
-        F.max("viewer_count").alias("peak_viewers"),
-        F.avg("viewer_count").alias("avg_viewers"),
-        sum_hours("viewer_count").alias("hours_watched"),
-        F.count_distinct("game_id").alias("games"),
+        F.count(F.lit(1)).alias("snapshots"),
+        F.max("peak").alias("peak_viewers"),
+        F.sum("viewer_sum").alias("viewer_sum"),
+        F.sum("viewer_rows").alias("viewer_rows"),
+        F.array_distinct(F.flatten(F.collect_set("games"))).alias("games"),
+    )
+    return per_stream.select(
+        "stream_id",
+        "user_id",
+        "started_at",
+        "first_seen",
+        "last_seen",
+        "snapshots",
+        "peak_viewers",
+        F.when(F.col("viewer_rows") > 0, F.col("viewer_sum") / F.col("viewer_rows")).alias("avg_viewers"),
+        hours_watched("viewer_sum").alias("hours_watched"),
+        F.size("games").cast("bigint").alias("games"),
     )
 
 

@@ -19,18 +19,31 @@ def duplicate_observations(snapshots: DataFrame) -> DataFrame:
     """(timestamp, stream_id) pairs listed more than once: copies, landings, identical or not.
 
     ``identical`` is true when all copies agree on every column except landed_at
-    (NULLs equal): the count of distinct row contents is one.
+    (NULLs equal). Rows are first reduced per landed file of each pair, keeping the
+    smallest and largest row content; the copies are identical exactly when the
+    smallest equals the largest. Two grouped passes with map-side combining, and no
+    distinct aggregation over whole rows.
     """
-    content = [c for c in snapshots.columns if c not in ("landed_at",)]
+    content = F.struct(*[c for c in snapshots.columns if c != "landed_at"])
+    files = snapshots.groupBy("timestamp", "stream_id", "landed_at").agg(
+        F.count(F.lit(1)).alias("copies"), F.min(content).alias("low"), F.max(content).alias("high")
+    )
     return (
-        snapshots.groupBy("timestamp", "stream_id")
+        files.groupBy("timestamp", "stream_id")
         .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.count_distinct("landed_at").alias("landings"),
-            F.count_distinct(F.struct(*content)).alias("contents"),
+            F.sum("copies").alias("copies"),
+            F.count("landed_at").alias("landings"),
+            F.min("low").alias("low"),
+            F.max("high").alias("high"),
         )
         .where(F.col("copies") > 1)
-        .select("timestamp", "stream_id", "copies", "landings", (F.col("contents") == 1).alias("identical"))
+        .select(
+            "timestamp",
+            "stream_id",
+            "copies",
+            "landings",
+            F.col("low").eqNullSafe(F.col("high")).alias("identical"),
+        )
     )
 
 
