@@ -29,14 +29,33 @@ HEAVY_SHARE = 0.005
 SUMMARY_COUNTERS = 1_000
 
 
-def approx_distinct_streamers(week: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
-    """Per game: exact observations and an HLL estimate of distinct non-NULL channels."""
-    return week.groupBy("game_id", "game_name").agg(
+def daily_streamer_sketches(silver: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Per UTC day and game: row count and an HLL sketch of its non-NULL channels.
+
+    Sketches are small binary values that merge exactly (the union of sketches is
+    the sketch of the union), so a day's sketch can be stored once and combined
+    into any trailing window without rescanning its rows.
+    """
+    return silver.groupBy(F.to_date("timestamp").alias("day"), "game_id", "game_name").agg(
         F.count(F.lit(1)).alias("observations"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).alias("approx_streamers"),
+        F.hll_sketch_agg("user_id", lg_k).alias("channels"),
     )
 
 
+def distinct_from_sketches(sketches: DataFrame) -> DataFrame:
+    """Per game: total observations and the distinct-channel estimate of the merged sketches."""
+    return sketches.groupBy("game_id", "game_name").agg(
+        F.sum("observations").alias("observations"),
+        F.hll_sketch_estimate(F.hll_union_agg("channels", True)).alias("approx_streamers"),
+    )
+
+
+def approx_distinct_streamers(week: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Per game: exact observations and an HLL estimate of distinct non-NULL channels,
+    merged from per-day sketches."""
+    return distinct_from_sketches(daily_streamer_sketches(week, lg_k))
+
+
 def approx_viewer_quantiles(week: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Per game: count of non-NULL audiences and approximate p50, p90, p99."""
     rows = week.where(F.col("viewer_count").isNotNull())
