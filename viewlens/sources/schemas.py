@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     ArrayType,
+    BinaryType,
     BooleanType,
     DateType,
     IntegerType,
@@ -106,6 +107,14 @@ SITE_TOTALS = _struct(
     ("games", LongType()),
 )
 
+# Per day and game: rows and a mergeable sketch of the distinct channels.
+CHANNEL_SKETCHES = _struct(
+    ("game_id", StringType()),
+    ("game_name", StringType()),
+    ("observations", LongType()),
+    ("channels", BinaryType()),
+)
+
 GAME_CATALOG = _struct(
     ("game_id", StringType()),
     ("name", StringType()),

@@ -46,6 +46,7 @@ LAYER_SCHEMAS = {
     "gold": schemas.with_partition(schemas.GOLD),
     "history_silver": schemas.with_partition(schemas.SILVER),
     "site_totals": schemas.with_partition(schemas.SITE_TOTALS),
+    "channel_sketches": schemas.with_partition(schemas.CHANNEL_SKETCHES),
 }
 
 
@@ -67,7 +68,7 @@ class Lake:
 
 VERSION_COLUMN = "version"
 # Layers revised by writing new versions of their date partitions.
-VERSIONED_LAYERS = ("gold", "site_totals")
+VERSIONED_LAYERS = ("gold", "site_totals", "channel_sketches")
 
 
 def new_version() -> int:

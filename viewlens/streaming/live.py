@@ -3,6 +3,7 @@
 * ``history_silver``: every valid landed row, any age (no recency admission), as a
   checkpointed file-sink table partitioned by poll date.
 * ``site_totals``: per-poll site totals, revised per touched date like gold.
+* ``channel_sketches``: per day and game, a mergeable sketch of distinct channels.
 * ``game_peaks``: all-time peak single-stream audience per game, a streaming
   aggregation whose state is one row per game.
 * ``dedup``: each (poll, stream) emitted once, when it first lands.
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlens.functions.measures import sum_hours
-from viewlens.operators import broadcasts, layers
+from viewlens.operators import broadcasts, layers, sketches
 from viewlens.operators.quality import COPY_TIE_BREAKS
 from viewlens.sources import schemas
 from viewlens.streaming.lake import VERSION_COLUMN, Lake, partition_values, path_exists, read_layer, stream_layer, write_version
@@ -59,6 +60,21 @@ def read_site_totals(spark: SparkSession, lake: Lake) -> DataFrame:
     return read_layer(spark, lake, "site_totals").drop(schemas.PARTITION_COLUMN)
 
 
+def day_sketches(silver: DataFrame) -> DataFrame:
+    """Per poll date and game: rows and the HLL sketch of distinct channels."""
+    return sketches.daily_streamer_sketches(silver).withColumnRenamed("day", schemas.PARTITION_COLUMN)
+
+
+def update_channel_sketches(spark: SparkSession, lake: Lake) -> list:
+    """Revise the per-day channel sketches for every date with new history rows."""
+    return maintain_by_date(spark, lake, "history_silver", "channel_sketches", day_sketches)
+
+
+def approx_channels(spark: SparkSession, lake: Lake, since) -> DataFrame:
+    """Distinct-channel estimates per game from the stored daily sketches since a date."""
+    return sketches.distinct_from_sketches(read_layer(spark, lake, "channel_sketches", since=since))
+
+
 def peak_key() -> F.Column:
     """Orders a game's candidate peaks: largest audience, earliest, smallest stream and channel."""
     return F.struct(

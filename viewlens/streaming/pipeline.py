@@ -107,7 +107,10 @@ def maintain_by_date(
         if not dates:
             return
         stored = read_layer(spark, lake, source).where(F.col(schemas.PARTITION_COLUMN).isin(dates))
-        write_dates(layers.with_snapshot_date(compute(stored)), lake.table(target))
+        out = compute(stored)
+        if schemas.PARTITION_COLUMN not in out.columns:
+            out = layers.with_snapshot_date(out)
+        write_dates(out, lake.table(target))
 
     query = (
         stream_layer(spark, lake, source, MAX_FILES_PER_BATCH)
