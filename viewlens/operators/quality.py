@@ -19,32 +19,35 @@ def duplicate_observations(snapshots: DataFrame) -> DataFrame:
     """(timestamp, stream_id) pairs listed more than once: copies, landings, identical or not.
 
     ``identical`` is true when all copies agree on every column except landed_at
-    (NULLs equal). Rows are first reduced per landed file of each pair, keeping the
-    smallest and largest row content; the copies are identical exactly when the
-    smallest equals the largest. Two grouped passes with map-side combining, and no
-    distinct aggregation over whole rows.
+    (NULLs equal). Every step is a hash aggregation with map-side combining:
+    copies and landings come from counts per landed file; only the repeated keys
+    are then looked at again, and their distinct row contents are counted by
+    grouping on the content itself (the copies are identical exactly when there is
+    one). NULL poll instants are a key value like any other.
     """
-    content = F.struct(*[c for c in snapshots.columns if c != "landed_at"])
-    files = snapshots.groupBy("timestamp", "stream_id", "landed_at").agg(
-        F.count(F.lit(1)).alias("copies"), F.min(content).alias("low"), F.max(content).alias("high")
-    )
-    return (
-        files.groupBy("timestamp", "stream_id")
-        .agg(
-            F.sum("copies").alias("copies"),
-            F.count("landed_at").alias("landings"),
-            F.min("low").alias("low"),
-            F.max("high").alias("high"),
-        )
+    keys = ["timestamp", "stream_id"]
+    content = [c for c in snapshots.columns if c != "landed_at"]
+    per_key = (
+        snapshots.groupBy(*keys, "landed_at")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy(*keys)
+        .agg(F.sum("n").alias("copies"), F.count("landed_at").alias("landings"))
         .where(F.col("copies") > 1)
-        .select(
-            "timestamp",
-            "stream_id",
-            "copies",
-            "landings",
-            F.col("low").eqNullSafe(F.col("high")).alias("identical"),
-        )
     )
+    repeated = per_key.select(F.col("timestamp").alias("k_ts"), F.col("stream_id").alias("k_id"))
+    same_key = F.col("timestamp").eqNullSafe(F.col("k_ts")) & F.col("stream_id").eqNullSafe(F.col("k_id"))
+    contents = (
+        snapshots.join(repeated, same_key, "left_semi")
+        .groupBy(*content)
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("contents"))
+        .select(F.col("timestamp").alias("c_ts"), F.col("stream_id").alias("c_id"), "contents")
+    )
+    joined = per_key.join(
+        contents, F.col("timestamp").eqNullSafe(F.col("c_ts")) & F.col("stream_id").eqNullSafe(F.col("c_id")), "left"
+    )
+    return joined.select(*keys, "copies", "landings", (F.col("contents") == 1).alias("identical"))
 
 
 def snapshot_gaps(snapshots: DataFrame) -> DataFrame:
