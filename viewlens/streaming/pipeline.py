@@ -20,7 +20,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewlens.functions.time import run_instant, window_start
+from viewlens.functions.time import admission_floor, run_instant, window_start
 from viewlens.operators import layers, metrics, rankings
 from viewlens.session import configure
 from viewlens.sources import schemas
@@ -228,7 +228,7 @@ def retain_recent(spark: SparkSession, lake: Lake, target: Lake, as_of: datetime
     folders); the retained lake holds only dates inside the retention, so views
     refreshed on it give the same results for windows inside the retention.
     """
-    floor = layers.admission_floor(run_instant(as_of), days).date()
+    floor = admission_floor(run_instant(as_of), days).date()
     silver = read_layer(spark, lake, "silver").where(F.col(schemas.PARTITION_COLUMN) >= F.lit(floor))
     silver.write.mode("errorifexists").partitionBy(schemas.PARTITION_COLUMN).parquet(target.table("silver"))
     gold = read_layer(spark, lake, "gold").where(F.col(schemas.PARTITION_COLUMN) >= F.lit(floor))
