@@ -227,3 +227,19 @@ def test_name_history_merge_splits_runs_with_late_rows(spark):
     assert sorted(map(tuple, merged.select(*cols).collect())) == sorted(map(tuple, expected.select(*cols).collect()))
     runs = [(r.user_name, r.valid_from.hour) for r in expected.where("user_id = '1'").orderBy("valid_from").collect()]
     assert runs == [("Ann", 0), ("ann", 2), ("Ann", 3)]
+
+
+def test_batch_search_matches_single_search(spark):
+    # Names and search terms made up for the test: pattern characters, quotes, case, NULL.
+    names = ["Ab_c", "abXc", "it's \"quoted\"", None, "ÄÖ", "aa"]
+    board = spark.createDataFrame([(i + 1, n) for i, n in enumerate(names)], "position int, Name string")
+    terms = ["AB_", "ab", "a", "", None, "IT'S", "äö", "zz", "Ab_c_longer"]
+    requests = spark.createDataFrame(
+        [(i, "streamer_list", t) for i, t in enumerate(terms)] + [(99, "viewers", "a")],
+        "request_id bigint, view string, argument string",
+    )
+    got = sorted(tuple(r) for r in serving.batch_search(board, requests).collect())
+    expected = sorted(
+        (i, r.position, r.user_name) for i, t in enumerate(terms) for r in serving.search_streamers(board, t).collect()
+    )
+    assert got == expected

@@ -54,13 +54,26 @@ def search_streamers(board: DataFrame, term: str | None) -> DataFrame:
 def batch_search(board: DataFrame, requests: DataFrame) -> DataFrame:
     """Answer every ``streamer_list`` request at once against one leaderboard.
 
-    The leaderboard has at most n rows (n = 1000), a fixed bound, so it is
-    broadcast and each request is matched against it without shuffling requests.
+    A term matches a name when it equals the lower-cased name's prefix of the
+    same length, so the leaderboard is turned into its table of lower-cased
+    prefixes (one row per name and prefix length, at most n names times their
+    length) and requests are equi-joined to it on the lower-cased term: one hash
+    lookup per request instead of a comparison with every name. The prefix table
+    is bounded by the leaderboard size, so it is broadcast, and a popular term
+    never concentrates in one task. Requests with no term get the whole board.
     """
     searches = requests.where(F.col("view") == "streamer_list").select("request_id", "argument")
     names = board.select("position", F.col("Name").alias("user_name"))
-    match = (F.col("argument").isNull() | (F.col("argument") == "")) | has_prefix("user_name", "argument")
-    return searches.join(F.broadcast(names), match, "inner").select("request_id", "position", "user_name")
+    lowered = F.lower(F.col("user_name"))
+    prefixes = names.select(
+        "position", "user_name", F.explode(F.sequence(F.lit(1), F.length(lowered))).alias("chars")
+    ).select("position", "user_name", lowered.substr(F.lit(1), F.col("chars")).alias("prefix"))
+    with_term = searches.where(F.col("argument") != "").select("request_id", F.lower("argument").alias("prefix"))
+    matched = with_term.join(F.broadcast(prefixes.where(F.col("prefix") != "")), "prefix")
+    everything = searches.where(F.col("argument").isNull() | (F.col("argument") == "")).crossJoin(F.broadcast(names))
+    return matched.select("request_id", "position", "user_name").unionByName(
+        everything.select("request_id", "position", "user_name")
+    )
 
 
 def request_is_invalid() -> F.Column:
