@@ -77,3 +77,30 @@ def test_landing_folders_use_local_date(spark):
     back = landing.read_snapshots(spark, root)
     assert back.count() == 1 and "year" not in back.columns
     assert back.select(F.col("stream_id")).first()[0] == "a"
+
+
+def test_retention_keeps_views_inside_the_window(spark, sf001):
+    from viewlens.sources import tables
+
+    as_of = datetime(2024, 3, 11, tzinfo=UTC)
+    full = pipeline.backfill(spark, tables.snapshots(spark, sf001), Lake(new_run_dir(spark, "full")))
+    kept = pipeline.retain_recent(spark, full, Lake(new_run_dir(spark, "kept")), as_of, 7)
+    assert read_layer(spark, kept, "silver").where(F.col("snapshot_date") < F.lit(datetime(2024, 3, 4).date())).count() == 0
+    before, after = pipeline.compute_views(spark, full, as_of), pipeline.compute_views(spark, kept, as_of)
+    for name in ("top_games_week", "top_streamers_day", "latest_stream_metrics_week", "latest_stream_metrics"):
+        a, b = before[name], after[name]
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
+
+
+def test_compaction_keeps_rows_one_folder_per_day(spark, sf001):
+    from viewlens.sources import tables
+
+    snaps = tables.snapshots(spark, sf001)
+    out = new_run_dir(spark, "compacted")
+    landing.compact(snaps, out)
+    back = spark.read.parquet(out)
+    folders = {f.split("/snapshot_date=")[1].split("/")[0] for f in back.inputFiles()}
+    days = {str(r[0]) for r in snaps.select(F.to_date("timestamp")).distinct().collect() if r[0] is not None}
+    assert days <= folders and folders - days <= {"__HIVE_DEFAULT_PARTITION__"}
+    cols = snaps.columns
+    assert back.select(*cols).exceptAll(snaps).count() == 0 and snaps.exceptAll(back.select(*cols)).count() == 0
