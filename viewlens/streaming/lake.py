@@ -6,9 +6,10 @@ table owns a checkpoint folder next to it; a table and its checkpoint belong
 together and are started afresh as a pair.
 
 Nothing stored is ever deleted or overwritten in place. Tables that are revised
-(gold, the views) are append-only with a ``version`` partition: a revision writes
-a new version of the dates (or the view) it replaces, and readers take the newest
-version. A replayed write simply adds an identical newer version.
+(gold, per-poll totals, channel sketches, the views) are append-only with a
+``version`` folder level: a revision writes a new version of the dates (or the
+view) it replaces, and readers take the newest version of each. A replayed write
+simply adds an identical newer version.
 """
 
 from __future__ import annotations
@@ -99,18 +100,6 @@ def newest_date(df: DataFrame) -> date | None:
     return max(dates) if dates else None
 
 
-def newest_only(df: DataFrame) -> DataFrame:
-    """Keep, for every date, only the rows of its newest version (a partition filter)."""
-    latest = latest_versions(df)
-    if not latest:
-        return df.where(F.lit(False)).drop(VERSION_COLUMN)
-    keep = None
-    for d, v in latest.items():
-        term = (F.col(schemas.PARTITION_COLUMN) == F.lit(d)) & (F.col(VERSION_COLUMN) == F.lit(v))
-        keep = term if keep is None else keep | term
-    return df.where(keep).drop(VERSION_COLUMN)
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists (through the cluster's file system client)."""
     jvm = spark.sparkContext._jvm
@@ -125,16 +114,27 @@ def read_layer(
     since: datetime | None = None,
     schema: StructType | None = None,
 ) -> DataFrame:
-    """Read a stored layer; ``since`` also bounds the date partitions so the scan prunes days."""
+    """Read a stored layer; ``since`` also bounds the date partitions so the scan prunes days.
+
+    For versioned layers, the newest version folder of each date (from the file
+    listing) is read as an explicit list of paths, so older versions are never
+    listed into the scan and no per-date predicate grows with the history.
+    """
     configure(spark)
     schema = schema or LAYER_SCHEMAS[name]
+    path = lake.table(name)
     if name in VERSIONED_LAYERS:
         schema = StructType(list(schema.fields) + [StructField(VERSION_COLUMN, LongType(), True)])
-    df = spark.read.schema(schema).parquet(lake.table(name))
+        latest = latest_versions(spark.read.schema(schema).parquet(path)) if path_exists(spark, path) else {}
+        if since is not None:
+            latest = {d: v for d, v in latest.items() if d >= since.date()}
+        if not latest:
+            return spark.createDataFrame([], schema).drop(VERSION_COLUMN)
+        folders = [f"{path}/{schemas.PARTITION_COLUMN}={d.isoformat()}/{VERSION_COLUMN}={v}" for d, v in sorted(latest.items())]
+        return spark.read.schema(schema).option("basePath", path).parquet(*folders).drop(VERSION_COLUMN)
+    df = spark.read.schema(schema).parquet(path)
     if since is not None:
         df = df.where(F.col(schemas.PARTITION_COLUMN) >= F.lit(since.date()))
-    if name in VERSIONED_LAYERS:
-        df = newest_only(df)
     return df
 
 
