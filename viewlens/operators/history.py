@@ -53,14 +53,19 @@ def hourly_profile(silver: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     )
 
 
-def new_streamers_daily(silver: DataFrame) -> DataFrame:
-    """Per UTC day: distinct active channels and channels seen for the first time."""
+def new_streamers_daily(silver: DataFrame, key: str = "user_id") -> DataFrame:
+    """Per UTC day: distinct active values of ``key`` (channels by default) and those seen
+    for the first time in the history. NULL keys are ignored.
+
+    Rows are reduced to distinct (key, day) pairs first, so both counts are plain
+    counts over small grouped sets rather than distinct aggregates over raw rows.
+    """
     channel_days = (
-        silver.where(F.col("user_id").isNotNull())
-        .select("user_id", utc_date("timestamp").alias("day"))
+        silver.where(F.col(key).isNotNull())
+        .select(key, utc_date("timestamp").alias("day"))
         .distinct()
     )
-    first_day = channel_days.groupBy("user_id").agg(F.min("day").alias("day"))
+    first_day = channel_days.groupBy(key).agg(F.min("day").alias("day"))
     active = channel_days.groupBy("day").agg(F.count(F.lit(1)).alias("active"))
     new = first_day.groupBy("day").agg(F.count(F.lit(1)).alias("new"))
     return active.join(new, "day", "left").select("day", "active", F.coalesce("new", F.lit(0)).alias("new"))

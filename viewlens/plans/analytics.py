@@ -96,6 +96,11 @@ def new_streamers_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.new_streamers_daily(history_silver(spark, tables_dir))
 
 
+def unique_streamers_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily distinct display names and names seen for the first time."""
+    return history.new_streamers_daily(history_silver(spark, tables_dir), "user_name")
+
+
 def game_hours_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily hours and peaks per game over the whole history."""
     return history.game_hours_daily(history_gold(spark, tables_dir))
