@@ -180,3 +180,15 @@ def test_share_history_equals_batch_share(spark, sf001):
         expected = sorted(tuple(r) for r in serving.top_share(board, metrics.window_metrics(silver, "day", cut)).collect())
         got = sorted((h.position, h.name, h.hours_watched) for h in history if h.as_of == r_at)
         assert got == expected
+
+
+def test_page_cursors_count_every_record(spark, sf001):
+    cursors = storage.pages.page_cursors(storage.tables.response_pages(spark, sf001))
+    assert cursors.agg(F.sum("records")).first()[0] == analytics.explode_pages(spark, sf001).count()
+    # A made-up final page: records, then an empty pagination object.
+    last = spark.createDataFrame(
+        [(1, datetime(2024, 1, 1, tzinfo=UTC), 0, '{"data": [{"id": "1"}], "pagination": {}}')],
+        "fetch_id bigint, polled_at timestamp, page_no int, body string",
+    )
+    row = storage.pages.page_cursors(last).first()
+    assert (row.records, row.cursor) == (1, None)
