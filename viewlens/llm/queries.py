@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewlens.llm import exact_dedup, near_dedup, packing, sharding
+from viewlens.llm import decontamination, exact_dedup, near_dedup, packing, quotations, sharding, toxicity
+from viewlens.llm import personal_data as pii
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -37,3 +38,38 @@ def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: how much personal data of each kind it holds, and where."""
+    found = pii.personal_data(table(spark, tables_dir, "documents")).select("doc_id", "spans")
+    place = lambda x: F.concat_ws(":", x["kind"], x["start"].cast("string"), x["end"].cast("string"))
+    of_kind = lambda kind: F.filter("spans", lambda x: x["kind"] == kind)
+    base = F.filter("spans", lambda x: x["kind"].isin(*pii.BASE_KINDS))
+    return found.select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in pii.BASE_KINDS),
+        F.sha2(F.array_join(F.transform(base, place), ","), 256).alias("base_sha256"),
+        F.array_join(F.transform("spans", place), ",").alias("spans"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document. A fifth of the ids is held out: their labels are not learned from."""
+    docs, labels = table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    grammar = toxicity.fit_grammar(docs, labels.filter(~held_out))
+    return toxicity.toxicity(docs, grammar).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a passage of a benchmark item, with the item."""
+    found = decontamination.benchmark_leaks(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+    return found.drop("text_hash")
+
+
+def linked_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chat messages without quotations, in threads of replies."""
+    return quotations.linked_conversations(table(spark, tables_dir, "conversations"))
