@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewlens.llm import decontamination, exact_dedup, near_dedup, packing, quotations, sharding, toxicity
+from viewlens.llm import decontamination, exact_dedup, near_dedup, packing, page_text, quotations, sharding, toxicity, web_archive
 from viewlens.llm import personal_data as pii
+from viewlens.session import new_run_dir
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -73,3 +74,14 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def linked_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chat messages without quotations, in threads of replies."""
     return quotations.linked_conversations(table(spark, tables_dir, "conversations"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_text.page_texts(table(spark, tables_dir, "pages"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every web page as read back from the WARC archives written of them."""
+    folder = new_run_dir(spark, "archives")
+    return web_archive.archive_round_trip(spark, table(spark, tables_dir, "pages"), folder).drop("payload")
