@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from html.parser import HTMLParser
+from functools import lru_cache
+from html import unescape
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,6 @@ from viewlens.llm.shared import text_or_empty
 # Tags within a line of text. Every other tag starts and ends a block.
 INLINE = frozenset("a abbr b bdi bdo big br cite code del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = frozenset("script style noscript template head title svg iframe".split())
 # A new one of these ends an open one that was not closed.
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 
@@ -44,85 +44,98 @@ CONTENT_WORDS = frozenset("content main article post story entry body".split())
 STEPS, STEP_SIZE, DECAY = 300, 0.5, 0.002
 
 
-class Blocks(HTMLParser):
-    """The text blocks of a page: ``(text, words in links, open tags, part words)``."""
-
-    def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str]] = []
-        self.found: list[tuple[str, int, tuple[str, ...], str]] = []
-        self.parts: list[str] = []
-        self.linked = 0
+# A comment; an element that shows no text, to its end; a tag; a declaration; text. A quoted
+# attribute value may hold ">".
+MARKUP = re.compile(
+    r"<!--.*?(?:-->|\Z)|<(?P<hidden>script|style|noscript|template|title|svg|iframe)\b.*?(?:</(?P=hidden)\s*>|\Z)"
+    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)>|<[!?/][^>]*>|(?P<text>[^<]+|<)",
+    re.DOTALL | re.IGNORECASE,
+)
+NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+# A new list item, cell or paragraph doesn't end one that holds the list or part it stands in.
+HOLDERS = frozenset("ul ol table dl div article section".split())
 
-    def end_block(self) -> None:
-        text = " ".join("".join(self.parts).split())
-        if text:
-            self.found.append((text, self.linked, tuple(tag for tag, _ in self.open), " ".join(names for _, names in self.open if names)))
-        self.parts, self.linked = [], 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag == "br":
-            self.parts.append(" ")
-        if tag not in INLINE:
-            self.end_block()
-            if tag in SELF_CLOSING:
-                self.leave(tag, barrier=("ul", "ol", "table", "dl", "div", "article", "section"))
-        if tag not in VOID:
-            names = " ".join(value for name, value in attrs if name in ("class", "id", "role") and value)
-            self.open.append((tag, names.lower()))
-
-    def leave(self, tag: str, barrier: tuple[str, ...] = ()) -> None:
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] == tag:
-                del self.open[at:]
+def text_blocks(html: str) -> list[tuple[str, int, tuple[str, ...], str]]:
+    """The text blocks of a page: ``(text, words in links, open tags, class and id names)``."""
+    tags: list[str] = []
+    names: list[str] = []
+    parts: list[str] = []
+    found, linked = [], 0
+
+    def leave(tag: str, holders: frozenset[str] = frozenset()) -> None:
+        for at in range(len(tags) - 1, -1, -1):
+            if tags[at] == tag:
+                del tags[at:], names[at:]
                 return
-            if self.open[at][0] in barrier:
+            if tags[at] in holders:
                 return
 
-    def handle_endtag(self, tag: str) -> None:
+    def end_block() -> None:
+        nonlocal linked
+        if parts:
+            text = " ".join(unescape("".join(parts)).split())
+            if text:
+                found.append((text, linked, tuple(tags), " ".join(filter(None, names))))
+            parts.clear()
+        linked = 0
+
+    for piece in MARKUP.finditer(html):
+        text = piece["text"]
+        if text:
+            parts.append(text)
+            if "a" in tags:
+                linked += len(text.split())
+            continue
+        tag = piece["tag"]
+        if not tag:
+            continue
+        tag = tag.lower()
+        if tag == "br":
+            parts.append(" ")
         if tag not in INLINE:
-            self.end_block()
-        self.leave(tag)
-
-    def handle_data(self, data: str) -> None:
-        if any(tag in HIDDEN for tag, _ in self.open):
-            return
-        self.parts.append(data)
-        if any(tag == "a" for tag, _ in self.open):
-            self.linked += len(data.split())
+            end_block()
+        if piece["end"]:
+            leave(tag)
+        elif tag not in VOID:
+            if tag in SELF_CLOSING:
+                leave(tag, HOLDERS)
+            attributes = piece["attributes"]
+            tags.append(tag)
+            names.append(" ".join("".join(x) for x in NAMES.findall(attributes)).lower() if attributes else "")
+    end_block()
+    return found
 
 
-def text_blocks(html: str) -> list[tuple[str, int, tuple[str, ...], str]]:
-    parser = Blocks()
-    parser.feed(html)
-    parser.close()
-    parser.end_block()
-    return parser.found
+@lru_cache(maxsize=10_000)
+def place_features(tags: tuple[str, ...], names: str) -> tuple[str, ...]:
+    """Features of where a block stands: its ancestor tags, and what their names say."""
+    blocks = [tag for tag in tags if tag not in INLINE]
+    found = {f"in {tag}" for tag in blocks} | {f"tag {blocks[-1] if blocks else ''}"}
+    found |= {"part content" if word in CONTENT_WORDS else "part other" for word in PART_WORDS.findall(names)}
+    return tuple(sorted(found))
 
 
-def block_features(block: tuple[str, int, tuple[str, ...], str]) -> list[str]:
-    """Ancestor tags and part names of a block, and the shape of its text."""
+def block_features(block: tuple[str, int, tuple[str, ...], str]) -> tuple[str, ...]:
+    """Features of a block: its place and the shape of its text."""
     text, linked, tags, names = block
     words = text.count(" ") + 1
-    blocks = [tag for tag in tags if tag not in INLINE]
-    found = {f"in {tag}" for tag in blocks} | {f"tag {blocks[-1] if blocks else ''}"}
-    for word in PART_WORDS.findall(names):
-        found.add("part content" if word in CONTENT_WORDS else "part other")
-    found.add(f"words {min(words.bit_length(), 6)}")
-    found.add("linked" if linked * 2 > words else "unlinked")
-    found.add("sentence" if text[-1] in ".!?…:" else "no sentence")
-    if "©" in text:
-        found.add("copyright")
-    return [*sorted(found), "any"]
+    return place_features(tags, names) + (
+        f"words {min(words.bit_length(), 6)}",
+        "linked" if linked * 2 > words else "unlinked",
+        "sentence" if text[-1] in ".!?…:" else "no sentence",
+        "copyright" if "©" in text else "any",
+    )
 
 
 class Field:
     """Linear-chain conditional random field with the labels 0 (other) and 1 (main text)."""
 
-    def __init__(self, pages: list[tuple[list[list[str]], list[int]]]):
+    def __init__(self, pages: list[tuple[list[tuple[str, ...]], list[int]]]):
         names = sorted({f for rows, _ in pages for row in rows for f in row})
         self.index = {name: k for k, name in enumerate(names)}
         self.weights, self.moves = np.zeros((len(names), 2)), np.zeros((2, 2))
+        self.known: dict[tuple[str, ...], list[float]] = {}
         for _ in range(STEPS):
             slope, turns = -DECAY * self.weights, -DECAY * self.moves
             for rows, labels in pages:
@@ -137,7 +150,7 @@ class Field:
                     turns[a, b] += 1 / len(pages)
             self.weights, self.moves = self.weights + STEP_SIZE * slope / 4, self.moves + STEP_SIZE * turns / 4
 
-    def scores(self, rows: list[list[str]]) -> np.ndarray:
+    def scores(self, rows: list[tuple[str, ...]]) -> np.ndarray:
         return np.array([self.weights[[self.index[f] for f in row if f in self.index]].sum(axis=0) for row in rows])
 
     def marginals(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -153,9 +166,14 @@ class Field:
             double += np.exp(ahead[k - 1][:, None] + self.moves + scores[k] + behind[k] - total)
         return np.exp(ahead + behind - total), double
 
-    def labels(self, rows: list[list[str]]) -> list[int]:
+    def labels(self, rows: list[tuple[str, ...]]) -> list[int]:
         """The most likely labels together, by Viterbi's algorithm."""
-        scores, moves = self.scores(rows).tolist(), self.moves.tolist()
+        new = [row for row in set(rows) if row not in self.known]
+        if new:
+            if len(self.known) > 100_000:
+                self.known, new = {}, list(set(rows))
+            self.known.update(zip(new, self.scores(new).tolist(), strict=True))
+        scores, moves = [self.known[row] for row in rows], self.moves.tolist()
         best, came = scores[0], []
         for score in scores[1:]:
             step = [int(best[1] + moves[1][b] > best[0] + moves[0][b]) for b in (0, 1)]
@@ -167,7 +185,7 @@ class Field:
         return path[::-1]
 
 
-def example_pages(text: str = EXAMPLES) -> list[tuple[list[list[str]], list[int]]]:
+def example_pages(text: str = EXAMPLES) -> list[tuple[list[tuple[str, ...]], list[int]]]:
     """Features and labels of the blocks of each example page."""
 
     def filled(match: re.Match) -> str:
