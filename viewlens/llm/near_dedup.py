@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewlens.llm.shared import connected_components, keep_decided, stored
+from viewlens.llm.shared import connected_components, each_text, keep_decided, stored
 
 HASH_SEED = 42
 # Bucket members compared in one task; larger buckets are divided into pairs of tiles.
@@ -45,7 +45,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            found = pa.array([fingerprint(x, shingle_words) for x in part["text"].to_pylist()], pa.int64())
+            found = pa.array([fingerprint(x, shingle_words) for x in each_text(part["text"])], pa.int64())
             yield pa.RecordBatch.from_arrays([part["doc_id"], found, part["text_hash"]], ["doc_id", "fingerprint", "text_hash"])
 
     rows = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))

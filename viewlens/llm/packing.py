@@ -21,7 +21,7 @@ BLOCK_TOKENS = 1 << 21
 # A piece of n tokens costs n + n * n / ATTENTION_SCALE: the linear layers, then attention.
 ATTENTION_SCALE = 1024
 # Words whose ids a worker process remembers.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 250_000
 
 SCHEMA = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
@@ -173,9 +173,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, b
 
         ids, tokens, held = [], [], 0
         for batch in batches:
-            texts = batch["text"].to_pylist()
-            for at in range(0, len(texts), 256):
-                for doc_id, found in zip(batch["doc_id"][at : at + 256].to_pylist(), tokenizer.ids([x or "" for x in texts[at : at + 256]]), strict=True):
+            for at in range(0, batch.num_rows, 256):
+                part = batch.slice(at, 256)
+                for doc_id, found in zip(part["doc_id"].to_pylist(), tokenizer.ids([x or "" for x in part["text"].to_pylist()]), strict=True):
                     ids.append(doc_id)
                     tokens.append(found + end)
                     held += len(found) // 4 + 1

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewlens.llm.shared import text_or_empty
+from viewlens.llm.shared import each_text, text_or_empty
 
 # Tags within a line of text. Every other tag starts and ends a block.
 INLINE = frozenset("a abbr b bdi bdo big br cite code del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -220,7 +220,7 @@ def page_texts(pages: DataFrame, field: Field | None = None) -> DataFrame:
 
     def extracted(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            texts = [main_text(html, field) for html in part["html"].to_pylist()]
+            texts = [main_text(html, field) for html in each_text(part["html"])]
             sizes = pa.array([len(x) for x in texts], pa.int64())
             yield pa.RecordBatch.from_arrays([part["page_id"], part["url"], pa.array(texts, pa.string()), sizes], ["page_id", "url", "text", "n_chars"])
 

@@ -3,6 +3,9 @@ by key, and connected components of a link table."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +28,13 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def each_text(column: pa.Array, step: int = 256) -> Iterator[str]:
+    """The texts of an Arrow column, null as empty, of which only a few are Python strings at a time."""
+    for at in range(0, len(column), step):
+        for text in column.slice(at, step).to_pylist():
+            yield text or ""
+
+
 def keep_decided(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``decisions`` keeps, with all their columns.
 

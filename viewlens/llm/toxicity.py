@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewlens.llm.shared import stored
+from viewlens.llm.shared import each_text, stored
 
 # Words of the transducers, in English, German, French and Spanish. Insults are added from labels.
 INSULTS = "idiot idiota imbecile imbécile imbécil moron scumbag dumbass arschloch drecksau connard salaud pendejo gilipollas"
@@ -43,7 +43,7 @@ class WordClasses(dict):
         self.listed, self.beginnings = listed, beginnings
 
     def __missing__(self, word: str) -> str:
-        if len(self) > 500_000:
+        if len(self) > 100_000:
             self.clear()
             self.update(self.listed)
         kind = INSULT if any(word[:k] in self.beginnings for k in PREFIXES) else OTHER
@@ -193,7 +193,7 @@ def toxicity(docs: DataFrame, grammar: Grammar) -> DataFrame:
         classes, weights = grammar.classes(), np.array(grammar.weights)
         for part in parts:
             if part.num_rows:
-                counts = np.array([clause_counts(x or "", classes) for x in part["text"].to_pylist()])
+                counts = np.array([clause_counts(x, classes) for x in each_text(part["text"])])
                 score = 1 / (1 + np.exp(-np.clip(features(counts) @ weights + grammar.bias, -30, 30)))
                 yield pa.RecordBatch.from_arrays([part["doc_id"], part["text_hash"], pa.array(score)], ["doc_id", "text_hash", "score"])
 
@@ -210,7 +210,7 @@ def drop_toxic(docs: DataFrame, grammar: Grammar, limit: float = 0.5) -> DataFra
         at = names.index("text")
         for part in parts:
             if part.num_rows:
-                counts = np.array([clause_counts(x or "", classes) for x in part.column(at).to_pylist()])
+                counts = np.array([clause_counts(x, classes) for x in each_text(part.column(at))])
                 score = 1 / (1 + np.exp(-np.clip(features(counts) @ weights + grammar.bias, -30, 30)))
                 yield part.filter(pa.array(score < limit))
 
