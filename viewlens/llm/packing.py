@@ -5,7 +5,7 @@ from __future__ import annotations
 import sys
 import types
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from unicodedata import is_normalized
 
 import numpy as np
@@ -20,14 +20,35 @@ END_TOKEN = 1
 BLOCK_TOKENS = 1 << 21
 # A piece of n tokens costs n + n * n / ATTENTION_SCALE: the linear layers, then attention.
 ATTENTION_SCALE = 1024
-# Words whose ids a worker process remembers.
-REMEMBERED_WORDS = 250_000
+# Words, and parts of words, whose ids a worker process remembers: as many of the latest, and
+# at most as many of those before them.
+REMEMBERED_WORDS, REMEMBERED_STEMS = 300_000, 250_000
 
 SCHEMA = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 )
 
 
+class Recent(dict[str, bytes]):
+    """Remembers the entries used lately: when full, those not asked for again are dropped."""
+
+    def __init__(self, limit: int):
+        super().__init__({"": b""})
+        self.limit, self.older = limit, {}
+
+    def missing(self, keys: Iterable[str]) -> list[str]:
+        """The keys that are not known. Makes room first, and calls back what was set aside."""
+        keys = set(keys)
+        if len(self) > self.limit:
+            self.older = dict(self)
+            self.clear()
+            self[""] = b""
+        absent = [key for key in keys if key not in self]
+        older = self.older
+        self.update({key: older[key] for key in absent if key in older})
+        return [key for key in absent if key not in older]
+
+
 class WordTokenizer:
     """Token ids of whole texts, for lower-case byte-level BPE tokenizers with word ends.
 
@@ -47,8 +68,7 @@ class WordTokenizer:
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.words: dict[str, bytes] = {"": b""}
-        self.stems: dict[str, bytes] = {"": b""}
+        self.words, self.stems = Recent(REMEMBERED_WORDS), Recent(REMEMBERED_STEMS)
 
     def _tokenize(self, stems: list[str]) -> None:
         plain = [x for x in stems if x.isalpha() and x.islower() and is_normalized("NFC", x)]
@@ -68,10 +88,6 @@ class WordTokenizer:
                 self.stems[stem] = np.array(found.ids, "<u4").tobytes()
 
     def _learn(self, words: list[str]) -> None:
-        if len(self.words) > REMEMBERED_WORDS:
-            self.words = {"": b""}
-        if len(self.stems) > REMEMBERED_WORDS:
-            self.stems = {"": b""}
         parts = {}
         for word in words:
             stem = word.rstrip(".,")
@@ -79,8 +95,7 @@ class WordTokenizer:
                 stem = word
             # A capital sigma at the end lowers to another letter in Python.
             parts[word] = (stem if "Σ" in stem or not stem.isalnum() else stem.lower(), word[len(stem) :])
-        new = {x for pair in parts.values() for x in pair if x not in self.stems}
-        self._tokenize(sorted(new))
+        self._tokenize(sorted(self.stems.missing(x for pair in parts.values() for x in pair)))
         stems = self.stems
         for word, (stem, end) in parts.items():
             self.words[word] = stems[stem] + stems[end]
@@ -90,11 +105,9 @@ class WordTokenizer:
         split = [text.replace("\n", " ").split(" ") for text in texts]
         found = []
         for words in split:
-            new = [word for word in set(words) if word not in self.words]
+            new = self.words.missing(words)
             if new:
                 self._learn(new)
-                if any(word not in self.words for word in words):  # forgotten meanwhile
-                    self._learn(list(set(words)))
             found.append(b"".join(map(self.words.__getitem__, words)))
         return found
 

@@ -206,7 +206,9 @@ def read_archives(found: DataFrame, folder: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names)
 
     # Neighbouring records of a file are read by the same task, in order; a file may be shared.
-    places = found.select("file", "offset", "length").repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    # The places are small and the records are not, so the number of tasks is given.
+    tasks = int(found.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    places = found.select("file", "offset", "length").repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
     return places.mapInArrow(
         read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
     )
