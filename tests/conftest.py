@@ -1,21 +1,15 @@
-"""Shared fixtures: one local Spark session, the test table folders and DuckDB."""
+"""Shared fixtures: one local Spark session, and the test table folders."""
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
 from viewlens import configure
 
-TABLES = ("stream_snapshots", "response_pages", "game_catalog", "dashboard_requests")
-
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -46,31 +40,3 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return os.path.join(data_root(), "odd")
-
-
-def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
-    return con
-
-
-def normal(value):
-    """A comparable form of one value from Spark or DuckDB."""
-    if isinstance(value, dt.datetime):
-        if value.tzinfo is not None:
-            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return ("ts", value.isoformat())
-    if isinstance(value, (float, decimal.Decimal)):
-        f = float(value)
-        return ("num", None if math.isnan(f) else round(f, 6))
-    if isinstance(value, int) and not isinstance(value, bool):
-        return ("num", float(value))
-    if isinstance(value, (list, tuple)):
-        return ("list", tuple(normal(v) for v in value))
-    return ("v", value)
-
-
-def as_multiset(rows) -> list:
-    return sorted((tuple(normal(v) for v in row) for row in rows), key=repr)

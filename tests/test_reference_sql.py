@@ -6,7 +6,7 @@ import importlib
 
 import pytest
 
-from conftest import as_multiset, duck
+from reference_rows import as_multiset, duck
 from viewlens.plans import reference_sql
 
 PLAN_MODULES = ("dashboard", "analytics", "sketches", "models", "storage")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 SAMPLE_MINUTES = 15
 
 # An ISO-8601 instant: date, 'T', time with optional fraction, then Z or an offset.
-ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:?\d{2})$"
+ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})$"
 
 
 def _col(c: str | Column) -> Column:
@@ -36,7 +36,8 @@ def sum_hours(viewers: str | Column, sample_minutes: int = SAMPLE_MINUTES) -> Co
 def parse_started_at(started_at: str | Column) -> Column:
     """Broadcast start as an instant; NULL when the text is not an ISO-8601 instant."""
     text = _col(started_at)
-    return F.when(text.rlike(ISO_INSTANT_PATTERN), text.try_cast("timestamp"))
+    whole = F.regexp_replace(text, r"(T\d{2}:\d{2})(?=[Z+-])", "$1:00")  # a cast wants the seconds
+    return F.when(text.rlike(ISO_INSTANT_PATTERN), whole.try_cast("timestamp"))
 
 
 def valid_started_at(started_at: str | Column) -> Column:

@@ -37,7 +37,7 @@ def forecast_game_viewers(gold: DataFrame, train_end: datetime | str, history_da
     the history days and d its value on the last day. The blend weight ``a`` is
     learned by least squares on the last history day (predicted from the days
     before it), then applied to the next day. A game absent from a slot counts 0
-    there. Everything is per (game, quarter hour) aggregation; the fitted weight is
+    there, but a day without any poll in a slot is left out of it. Everything is per (game, quarter hour) aggregation; the fitted weight is
     one number.
     """
     end = to_instant(train_end)
@@ -64,8 +64,16 @@ def forecast_game_viewers(gold: DataFrame, train_end: datetime | str, history_da
         day_sum(F.col("day") == last).alias("last_day"),
         day_sum(F.col("day") == last - 1).alias("day_before"),
     )
-    m_fit = F.col("before_last") / last
-    blend = stats.agg(
+    # Days of the history with a poll in each slot: at most 96 rows.
+    polls = cells.select("slot", "day").distinct().groupBy("slot").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.count_if(F.col("day") < last).alias("days_before"),
+        F.max((F.col("day") == last).cast("int")).alias("last_polled"),
+        F.max((F.col("day") == last - 1).cast("int")).alias("before_polled"),
+    )
+    stats = stats.join(polls, "slot")
+    m_fit = F.col("before_last") / F.greatest(F.col("days_before"), F.lit(1))
+    blend = stats.filter("last_polled = 1 and before_polled = 1").agg(
         (F.sum((F.col("last_day") - m_fit) * (F.col("day_before") - m_fit)) / F.sum((F.col("day_before") - m_fit) ** 2)).alias("a")
     ).select(F.least(F.greatest(F.coalesce("a", F.lit(0.0)), F.lit(0.0)), F.lit(1.0)).alias("a"))
     games = cells.select("game_id", "game_name").distinct()
@@ -75,8 +83,8 @@ def forecast_game_viewers(gold: DataFrame, train_end: datetime | str, history_da
         & grid["game_name"].eqNullSafe(stats["game_name"])
         & (grid["slot"] == stats["slot"])
     )
-    m = F.coalesce(stats["all_days"], F.lit(0.0)) / history_days
-    d = F.coalesce(stats["last_day"], F.lit(0.0))
+    m = F.coalesce(stats["all_days"] / stats["days"], F.lit(0.0))
+    d = F.when(stats["last_polled"] == 0, m).otherwise(F.coalesce(stats["last_day"], F.lit(0.0)))
     next_day = F.lit(first_day + timedelta(days=history_days))
     return (
         grid.join(stats, same, "left")

@@ -39,6 +39,8 @@ def daily_streamer_sketches(silver: DataFrame, lg_k: int = HLL_LG_K) -> DataFram
     return silver.groupBy(F.to_date("timestamp").alias("day"), "game_id", "game_name").agg(
         F.count(F.lit(1)).alias("observations"),
         F.hll_sketch_agg("user_id", lg_k).alias("channels"),
+        # The sketch leaves out the empty id, which is a channel like any other.
+        F.coalesce(F.max((F.col("user_id") == "").cast("int")), F.lit(0)).alias("empty_id"),
     )
 
 
@@ -46,7 +48,7 @@ def distinct_from_sketches(sketches: DataFrame) -> DataFrame:
     """Per game: total observations and the distinct-channel estimate of the merged sketches."""
     return sketches.groupBy("game_id", "game_name").agg(
         F.sum("observations").alias("observations"),
-        F.hll_sketch_estimate(F.hll_union_agg("channels", True)).alias("approx_streamers"),
+        (F.hll_sketch_estimate(F.hll_union_agg("channels", True)) + F.max("empty_id")).alias("approx_streamers"),
     )
 
 

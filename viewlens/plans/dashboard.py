@@ -10,14 +10,19 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from viewlens.functions.time import DEFAULT_AS_OF, scale_length, to_instant
+from viewlens.functions.time import DASHBOARD_TIMESCALES, DEFAULT_AS_OF, scale_length, to_instant
 from viewlens.operators import layers, metrics, rankings, serving
 from viewlens.sources import tables
 
 AsOf = datetime | str | None
 
 
+# Stands for the name of the trailing week's most watched streamer.
+MOST_WATCHED = object()
+
+
 def silver(spark: SparkSession, tables_dir: str, as_of: AsOf = DEFAULT_AS_OF, strict_user_id: bool = False) -> DataFrame:
     """silver(as_of): snapshot rows admitted by recency at as_of, then validated."""
     return layers.silver_as_of(tables.snapshots(spark, tables_dir), to_instant(as_of), strict_user_id=strict_user_id)
@@ -111,9 +116,13 @@ def viewer_series(spark: SparkSession, tables_dir: str, as_of: AsOf = DEFAULT_AS
 
 
 def viewer_series_streamer(
-    spark: SparkSession, tables_dir: str, name: str | None = None, as_of: AsOf = DEFAULT_AS_OF
+    spark: SparkSession, tables_dir: str, name: str | None | object = MOST_WATCHED, as_of: AsOf = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Viewers per snapshot over the trailing week for one display name (None or '': whole site)."""
+    """Viewers per snapshot over the trailing week for one display name: by default the
+    week's most watched streamer's. None or '' means the whole site."""
+    if name is MOST_WATCHED:
+        first = top_streamers(spark, tables_dir, "week", as_of).orderBy(F.desc("hours_watched"), "user_id", "user_name").first()
+        name = first["user_name"] if first else None
     return metrics.viewer_series(silver(spark, tables_dir, as_of), to_instant(as_of), name)
 
 
@@ -134,14 +143,21 @@ def _scale(timescale: str) -> str:
     return timescale.lower()
 
 
+def _require_dashboard_timescale(timescale: str) -> None:
+    if timescale not in DASHBOARD_TIMESCALES:
+        raise ValueError(f"unknown timescale {timescale!r}; expected one of {', '.join(DASHBOARD_TIMESCALES)}")
+
+
 def game_share(spark: SparkSession, tables_dir: str, timescale: str = "Hour", as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """Top eight games plus Other for the share chart."""
+    _require_dashboard_timescale(timescale)
     board = game_leaderboard(spark, tables_dir, timescale, 8, as_of)
     return serving.top_share(board, window_metrics(spark, tables_dir, _scale(timescale), as_of))
 
 
 def streamer_share(spark: SparkSession, tables_dir: str, timescale: str = "Hour", as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """Top eight streamers plus Other for the share chart."""
+    _require_dashboard_timescale(timescale)
     board = streamer_leaderboard(spark, tables_dir, timescale, 8, as_of)
     return serving.top_share(board, window_metrics(spark, tables_dir, _scale(timescale), as_of))
 
@@ -162,11 +178,6 @@ def requested_streamer_series(spark: SparkSession, tables_dir: str, as_of: AsOf
     return serving.requested_series(silver(spark, tables_dir, as_of), tables.dashboard_requests(spark, tables_dir))
 
 
-def reject_invalid_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Logged requests whose view needs a timescale they do not carry."""
-    return serving.reject_invalid_requests(tables.dashboard_requests(spark, tables_dir))
-
-
 def request_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dashboard load per hour, view and timescale."""
     return serving.request_mix(tables.dashboard_requests(spark, tables_dir))
@@ -177,11 +188,6 @@ def rule_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return layers.rule_failures(tables.snapshots(spark, tables_dir))
 
 
-def quarantine_invalid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed rows the silver rules drop, with the failed rule names."""
-    return layers.quarantine(tables.snapshots(spark, tables_dir))
-
-
 def history_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every valid landed row whatever its age (no recency admission)."""
     return layers.silver_as_of(tables.snapshots(spark, tables_dir), days=None)

@@ -15,6 +15,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Rule counts are summed over the progress reports of every micro-batch of a refresh.
+    "spark.sql.streaming.numRecentProgressUpdates": "1000000",
 }
 
 

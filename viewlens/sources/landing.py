@@ -11,6 +11,9 @@ from viewlens.functions.time import LOCAL_ZONE, utc_date
 from viewlens.session import configure
 from viewlens.sources.schemas import CAPTURED, PARTITION_COLUMN, SNAPSHOTS
 
+# A stream skips files this much older than the newest it has read. Restored or copied files
+# can carry any modification time, so the limit is set beyond all of them.
+MAX_FILE_AGE = "36500d"
 # Files written per day when compacting; each gets a share of the day's rows.
 FILES_PER_DAY = 4
 # Upper bound of rows per compacted file, so a very large day still splits.
@@ -37,6 +40,8 @@ def read_snapshots(spark: SparkSession, root: str, streaming: bool = False, max_
     """
     configure(spark)
     reader = (spark.readStream if streaming else spark.read).schema(SNAPSHOTS).option("recursiveFileLookup", "true")
+    if streaming:
+        reader = reader.option("maxFileAge", MAX_FILE_AGE)
     if streaming and max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(root)

@@ -21,13 +21,21 @@ _FAILFAST = {"mode": "FAILFAST"}
 _KEYED_BODY = StructType([StructField("data", ArrayType(MapType(StringType(), StringType())), True)])
 
 
+def parse_body(schema: StructType) -> Column:
+    """The JSON object in ``body``. Anything else, such as an empty body or text after the
+    object, fails the job; a null body stays null."""
+    objects = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), ArrayType(schema), _FAILFAST)
+    wrong = F.raise_error(F.concat(F.lit("not one JSON object: "), F.substring("body", 1, 100)))
+    return F.when(F.col("body").isNotNull(), F.when(F.size(objects) == 1, objects[0]).otherwise(wrong.cast(schema)))
+
+
 def explode_pages(pages: DataFrame) -> DataFrame:
     """One row per record of every page, with its 0-based position in the page.
 
     Bodies that are ``{}``, lack ``data`` or hold an empty array give no rows.
     Missing record fields are NULL and fields beyond the declared record are dropped.
     """
-    parsed = pages.select("fetch_id", "polled_at", "page_no", F.from_json("body", PAGE_BODY, _FAILFAST).alias("b"))
+    parsed = pages.select("fetch_id", "polled_at", "page_no", parse_body(PAGE_BODY).alias("b"))
     exploded = parsed.select("fetch_id", "polled_at", "page_no", F.posexplode("b.data").alias("position", "r"))
     return exploded.select(
         "fetch_id",
@@ -56,7 +64,7 @@ def stamp_snapshot(records: DataFrame, polled_at: str | datetime | Column = "pol
 
 def page_cursors(pages: DataFrame) -> DataFrame:
     """Per fetched page: its record count and the cursor of the next page (NULL on the last)."""
-    body = F.from_json("body", PAGE_BODY, _FAILFAST)
+    body = parse_body(PAGE_BODY)
     return pages.select(
         "fetch_id",
         "polled_at",
@@ -86,7 +94,7 @@ def page_schema_drift(pages: DataFrame) -> DataFrame:
     present with a null value is present.
     """
     declared = F.array(*[F.lit(name) for name in DECLARED_RECORD_FIELDS])
-    records = pages.select(F.explode(F.from_json("body", _KEYED_BODY, _FAILFAST).getField("data")).alias("r"))
+    records = pages.select(F.explode(parse_body(_KEYED_BODY).getField("data")).alias("r"))
     keys = records.select(F.array_distinct(F.map_keys("r")).alias("keys"))
     flagged = keys.select(
         F.explode(
