@@ -74,7 +74,7 @@ def forecast_game_viewers(gold: DataFrame, train_end: datetime | str, history_da
     stats = stats.join(polls, "slot")
     m_fit = F.col("before_last") / F.greatest(F.col("days_before"), F.lit(1))
     blend = stats.filter("last_polled = 1 and before_polled = 1").agg(
-        (F.sum((F.col("last_day") - m_fit) * (F.col("day_before") - m_fit)) / F.sum((F.col("day_before") - m_fit) ** 2)).alias("a")
+        F.try_divide(F.sum((F.col("last_day") - m_fit) * (F.col("day_before") - m_fit)), F.sum((F.col("day_before") - m_fit) ** 2)).alias("a")
     ).select(F.least(F.greatest(F.coalesce("a", F.lit(0.0)), F.lit(0.0)), F.lit(1.0)).alias("a"))
     games = cells.select("game_id", "game_name").distinct()
     grid = games.select("game_id", "game_name", F.explode(F.sequence(F.lit(0), F.lit(SLOTS_PER_DAY - 1))).alias("slot"))
