@@ -187,9 +187,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """``docs`` with one document of each group: that of the smallest ``doc_id`` (null last),
-    then of the smallest text hash."""
-    rows = stored(near_duplicates(docs, shingle_words, max_bits), "near-duplicates")
-    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    then of the smallest text hash; of repeated rows one stays."""
+    rows = near_duplicates(docs, shingle_words, max_bits).withColumn("row", F.monotonically_increasing_id())
+    rows = stored(rows, "near-duplicates")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "row")
     chosen = rows.groupBy("component").agg(F.min(order).alias("chosen"))
     return keep_decided(
         docs, rows.join(chosen, "component").select("doc_id", "text_hash", order.eqNullSafe(F.col("chosen")).alias("kept"))

@@ -85,7 +85,7 @@ def linked_conversations(conversations: DataFrame) -> DataFrame:
         F.coalesce("thread", "turn").alias("thread"),
         "turn",
         "role",
-        F.trim(F.array_join(F.transform(own, lambda x: x["body"]), "\n")).alias("text"),
+        F.btrim(F.array_join(F.transform(own, lambda x: x["body"]), "\n"), F.lit(" \t\r\n")).alias("text"),
         "reply_to",
         (F.size("lines") - F.size(own)).alias("quoted_lines"),
     )

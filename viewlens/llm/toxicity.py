@@ -105,9 +105,11 @@ def word_patterns(text: str) -> tuple[int, list[str]]:
     """A signature that near copies share, and the words and beginnings of words in the text."""
     import xxhash
 
-    words = {x for x in TOKENS.findall(text.lower()) if len(x) > 2}
+    tokens = TOKENS.findall(text.lower())
+    words = {x for x in tokens if len(x) > 2}
     patterns = words | {w[:k] + "*" for w in words for k in PREFIXES if len(w) > k}
-    return min((xxhash.xxh64_intdigest(w) >> 1 for w in words if len(w) > 5), default=0), list(patterns)
+    runs = map(" ".join, zip(tokens, tokens[1:], tokens[2:]))
+    return min((xxhash.xxh64_intdigest(run) >> 1 for run in runs), default=0), list(patterns)
 
 
 def chosen_patterns(counts: pd.DataFrame, toxic: int, clean: int) -> list[str]:
