@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewlens.llm.shared import connected_components, each_text, keep_decided, stored
+from viewlens.llm.shared import connected_components, each_text, keep_decided, map_batches, stored
 
 HASH_SEED = 42
 # Bucket members compared in one task; larger buckets are divided into pairs of tiles.
@@ -49,7 +49,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
             yield pa.RecordBatch.from_arrays([part["doc_id"], found, part["text_hash"]], ["doc_id", "fingerprint", "text_hash"])
 
     rows = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
-    return rows.mapInArrow(batches, "doc_id long, fingerprint long, text_hash long")
+    return map_batches(rows, batches, "doc_id long, fingerprint long, text_hash long")
 
 
 def segments(max_bits: int) -> list[tuple[int, int]]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+import threading
 import types
 import zlib
 from collections.abc import Iterable, Iterator
@@ -14,12 +15,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewlens.llm.shared import map_batches
+
 # Appended to every document.
 END_TOKEN = 1
 # Documents are packed together in blocks of about this many tokens.
 BLOCK_TOKENS = 1 << 21
 # A piece of n tokens costs n + n * n / ATTENTION_SCALE: the linear layers, then attention.
 ATTENTION_SCALE = 1024
+IDLE_SECONDS = 30
 # Words, and parts of words, whose ids a worker process remembers: as many of the latest, and
 # at most as many of those before them.
 REMEMBERED_WORDS, REMEMBERED_STEMS = 300_000, 250_000
@@ -113,11 +117,18 @@ class WordTokenizer:
 
 
 def tokenizer_of(path: str) -> WordTokenizer:
-    """The process's tokenizer of ``path``: Spark keeps worker processes for many tasks."""
-    kept = sys.modules.setdefault("_viewlens_tokenizers", types.ModuleType("_viewlens_tokenizers"))
-    if path not in vars(kept):
-        setattr(kept, path, WordTokenizer(path))
-    return getattr(kept, path)
+    """The process's tokenizer of ``path``: Spark keeps worker processes for many tasks.
+
+    It is let go when no task has asked for it for ``IDLE_SECONDS``, so that its memory is
+    free for other work of the process.
+    """
+    kept = vars(sys.modules.setdefault("_viewlens_tokenizers", types.ModuleType("_viewlens_tokenizers")))
+    if "timer" in kept:
+        kept["timer"].cancel()
+    kept["timer"] = threading.Timer(IDLE_SECONDS, kept.pop, (path, None))
+    kept["timer"].daemon = True
+    kept["timer"].start()
+    return kept.setdefault(path, kept.get(path) or WordTokenizer(path))
 
 
 def pack(lengths: np.ndarray, capacity: int) -> list[tuple[int, int, int, int, int]]:
@@ -198,4 +209,4 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, b
         if ids:
             yield rows(ids, tokens)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(packed, SCHEMA)
+    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), packed, SCHEMA)

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewlens.llm.shared import each_text, text_or_empty
+from viewlens.llm.shared import each_text, map_batches, text_or_empty
 
 # Tags within a line of text. Every other tag starts and ends a block.
 INLINE = frozenset("a abbr b bdi bdo big br cite code del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -225,4 +225,4 @@ def page_texts(pages: DataFrame, field: Field | None = None) -> DataFrame:
             yield pa.RecordBatch.from_arrays([part["page_id"], part["url"], pa.array(texts, pa.string()), sizes], ["page_id", "url", "text", "n_chars"])
 
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), text_or_empty("html").alias("html"))
-    return rows.mapInArrow(extracted, "page_id long, url string, text string, n_chars long")
+    return map_batches(rows, extracted, "page_id long, url string, text string, n_chars long")

@@ -3,14 +3,17 @@ by key, and connected components of a link table."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from viewlens.session import new_run_dir
 
+BATCH_ROWS = 1_000
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back.
@@ -35,6 +38,13 @@ def each_text(column: pa.Array, step: int = 256) -> Iterator[str]:
             yield text or ""
 
 
+def map_batches(df: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType) -> DataFrame:
+    """``df.mapInArrow`` with few rows in a batch: documents can be long, and both Spark and
+    its Python workers hold whole batches."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    return df.mapInArrow(task, schema)
+
+
 def keep_decided(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``decisions`` keeps, with all their columns.
 

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewlens.llm.shared import each_text, stored
+from viewlens.llm.shared import each_text, map_batches, stored
 
 # Words of the transducers, in English, German, French and Spanish. Insults are added from labels.
 INSULTS = "idiot idiota imbecile imbécile imbécil moron scumbag dumbass arschloch drecksau connard salaud pendejo gilipollas"
@@ -200,7 +200,7 @@ def toxicity(docs: DataFrame, grammar: Grammar) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([part["doc_id"], part["text_hash"], pa.array(score)], ["doc_id", "text_hash", "score"])
 
     rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
-    return rows.mapInArrow(scored, "doc_id long, text_hash long, score double")
+    return map_batches(rows, scored, "doc_id long, text_hash long, score double")
 
 
 def drop_toxic(docs: DataFrame, grammar: Grammar, limit: float = 0.5) -> DataFrame:
@@ -216,4 +216,4 @@ def drop_toxic(docs: DataFrame, grammar: Grammar, limit: float = 0.5) -> DataFra
                 score = 1 / (1 + np.exp(-np.clip(features(counts) @ weights + grammar.bias, -30, 30)))
                 yield part.filter(pa.array(score < limit))
 
-    return docs.mapInArrow(kept, docs.schema)
+    return map_batches(docs, kept, docs.schema)

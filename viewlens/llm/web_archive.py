@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewlens.llm.shared import stored, text_or_empty
+from viewlens.llm.shared import map_batches, stored, text_or_empty
 
 # Captures in one compressed block of the index.
 BLOCK_LINES = 1_000
@@ -105,7 +105,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
         if out:
             out.close()
 
-    return stored(rows.mapInArrow(written, CAPTURE), "captures")
+    return stored(map_batches(rows, written, CAPTURE), "captures")
 
 
 def captures(rows: list[tuple]) -> pa.RecordBatch:
