@@ -31,7 +31,7 @@ def test_exact_duplicates(spark):
     for digest in (exact_dedup.content_hash, lambda text: F.substring(F.md5(text), 1, 1)):  # the second collides often
         rows = ODD + [(k, f"text {k % 40}") for k in range(100, 180)]
         found = exact_dedup.exact_duplicates(docs(spark, rows), digest).collect()
-        bare = lambda t: "".join((t or "").split())
+        bare = lambda t: "".join((t or "").split())
         groups = {}
         for i, t in rows:
             groups.setdefault(bare(t), []).append((-len(t or ""), i is None, i or 0))
@@ -115,7 +115,7 @@ def test_cut_points_are_the_best(spark):
     random = np.random.default_rng(5)
     for _ in range(30):
         sizes, shards = random.integers(0, 20, 8), int(random.integers(1, 5))
-        runs = lambda cuts: max(int(sizes[a:b].sum()) for a, b in zip((0, *cuts), (*cuts, 8)))
+        runs = lambda cuts: max(int(sizes[a:b].sum()) for a, b in zip((0, *cuts), (*cuts, 8)))
         best = min(runs(c) for c in itertools.combinations_with_replacement(range(9), shards - 1))
         assert runs(sharding.cut_points(sizes, shards)) == best
     found = sharding.shard_by_bytes(docs(spark, ODD * 5), shards=3).collect()

@@ -32,7 +32,7 @@ def words_of(text: Column) -> Column:
 def shingle_hashes(words: str, stride: int = 1) -> Column:
     """Hash of the run of five words at every ``stride``-th word; fewer words are one shingle,
     none give no shingle."""
-    at = lambda i, k: F.get(F.col(words), i + k)
+    at = lambda i, k: F.get(F.col(words), i + k)
     runs = F.transform(F.sequence(F.lit(0), F.size(words) - SHINGLE_WORDS, F.lit(stride)), lambda i: F.xxhash64(*(at(i, k) for k in range(SHINGLE_WORDS))))
     few = F.when(F.size(words) > 0, F.array(F.xxhash64(words))).otherwise(F.array().cast("array<bigint>"))
     return F.when(F.size(words) >= SHINGLE_WORDS, runs).otherwise(few)

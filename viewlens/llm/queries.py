@@ -44,8 +44,8 @@ def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: how much personal data of each kind it holds, and where."""
     found = pii.personal_data(table(spark, tables_dir, "documents")).select("doc_id", "spans")
-    place = lambda x: F.concat_ws(":", x["kind"], x["start"].cast("string"), x["end"].cast("string"))
-    of_kind = lambda kind: F.filter("spans", lambda x: x["kind"] == kind)
+    place = lambda x: F.concat_ws(":", x["kind"], x["start"].cast("string"), x["end"].cast("string"))
+    of_kind = lambda kind: F.filter("spans", lambda x: x["kind"] == kind)
     base = F.filter("spans", lambda x: x["kind"].isin(*pii.BASE_KINDS))
     return found.select(
         "doc_id",
