@@ -11,8 +11,8 @@ from viewlens.operators import layers
 from viewlens.session import new_run_dir
 from viewlens.sources import landing, pages
 from viewlens.sources.schemas import CAPTURED
-from viewlens.streaming import pipeline
-from viewlens.streaming.lake import Lake, read_layer, read_view
+from viewlens.streaming import live, pipeline
+from viewlens.streaming.lake import Lake, open_lake, read_layer, read_view
 
 UTC = timezone.utc
 
@@ -79,17 +79,56 @@ def test_landing_folders_use_local_date(spark):
     assert back.select(F.col("stream_id")).first()[0] == "a"
 
 
-def test_retention_keeps_views_inside_the_window(spark, sf001):
-    from viewlens.sources import tables
-
-    as_of = datetime(2024, 3, 11, tzinfo=UTC)
-    full = pipeline.backfill(spark, tables.snapshots(spark, sf001), Lake(new_run_dir(spark, "full")))
-    kept = pipeline.retain_recent(spark, full, Lake(new_run_dir(spark, "kept")), as_of, 7)
-    assert read_layer(spark, kept, "silver").where(F.col("snapshot_date") < F.lit(datetime(2024, 3, 4).date())).count() == 0
-    before, after = pipeline.compute_views(spark, full, as_of), pipeline.compute_views(spark, kept, as_of)
-    for name in ("top_games_week", "top_streamers_day", "latest_stream_metrics_week", "latest_stream_metrics"):
-        a, b = before[name], after[name]
-        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
+def gold_of(spark, lake):
+    return {(r.timestamp.day, r.total_viewer_count) for r in read_layer(spark, lake, "gold").collect()}
+
+
+def test_refreshes_carry_on_after_rebuild_and_expiry(spark):
+    root, base = new_run_dir(spark, "landing"), new_run_dir(spark, "lake")
+    day = lambda d: datetime(2024, 1, d, 10, tzinfo=UTC)
+    old = captured(spark, [{"stream_id": "a", "viewer_count": 10, "timestamp": day(1)}, {"stream_id": "b", "viewer_count": 5, "timestamp": day(18)}])
+    landing.write_snapshots(old, root)
+    pipeline.refresh(spark, root, open_lake(spark, base), day(20))
+    assert gold_of(spark, open_lake(spark, base)) == {(18, 5)}
+    pipeline.rebuild(spark, root, base)
+    lake = open_lake(spark, base)
+    assert gold_of(spark, lake) == {(1, 10), (18, 5)}
+    landing.write_snapshots(captured(spark, [{"stream_id": "c", "viewer_count": 7, "timestamp": day(20)}]), root)
+    pipeline.refresh(spark, root, lake, day(20))
+    assert gold_of(spark, lake) == {(1, 10), (18, 5), (20, 7)}
+    assert read_layer(spark, lake, "silver").count() == 3
+    week = read_view(spark, lake, "top_games", "week").collect()
+    pipeline.retain_recent(spark, lake, day(20), 7)
+    assert gold_of(spark, lake) == {(18, 5), (20, 7)}
+    # A row of an expired day that still arrives stays hidden.
+    landing.write_snapshots(captured(spark, [{"stream_id": "d", "viewer_count": 3, "timestamp": day(12)}]), root)
+    pipeline.refresh(spark, root, lake, day(19))
+    assert gold_of(spark, lake) == {(18, 5), (20, 7)} and read_layer(spark, lake, "silver").count() == 2
+    pipeline.refresh(spark, root, lake, day(20))
+    assert read_view(spark, lake, "top_games", "week").collect() == week
+
+
+def test_half_written_results_do_not_count(spark):
+    root, lake = new_run_dir(spark, "landing"), Lake(new_run_dir(spark, "lake"))
+    at = datetime(2024, 1, 10, 10, tzinfo=UTC)
+    landing.write_snapshots(captured(spark, [{"stream_id": "a", "viewer_count": 10, "timestamp": at}]), root)
+    # What a stopped job may leave: folders with files, but without the mark of a completed write.
+    unmarked = spark.createDataFrame([("Half",)], "user_name string")
+    newest = 8_000_000_000_000_000_000
+    for folder in (f"{lake.table('names')}/batch=0/version=1", f"{lake.view('unique_streamers')}/version={newest}"):
+        unmarked.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
+    pipeline.refresh(spark, root, lake, at)
+    assert [r.user_name for r in read_view(spark, lake, "unique_streamers").collect()] == ["Ann"]
+
+
+def test_first_landed_copy_is_kept_in_any_order(spark):
+    root, lake = new_run_dir(spark, "landing"), Lake(new_run_dir(spark, "lake"))
+    at = datetime(2024, 1, 10, 10, tzinfo=UTC)
+    for hour, viewers in ((14, 3), (12, 1), (13, 2)):
+        copy = captured(spark, [{"stream_id": "a", "viewer_count": viewers, "timestamp": at}])
+        copy.withColumn("landed_at", F.lit(at.replace(hour=hour))).write.mode("append").parquet(root)
+        live.update_dedup(spark, root, lake)
+    assert [(r.landed_at.hour, r.viewer_count) for r in live.read_dedup(spark, lake).collect()] == [(12, 1)]
 
 
 def test_compaction_keeps_rows_one_folder_per_day(spark, sf001):

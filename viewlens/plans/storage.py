@@ -10,13 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewlens.functions.time import DEFAULT_AS_OF, to_instant
 from viewlens.operators import layers, serving
-from viewlens.plans.dashboard import AsOf
 from viewlens.session import configure, new_run_dir
 from viewlens.sources import landing, pages, schemas, tables
-from viewlens.streaming import pipeline
-from viewlens.streaming.lake import Lake, read_layer
 
 
 def capture_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,19 +31,6 @@ def compact_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out).select(*[f.name for f in schemas.SNAPSHOTS.fields])
 
 
-def backfill_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild bronze, silver and gold from the whole history (no recency admission); return gold."""
-    lake = pipeline.backfill(spark, tables.snapshots(spark, tables_dir), Lake(new_run_dir(spark, "backfill")))
-    return read_layer(spark, lake, "gold").select(*[f.name for f in schemas.GOLD.fields])
-
-
-def retain_recent_silver(spark: SparkSession, tables_dir: str, as_of: AsOf = DEFAULT_AS_OF, days: int = 7) -> DataFrame:
-    """History silver with dates older than as_of's UTC date minus ``days`` expired; return it."""
-    history = pipeline.backfill(spark, tables.snapshots(spark, tables_dir), Lake(new_run_dir(spark, "history")))
-    kept = pipeline.retain_recent(spark, history, Lake(new_run_dir(spark, "retained")), to_instant(as_of), days)
-    return read_layer(spark, kept, "silver").select(*[f.name for f in schemas.SILVER.fields])
-
-
 def quarantine_invalid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the rows the silver rules drop, with their reasons, and return them."""
     out = new_run_dir(spark, "quarantine")

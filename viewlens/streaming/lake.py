@@ -6,10 +6,12 @@ table owns a checkpoint folder next to it; a table and its checkpoint belong
 together and are started afresh as a pair.
 
 Nothing stored is ever deleted or overwritten in place. Tables that are revised
-(gold, per-poll totals, channel sketches, the views) are append-only with a
-``version`` folder level: a revision writes a new version of the dates (or the
-view) it replaces, and readers take the newest version of each. A replayed write
-simply adds an identical newer version.
+(gold, per-poll totals, channel sketches, the views) are append-only: a revision
+writes the dates (or the view) it replaces to a ``version`` folder of its own, and
+readers take the newest of each. A folder counts only once its write has completed,
+which Spark marks with a ``_SUCCESS`` file, so what a crash left half-written is
+never read. A rebuild is a lake of its own below the root, and expiry a date before
+which readers see nothing.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from viewlens.session import configure
 from viewlens.sources import schemas
@@ -68,6 +70,9 @@ class Lake:
 
 
 VERSION_COLUMN = "version"
+BATCH_COLUMN = "batch"
+# Layers whose old dates can expire.
+EXPIRING_LAYERS = ("silver", "gold")
 # Layers revised by writing new versions of their date partitions.
 VERSIONED_LAYERS = ("gold", "site_totals", "channel_sketches")
 
@@ -78,20 +83,50 @@ def new_version() -> int:
 
 
 def partition_values(files: list[str], column: str) -> list[str]:
-    pattern = re.compile(rf"/{column}=([^/]+)/")
+    pattern = re.compile(rf"/{column}=([^/]+)(?:/|$)")
     return [m.group(1) for m in (pattern.search(f) for f in files) if m]
 
 
-def latest_versions(df: DataFrame) -> dict[date, int]:
-    """Newest version of each date partition, from the table's file listing (no job)."""
-    latest: dict[date, int] = {}
-    for f in df.inputFiles():
-        d = partition_values([f], schemas.PARTITION_COLUMN)
-        v = partition_values([f], VERSION_COLUMN)
-        if d and v:
-            key, ver = date.fromisoformat(d[0]), int(v[0])
-            latest[key] = max(latest.get(key, ver), ver)
-    return latest
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Files and folders that match a glob pattern (through the cluster's file system client)."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return [status.getPath().toString() for status in found or []]
+
+
+def newest_folders(spark: SparkSession, path: str, column: str | None = None) -> dict[str | None, str]:
+    """The newest completely written ``version`` folder below ``path``, or, with ``column``,
+    below each of its ``column=`` folders, by that column's value."""
+    below = f"{path}/{column}=*" if column else path
+    newest: dict[str | None, tuple[int, str]] = {}
+    for marker in matching_paths(spark, f"{below}/{VERSION_COLUMN}=*/_SUCCESS"):
+        folder = marker.rpartition("/")[0]
+        key = partition_values([folder], column)[0] if column else None
+        version = int(folder.rpartition("=")[2])
+        newest[key] = max(newest.get(key, (version, folder)), (version, folder))
+    return {key: folder for key, (_, folder) in newest.items()}
+
+
+def latest_dates(spark: SparkSession, path: str) -> dict[date, str]:
+    """Folder of the newest completely written version of each date of a revised layer."""
+    complete = {marker.rpartition("/")[0] for marker in matching_paths(spark, f"{path}/{VERSION_COLUMN}=*/_SUCCESS")}
+    latest: dict[date, tuple[int, str]] = {}
+    for folder in matching_paths(spark, f"{path}/{VERSION_COLUMN}=*/{schemas.PARTITION_COLUMN}=*-*"):
+        version, _, day = folder.rpartition(f"/{schemas.PARTITION_COLUMN}=")
+        if version in complete:
+            found = (int(version.rpartition("=")[2]), folder)
+            latest[date.fromisoformat(day)] = max(latest.get(date.fromisoformat(day), found), found)
+    return {day: folder for day, (_, folder) in latest.items()}
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Store what a micro-batch adds to a table, in a folder of its own."""
+    df.write.parquet(f"{path}/{BATCH_COLUMN}={batch_id}/{VERSION_COLUMN}={new_version()}")
+
+
+def stored_batches(spark: SparkSession, path: str) -> dict[int, str]:
+    """Folder of each micro-batch that was written completely."""
+    return {int(batch): folder for batch, folder in newest_folders(spark, path, BATCH_COLUMN).items()}
 
 
 def newest_date(df: DataFrame) -> date | None:
@@ -100,11 +135,36 @@ def newest_date(df: DataFrame) -> date | None:
     return max(dates) if dates else None
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists (through the cluster's file system client)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+def make_folder(spark: SparkSession, folder: str) -> None:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
+
+
+def expire_before(spark: SparkSession, lake: Lake, day: date) -> None:
+    """Hide the dates before ``day`` of silver and gold from every reader, for good.
+
+    The streams that fill the tables are not touched, so refreshes carry on, and rows of an
+    expired date that arrive later stay hidden too. The expired date folders can be removed
+    at leisure.
+    """
+    make_folder(spark, f"{lake.root}/expired/before={day.isoformat()}")
+
+
+def first_kept_date(spark: SparkSession, lake: Lake) -> date | None:
+    """The date before which silver and gold have expired, if any has."""
+    days = partition_values(matching_paths(spark, f"{lake.root}/expired/before=*"), "before")
+    return max(map(date.fromisoformat, days), default=None)
+
+
+def mark_complete(spark: SparkSession, lake: Lake) -> None:
+    """Let ``open_lake`` find a rebuilt lake."""
+    make_folder(spark, f"{lake.root}/complete")
+
+
+def open_lake(spark: SparkSession, root: str) -> Lake:
+    """The stored tables below ``root``: those of the latest completed rebuild, if there is one."""
+    rebuilt = matching_paths(spark, f"{root}/rebuilt/*/complete")
+    return Lake(max(rebuilt).rpartition("/")[0]) if rebuilt else Lake(root)
 
 
 def read_layer(
@@ -116,26 +176,22 @@ def read_layer(
 ) -> DataFrame:
     """Read a stored layer; ``since`` also bounds the date partitions so the scan prunes days.
 
-    For versioned layers, the newest version folder of each date (from the file
-    listing) is read as an explicit list of paths, so older versions are never
-    listed into the scan and no per-date predicate grows with the history.
+    For revised layers, the newest version of each date is read as an explicit list of
+    folders, so older versions are never listed into the scan and no per-date predicate
+    grows with the history. Expired dates are left out.
     """
     configure(spark)
     schema = schema or LAYER_SCHEMAS[name]
     path = lake.table(name)
+    bounds = [since.date() if since else None, first_kept_date(spark, lake) if name in EXPIRING_LAYERS else None]
+    first = max((day for day in bounds if day), default=None)
     if name in VERSIONED_LAYERS:
-        schema = StructType(list(schema.fields) + [StructField(VERSION_COLUMN, LongType(), True)])
-        latest = latest_versions(spark.read.schema(schema).parquet(path)) if path_exists(spark, path) else {}
-        if since is not None:
-            latest = {d: v for d, v in latest.items() if d >= since.date()}
-        if not latest:
-            return spark.createDataFrame([], schema).drop(VERSION_COLUMN)
-        folders = [f"{path}/{schemas.PARTITION_COLUMN}={d.isoformat()}/{VERSION_COLUMN}={v}" for d, v in sorted(latest.items())]
+        folders = [folder for day, folder in sorted(latest_dates(spark, path).items()) if not first or day >= first]
+        if not folders:
+            return spark.createDataFrame([], schema)
         return spark.read.schema(schema).option("basePath", path).parquet(*folders).drop(VERSION_COLUMN)
     df = spark.read.schema(schema).parquet(path)
-    if since is not None:
-        df = df.where(F.col(schemas.PARTITION_COLUMN) >= F.lit(since.date()))
-    return df
+    return df.where(F.col(schemas.PARTITION_COLUMN) >= F.lit(first)) if first else df
 
 
 def stream_layer(spark: SparkSession, lake: Lake, name: str, max_files: int | None = None) -> DataFrame:
@@ -149,12 +205,7 @@ def stream_layer(spark: SparkSession, lake: Lake, name: str, max_files: int | No
 
 def write_dates(df: DataFrame, path: str) -> None:
     """Supersede the date partitions present in ``df`` with a new version (append-only)."""
-    (
-        df.withColumn(VERSION_COLUMN, F.lit(new_version()))
-        .write.mode("append")
-        .partitionBy(schemas.PARTITION_COLUMN, VERSION_COLUMN)
-        .parquet(path)
-    )
+    df.write.partitionBy(schemas.PARTITION_COLUMN).parquet(f"{path}/{VERSION_COLUMN}={new_version()}")
 
 
 def write_view(df: DataFrame, lake: Lake, name: str) -> None:
@@ -184,8 +235,9 @@ def read_view(spark: SparkSession, lake: Lake, family: str, scale: str | None =
 def read_view_named(spark: SparkSession, lake: Lake, name: str) -> DataFrame:
     """The newest stored version of a view."""
     configure(spark)
-    df = spark.read.parquet(lake.view(name))
-    versions = [int(v) for v in partition_values(df.inputFiles(), VERSION_COLUMN)]
-    if not versions:
-        return df.where(F.lit(False)).drop(VERSION_COLUMN)
-    return df.where(F.col(VERSION_COLUMN) == F.lit(max(versions))).drop(VERSION_COLUMN)
+    return read_newest(spark, lake.view(name))
+
+
+def read_newest(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version of a table that is written whole each time."""
+    return spark.read.parquet(newest_folders(spark, path)[None])

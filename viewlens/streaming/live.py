@@ -21,7 +21,7 @@ from viewlens.functions.measures import sum_hours
 from viewlens.operators import broadcasts, layers, sketches
 from viewlens.operators.quality import COPY_TIE_BREAKS
 from viewlens.sources import schemas
-from viewlens.streaming.lake import VERSION_COLUMN, Lake, partition_values, path_exists, read_layer, stream_layer, write_version
+from viewlens.streaming.lake import Lake, read_layer, stored_batches, stream_layer, write_batch, write_version
 from viewlens.streaming.pipeline import MAX_FILES_PER_BATCH, drain, landing_stream, maintain_by_date
 
 # How late an event may arrive and still count in its hourly window.
@@ -118,13 +118,6 @@ def update_game_peaks(spark: SparkSession, lake: Lake) -> list:
     return drain(query)
 
 
-def read_versioned_table(spark: SparkSession, path: str) -> DataFrame:
-    """The newest complete version of a table written whole per version."""
-    df = spark.read.parquet(path)
-    versions = [int(v) for v in partition_values(df.inputFiles(), VERSION_COLUMN)]
-    return df.where(F.col(VERSION_COLUMN) == F.lit(max(versions) if versions else -1)).drop(VERSION_COLUMN)
-
-
 def copy_preference() -> F.Column:
     """Orders copies of one observation: earliest landing, then largest audience and smallest ids."""
     return F.struct(
@@ -139,33 +132,31 @@ DEDUP_COLUMNS = [f.name for f in schemas.SILVER.fields] + ["landed_at"]
 
 
 def update_dedup(spark: SparkSession, landing: str, lake: Lake) -> list:
-    """Emit each (poll, stream) once, the first time it lands.
+    """Store each (poll, stream) when it first lands.
 
     Per micro-batch, copies within the batch collapse to the preferred one (the
-    earliest landing, then the fixed tie-breaks); keys already stored by earlier
-    batches (looked up only in the dates this batch touches) are dropped; the rest
-    are appended under ``batch=<id>``. A batch whose folder was already committed
-    is a replay and writes nothing, so nothing is emitted twice.
+    earliest landing, then the fixed tie-breaks). It is stored unless an earlier batch
+    stored one at least as good, looked up only in the dates this batch touches. Files can
+    be read in another order than they landed, so a later batch may bring a better copy;
+    ``read_dedup`` then prefers that. A replayed batch writes nothing.
     """
     rows = layers.to_silver(landing_stream(spark, landing), keep=("landed_at",))
     path = lake.table("dedup")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        if path_exists(spark, f"{path}/batch={batch_id}"):
+        done = stored_batches(spark, path)
+        if batch_id in done:
             return
-        best = batch.groupBy("timestamp", "stream_id").agg(F.min_by(F.struct(*DEDUP_COLUMNS), copy_preference()).alias("r"))
-        fresh = best.select("r.*").withColumn(schemas.PARTITION_COLUMN, F.to_date("timestamp"))
-        dates = [r[0] for r in fresh.select(schemas.PARTITION_COLUMN).distinct().collect()]
-        if not dates:
-            return
-        if path_exists(spark, path):
-            seen = (
-                spark.read.parquet(path)
-                .where(F.col(schemas.PARTITION_COLUMN).isin(dates) & (F.col("batch") < batch_id))
-                .select("timestamp", "stream_id")
-            )
-            fresh = fresh.join(seen, ["timestamp", "stream_id"], "left_anti")
-        fresh.withColumn("batch", F.lit(batch_id)).write.mode("append").partitionBy("batch", schemas.PARTITION_COLUMN).parquet(path)
+        fresh = preferred_copies(batch)
+        if done:
+            days = [r[0] for r in fresh.select(F.to_date("timestamp")).distinct().collect()]
+            seen = spark.read.parquet(*done.values()).where(F.to_date("timestamp").isin(days))
+            if days:
+                seen = seen.where(F.col("timestamp") >= F.lit(min(days)).cast("timestamp"))
+            seen = seen.select(F.col("timestamp").alias("at"), F.col("stream_id").alias("id"), copy_preference().alias("stored"))
+            same = (F.col("timestamp") == F.col("at")) & (F.col("stream_id") == F.col("id"))
+            fresh = fresh.join(seen, same & (F.col("stored") <= copy_preference()), "left_anti")
+        write_batch(fresh, path, batch_id)
 
     query = (
         rows.writeStream.foreachBatch(store)
@@ -176,8 +167,14 @@ def update_dedup(spark: SparkSession, landing: str, lake: Lake) -> list:
     return drain(query)
 
 
+def preferred_copies(rows: DataFrame) -> DataFrame:
+    """The preferred copy of each (poll, stream)."""
+    return rows.groupBy("timestamp", "stream_id").agg(F.min_by(F.struct(*DEDUP_COLUMNS), copy_preference()).alias("r")).select("r.*")
+
+
 def read_dedup(spark: SparkSession, lake: Lake) -> DataFrame:
-    return spark.read.parquet(lake.table("dedup")).select(*DEDUP_COLUMNS)
+    """One row per (poll, stream): the copy that landed first."""
+    return preferred_copies(spark.read.parquet(*stored_batches(spark, lake.table("dedup")).values()))
 
 
 def hourly_game_windows(silver_stream: DataFrame, lateness: str = WINDOW_LATENESS) -> DataFrame:
@@ -221,15 +218,13 @@ def update_stream_state(spark: SparkSession, lake: Lake, source: str = "silver")
     path = lake.table("stream_state")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        if path_exists(spark, f"{path}/batch={batch_id}"):
+        done = stored_batches(spark, path)
+        if batch_id in done:
             return
         updates = broadcasts.stream_state(batch)
-        if path_exists(spark, path):
-            stored = spark.read.parquet(path)
-            done = [int(v) for v in _batches(stored) if int(v) < batch_id]
-            if done:
-                updates = broadcasts.merge_stream_state(stored.where(F.col("batch") == max(done)).drop("batch"), updates)
-        updates.withColumn("batch", F.lit(batch_id)).write.mode("append").partitionBy("batch").parquet(path)
+        if done:
+            updates = broadcasts.merge_stream_state(spark.read.parquet(done[max(done)]), updates)
+        write_batch(updates, path, batch_id)
 
     query = (
         stream_layer(spark, lake, source, MAX_FILES_PER_BATCH)
@@ -241,15 +236,10 @@ def update_stream_state(spark: SparkSession, lake: Lake, source: str = "silver")
     return drain(query)
 
 
-def _batches(df: DataFrame) -> list[str]:
-    return partition_values(df.inputFiles(), "batch")
-
-
 def read_stream_state(spark: SparkSession, lake: Lake) -> DataFrame:
     """The newest stored state of every broadcast."""
-    stored = spark.read.parquet(lake.table("stream_state"))
-    newest = max(int(v) for v in _batches(stored))
-    return stored.where(F.col("batch") == newest).select(*broadcasts.STATE_COLUMNS)
+    done = stored_batches(spark, lake.table("stream_state"))
+    return spark.read.parquet(done[max(done)]).select(*broadcasts.STATE_COLUMNS)
 
 
 def update_name_history(spark: SparkSession, lake: Lake, source: str = "history_silver") -> list:
@@ -264,23 +254,17 @@ def update_name_history(spark: SparkSession, lake: Lake, source: str = "history_
     path = lake.table("name_history")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        if path_exists(spark, f"{path}/batch={batch_id}"):
+        done = stored_batches(spark, path)
+        if batch_id in done:
             return
         since = batch.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.min("timestamp").alias("t"))
         oldest = since.agg(F.min("t")).first()[0]
         if oldest is None:
             return
         rows = read_layer(spark, lake, source, since=oldest).join(since.select("user_id"), "user_id", "left_semi")
-        stored = None
-        if path_exists(spark, path):
-            versions = spark.read.parquet(path)
-            done = [int(v) for v in _batches(versions) if int(v) < batch_id]
-            if done:
-                stored = versions.where(F.col("batch") == max(done)).drop("batch")
-        if stored is None:
-            stored = broadcasts.streamer_name_history(rows.limit(0))
+        stored = spark.read.parquet(done[max(done)]) if done else broadcasts.streamer_name_history(rows.limit(0))
         merged = broadcasts.merge_name_history(stored, rows, since)
-        merged.withColumn("batch", F.lit(batch_id)).write.mode("append").partitionBy("batch").parquet(path)
+        write_batch(merged, path, batch_id)
 
     query = (
         stream_layer(spark, lake, source, MAX_FILES_PER_BATCH)
@@ -294,6 +278,5 @@ def update_name_history(spark: SparkSession, lake: Lake, source: str = "history_
 
 def read_name_history(spark: SparkSession, lake: Lake) -> DataFrame:
     """The newest stored version of the display-name dimension."""
-    stored = spark.read.parquet(lake.table("name_history"))
-    newest = max(int(v) for v in _batches(stored))
-    return stored.where(F.col("batch") == newest).select("user_id", "user_name", "valid_from", "valid_to", "is_current")
+    done = stored_batches(spark, lake.table("name_history"))
+    return spark.read.parquet(done[max(done)]).select("user_id", "user_name", "valid_from", "valid_to", "is_current")

@@ -22,10 +22,24 @@ from pyspark.sql import functions as F
 
 from viewlens.functions.time import admission_floor, run_instant, window_start
 from viewlens.operators import layers, metrics, rankings
-from viewlens.session import configure
 from viewlens.sources import schemas
 from viewlens.sources.landing import read_snapshots
-from viewlens.streaming.lake import VIEWS, Lake, newest_date, path_exists, read_layer, stream_layer, write_dates, write_view
+from viewlens.streaming.lake import (
+    VIEWS,
+    Lake,
+    expire_before,
+    first_kept_date,
+    mark_complete,
+    new_version,
+    newest_date,
+    open_lake,
+    read_layer,
+    stored_batches,
+    stream_layer,
+    write_batch,
+    write_dates,
+    write_view,
+)
 
 # Upper bound of landed files per micro-batch, so one refresh after a long outage
 # still runs in bounded batches.
@@ -133,13 +147,14 @@ def update_names(spark: SparkSession, lake: Lake) -> list:
     path = lake.table("names")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        if path_exists(spark, f"{path}/batch={batch_id}"):
+        done = stored_batches(spark, path)
+        if batch_id in done:
             return
         fresh = batch.select("user_name").distinct()
-        if path_exists(spark, path):
-            seen = spark.read.parquet(path).where(F.col("batch") < batch_id).select(F.col("user_name").alias("seen"))
+        if done:
+            seen = spark.read.parquet(*done.values()).select(F.col("user_name").alias("seen"))
             fresh = fresh.join(seen, fresh["user_name"].eqNullSafe(seen["seen"]), "left_anti")
-        fresh.withColumn("batch", F.lit(batch_id)).write.mode("append").partitionBy("batch").parquet(path)
+        write_batch(fresh, path, batch_id)
 
     query = (
         stream_layer(spark, lake, "silver", MAX_FILES_PER_BATCH)
@@ -166,6 +181,7 @@ def compute_views(spark: SparkSession, lake: Lake, as_of: datetime | str | None
     # The newest poll lies in the newest date partition, so only that day is scanned.
     newest = newest_date(silver_all)
     silver_newest = silver_all.where(F.col(schemas.PARTITION_COLUMN) == F.lit(newest)) if newest else silver_all
+    names = stored_batches(spark, lake.table("names"))
     views: dict[str, DataFrame] = {}
     for name, (family, scale) in VIEWS.items():
         if family == "top_games":
@@ -176,8 +192,8 @@ def compute_views(spark: SparkSession, lake: Lake, as_of: datetime | str | None
             df = metrics.latest_metrics(silver_newest)
         elif family == "latest_stream_metrics":
             df = metrics.window_metrics(silver_week, scale, as_of)
-        elif path_exists(spark, lake.table("names")):
-            df = spark.read.parquet(lake.table("names")).select("user_name")
+        elif names:
+            df = spark.read.parquet(*names.values())
         else:
             df = metrics.unique_streamers(silver_all)
         views[name] = df
@@ -205,32 +221,30 @@ def refresh(spark: SparkSession, landing: str, lake: Lake, as_of: datetime | str
     return counts
 
 
-def backfill(spark: SparkSession, landed: DataFrame, lake: Lake) -> Lake:
-    """Build bronze, silver and gold from the whole landing history into a new lake.
+def rebuild(spark: SparkSession, landing: str, root: str) -> Lake:
+    """Replace the stored tables below ``root`` by ones built from every landed row.
 
-    The recency admission is off, so every row with a poll instant is kept. The
-    rebuilt tables replace the old ones by switching to the returned lake; nothing
-    of the old lake is removed, so the switch is safe to retry.
+    The recency admission is off, so every row with a poll instant is kept. The rebuilt
+    tables are filled by the same streams as the old ones, so scheduled refreshes carry on
+    where the rebuild ended. ``open_lake`` finds them once they are complete; until then, and
+    if the rebuild fails, it finds the old ones. Nothing of those is removed.
     """
-    configure(spark)
-    bronze = layers.with_snapshot_date(layers.project_bronze(layers.admit_recent(landed, None, None)))
-    bronze.write.mode("errorifexists").partitionBy(schemas.PARTITION_COLUMN).parquet(lake.table("bronze"))
-    silver = layers.with_snapshot_date(layers.to_silver(read_layer(spark, lake, "bronze")))
-    silver.write.mode("errorifexists").partitionBy(schemas.PARTITION_COLUMN).parquet(lake.table("silver"))
-    write_dates(layers.with_snapshot_date(layers.game_metrics(read_layer(spark, lake, "silver"))), lake.table("gold"))
+    before = first_kept_date(spark, open_lake(spark, root))
+    lake = Lake(f"{root}/rebuilt/{new_version()}")
+    ingest_bronze(spark, landing, lake, days=None)
+    refine_silver(spark, lake)
+    update_gold(spark, lake)
+    update_names(spark, lake)
+    if before:
+        expire_before(spark, lake, before)
+    mark_complete(spark, lake)
     return lake
 
 
-def retain_recent(spark: SparkSession, lake: Lake, target: Lake, as_of: datetime | str | None = None, days: int = 7) -> Lake:
-    """Copy silver and gold without the dates older than as_of's UTC date minus ``days``.
+def retain_recent(spark: SparkSession, lake: Lake, as_of: datetime | str | None = None, days: int = 7) -> None:
+    """Expire the dates of silver and gold older than as_of's UTC date minus ``days``.
 
-    Expired history is left behind in the old lake (removable as whole date
-    folders); the retained lake holds only dates inside the retention, so views
-    refreshed on it give the same results for windows inside the retention.
+    Windows inside the retention give the same results as before. Names once seen stay in
+    the view of all names.
     """
-    floor = admission_floor(run_instant(as_of), days).date()
-    silver = read_layer(spark, lake, "silver").where(F.col(schemas.PARTITION_COLUMN) >= F.lit(floor))
-    silver.write.mode("errorifexists").partitionBy(schemas.PARTITION_COLUMN).parquet(target.table("silver"))
-    gold = read_layer(spark, lake, "gold").where(F.col(schemas.PARTITION_COLUMN) >= F.lit(floor))
-    write_dates(gold, target.table("gold"))
-    return target
+    expire_before(spark, lake, admission_floor(run_instant(as_of), days).date())
