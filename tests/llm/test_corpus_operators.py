@@ -166,6 +166,20 @@ def test_quotations_are_linked_and_removed(spark):
     assert len(found) == len(rows)
 
 
+def test_latest_source_of_repeated_lines(spark):
+    # Messages made up for the test: a few lines that very many turns write or quote.
+    random = np.random.default_rng(5)
+    said = {(int(c), int(t)): "".join(random.choice(["> a", "> b", "a", "b", "c"], 1)) for c, t in zip(random.integers(0, 3, 300), random.permutation(5000)[:300])}
+    expected = {}
+    for (c, t), line in said.items():
+        sources = [u for (d, u), other in said.items() if d == c and u < t and "> " + other == line]
+        if sources:
+            expected[c, t] = max(sources)
+    chat = spark.createDataFrame([(c, t, "user", line) for (c, t), line in said.items()], "conv_id long, turn int, role string, text string")
+    found = quotations.linked_conversations(chat).filter("reply_to is not null").collect()
+    assert {(r.conv_id, r.turn): r.reply_to for r in found} == expected
+
+
 def test_toxicity_learns_from_labels(spark):
     # "grunkel" and words beginning with "zarv" stand for insults that no list has.
     random = np.random.default_rng(1)

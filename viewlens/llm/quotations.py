@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from viewlens.llm.shared import stored, text_or_empty
 
 # A quoted line starts with one ">" for each level of quotation, spaces between them or not.
 QUOTE_MARKS = r"^(?:[ \t]*>)+[ \t]?"
+# Turns of a conversation that are searched for a line's source at once.
+STRETCH = 1_000
 
 
 def normalised(text: Column) -> Column:
@@ -36,6 +39,27 @@ def passages(messages: DataFrame) -> DataFrame:
     return rows.filter("plain <> ''").select("conversation", "turn", "line", "level", F.xxhash64("plain").alias("passage_hash"))
 
 
+def latest_sources(quotes: DataFrame, written: DataFrame) -> DataFrame:
+    """``quotes`` with ``source``: the latest earlier turn that wrote the same line.
+
+    Quotes and sources of a line are one sequence in order of turns, so a line that many
+    messages write and quote never becomes all its pairs. Sequences are divided into stretches
+    of ``STRETCH`` turns that tasks read side by side; what the stretches before one have
+    written comes from one row for each.
+    """
+    line = ["conversation", "passage_hash"]
+    stretch = F.floor(F.col("turn") / STRETCH).alias("stretch")
+    quoted = quotes.select(*line, "turn", "level", F.lit(None).cast(written.schema["source"].dataType).alias("source"))
+    both = quoted.unionByName(written.withColumn("turn", F.col("source")), allowMissingColumns=True)
+    both = both.filter("conversation is not null and turn is not null").select("*", stretch)
+    inside = Window.partitionBy(*line, "stretch").orderBy(F.col("turn").cast("long")).rangeBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*line).orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    carried = both.groupBy(*line, "stretch").agg(F.max("source").alias("last")).select(*line, "stretch", F.max("last").over(before).alias("carried"))
+    nearest = both.withColumn("near", F.max("source").over(inside)).filter("level is not null").drop("source")
+    found = nearest.join(carried.filter("carried is not null"), [*line, "stretch"], "left")
+    return found.select("conversation", "turn", "level", F.coalesce("near", "carried").alias("source")).filter("source is not null")
+
+
 def linked_conversations(conversations: DataFrame) -> DataFrame:
     """Messages of ``conversations (conv_id, turn, role, text)`` without what they quote, each
     with the message it replies to.
@@ -60,10 +84,8 @@ def linked_conversations(conversations: DataFrame) -> DataFrame:
     quotes = stored(passages(quoting).filter("level > 0").select("conversation", "turn", "level", "passage_hash").distinct(), "quotes")
     wanted = quotes.select("conversation", "passage_hash").distinct()
     written = passages(rows).filter("level = 0").join(wanted, ["conversation", "passage_hash"], "left_semi")
-    # Of all messages that wrote a line, only the latest before each quoting turn matters.
-    # Both sides are one stream of turns per line, so no quote meets every copy.
     written = written.select("conversation", "passage_hash", F.col("turn").alias("source")).distinct()
-    found = quotes.join(written, ["conversation", "passage_hash"]).filter("source < turn")
+    found = latest_sources(quotes, written)
     nearest = F.max(F.struct((-F.col("level")).alias("level"), "source"))
     parents = stored(
         found.groupBy("conversation", "turn").agg(nearest.alias("best")).select("conversation", "turn", F.col("best.source").alias("reply_to")),
