@@ -199,7 +199,23 @@ def test_toxicity_learns_from_labels(spark):
     assert toxicity.drop_toxic(table, grammar).count() == 602 - 120
     assert toxicity.fit_grammar(table, labels.limit(0)) == toxicity.plain_grammar()
     classes = toxicity.plain_grammar().classes()
-    assert toxicity.clause_counts("You idiot! He said you are an idiot. You are not an idiot. I will kill you; it will kill time.", classes) == [1, 0, 1, 1, 1]
+    assert toxicity.clause_counts("You idiot! He said you are an idiot. You are not an idiot. I will kill you; it will kill time.", classes) == [1, 0, 1, 1, 1, 0, 0]
+
+
+def test_words_that_clean_texts_use_once_are_learned(spark):
+    # Words beginning with "morv" are made up: toxic texts repeat them, a tenth of the clean ones has one.
+    random = np.random.default_rng(2)
+    words = [f"{a}{b}{c}" for a in ("ba", "lo", "mi") for b in ("ren", "tul", "fos") for c in ("da", "ke", "so", "ni")]
+    rows = []
+    for k in range(900):
+        text = [str(w) for w in random.choice(words, 30)]
+        for at in range(4 if k % 5 == 0 else int(k % 10 == 1)):
+            text[at * 7] = f"morv{random.choice(words)}"
+        rows.append((k, " ".join(text)))
+    table = docs(spark, rows)
+    grammar = toxicity.fit_grammar(table, spark.createDataFrame([(k, int(k % 5 == 0)) for k in range(700)], "doc_id long, toxic int"))
+    score = {r.doc_id: r.score for r in toxicity.toxicity(table, grammar).collect()}
+    assert all((score[k] >= 0.5) == (k % 5 == 0) for k in range(700, 900))
 
 
 def test_page_text_on_layouts_left_out(spark):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -22,15 +22,22 @@ TARGETS = "you your yourself he she they him her them du dich ihr euch dir tu to
 NEGATIONS = "not never isn't aren't nicht kein keine niemals ne pas jamais nunca jamás"
 REPORTS = "said says wrote called quoted according sagte schrieb nannte laut dit écrit selon dijo escribió según"
 
-OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT, END = "oitanr."
-# What a matched clause counts as, with the weight it has before any label is seen.
-CLAUSES = {"aimed": 3.0, "plain": 3.0, "negated": 0.5, "reported": 1.0, "threat": 3.0}
+OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT, HINT, END = "oitanrh."
+# What a matched clause counts as, with the weight it has before any label is seen. Hints are
+# words that clean texts use now and then, and toxic ones again and again.
+CLAUSES = {"aimed": 3.0, "plain": 3.0, "negated": 0.5, "reported": 1.0, "threat": 3.0, "hinted": 1.0, "repeated": 1.0}
 PRIOR_BIAS = -3.0
 # Words after a negation that it still covers.
 NEGATION_REACH = 3
 
 TOKENS = re.compile(r"[^\W_]+(?:'[^\W_]+)?|[.!?;\n]")
 PREFIXES = range(4, 9)
+# A pattern is learned if the odds of a toxic text are this many times higher with it, and
+# chance would bring its counts about less than once in so many cases.
+LEAST_ODDS = 4.0
+CHANCE = 1e10
+# Learned patterns with more clean texts than this for each toxic one are only hints.
+HINT_SHARE = 0.02
 # Labelled rows that the grammar is fitted on, about; more labels are sampled by their id's hash.
 SAMPLE_ROWS = 10_000
 
@@ -38,7 +45,7 @@ SAMPLE_ROWS = 10_000
 class WordClasses(dict):
     """Class of each lower-case word: listed words, then learned beginnings of words."""
 
-    def __init__(self, listed: dict[str, str], beginnings: frozenset[str]):
+    def __init__(self, listed: dict[str, str], beginnings: dict[str, str]):
         super().__init__(listed)
         self.listed, self.beginnings = listed, beginnings
 
@@ -46,7 +53,8 @@ class WordClasses(dict):
         if len(self) > 100_000:
             self.clear()
             self.update(self.listed)
-        kind = INSULT if any(word[:k] in self.beginnings for k in PREFIXES) else OTHER
+        kinds = {self.beginnings.get(word[:k]) for k in PREFIXES}
+        kind = INSULT if INSULT in kinds else HINT if HINT in kinds else OTHER
         self[word] = kind
         return kind
 
@@ -56,7 +64,7 @@ class Grammar:
     """Words of each class, and the weight of each kind of clause."""
 
     words: dict[str, str]
-    beginnings: frozenset[str] = frozenset()
+    beginnings: dict[str, str] = field(default_factory=dict)
     weights: tuple[float, ...] = tuple(CLAUSES.values())
     bias: float = PRIOR_BIAS
 
@@ -76,10 +84,13 @@ def clause_counts(text: str, classes: WordClasses) -> list[int]:
     The word transducer turns the text into classes. In each clause, reported speech covers
     all that follows it, a negation the next few words; an insult or threat is counted by
     the outermost cover it stands under, else by whether the clause names a target. A threat
-    without a target is none.
+    without a target is none. Hints count wherever they stand, those after the first also as
+    repeated.
     """
     codes = "".join(map(classes.__getitem__, TOKENS.findall(text.lower())))
     counts = dict.fromkeys(CLAUSES, 0)
+    counts["hinted"] = codes.count(HINT)
+    counts["repeated"] = max(0, counts["hinted"] - 1)
     if INSULT not in codes and THREAT not in codes:
         return list(counts.values())
     for clause in codes.split(END):
@@ -112,22 +123,31 @@ def word_patterns(text: str) -> tuple[int, list[str]]:
     return min((xxhash.xxh64_intdigest(run) >> 1 for run in runs), default=0), list(patterns)
 
 
-def chosen_patterns(counts: pd.DataFrame, toxic: int, clean: int) -> list[str]:
+def chosen_patterns(counts: pd.DataFrame, toxic: int, clean: int) -> dict[str, str]:
     """Patterns that stand in toxic texts far oftener than chance allows, each as general as
-    the labels support and no more."""
+    the labels support and no more, with their class: insult or hint.
+
+    ``counts`` has the toxic and clean texts with each pattern. They are judged by log-odds,
+    and by how far the toxic share departs from that of all texts for so many texts.
+    """
     rate = (toxic + 1) / (toxic + clean + 2)
-    least = max(8, math.ceil(math.log(1e10) / -math.log(rate)))
-    good = counts[(counts["toxic"] >= least) & (counts["clean"] <= 0.02 * counts["toxic"])]
+    t, c = counts["toxic"].to_numpy(float), counts["clean"].to_numpy(float)
+    odds = np.log((t + 0.5) / (toxic - t + 0.5)) - np.log((c + 0.5) / (clean - c + 0.5))
+    share = t / (t + c)
+    support = t * np.log(share / rate) + c * np.log(np.maximum(1 - share, 1e-12) / (1 - rate))
+    good = counts.assign(support=support)[(t >= 8) & (odds >= math.log(LEAST_ODDS)) & (support >= math.log(CHANCE))]
     chosen: dict[str, int] = {}
-    order = sorted(zip(good["pattern"], good["toxic"], strict=True), key=lambda x: (-x[1], -len(x[0].rstrip("*")), "*" in x[0], x[0]))
-    for pattern, n in order:
-        stem = pattern.rstrip("*")
+    kinds = {}
+    order = sorted(good.itertuples(), key=lambda x: (-x.support, -len(x.pattern.rstrip("*")), "*" in x.pattern, x.pattern))
+    for row in order:
+        stem = row.pattern.rstrip("*")
         covered = any(stem.startswith(other[:-1]) for other in chosen if other.endswith("*"))
         # A beginning that says no more than a longer one or a word already chosen.
-        wider = sum(m for other, m in chosen.items() if other.startswith(stem)) >= 0.9 * n
+        wider = sum(m for other, m in chosen.items() if other.startswith(stem)) >= 0.9 * row.toxic
         if not covered and not wider:
-            chosen[pattern] = n
-    return list(chosen)
+            chosen[row.pattern] = row.toxic
+            kinds[row.pattern] = INSULT if row.clean <= HINT_SHARE * row.toxic else HINT
+    return kinds
 
 
 def fit_weights(counts: np.ndarray, toxic: np.ndarray) -> tuple[tuple[float, ...], float]:
@@ -158,8 +178,11 @@ def fit_grammar(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_RO
 
     def patterns(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            found = [word_patterns(x or "") for x in part["text"]]
-            yield pd.DataFrame({"signature": [s for s, _ in found], "toxic": part["toxic"], "patterns": [p for _, p in found]})
+            # A text has thousands of patterns, so only those of a few texts are held.
+            for at in range(0, len(part), 50):
+                some = part[at : at + 50]
+                found = [word_patterns(x or "") for x in some["text"]]
+                yield pd.DataFrame({"signature": [s for s, _ in found], "toxic": some["toxic"].to_numpy(), "patterns": [p for _, p in found]})
 
     rows = stored(sample.mapInPandas(patterns, "signature long, toxic int, patterns array<string>").dropDuplicates(["signature"]), "patterns")
     totals = dict(rows.groupBy("toxic").count().collect())
@@ -170,12 +193,12 @@ def fit_grammar(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_RO
         rows.select("toxic", F.explode("patterns").alias("pattern"))
         .groupBy("pattern")
         .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
-        .filter("toxic >= 8 and clean <= 0.02 * toxic")
+        .filter((F.col("toxic") >= 8) & (F.col("toxic") * totals.get(0, 0) >= F.col("clean") * totals[1]))
         .toPandas()
     )
     learned = chosen_patterns(counts, totals.get(1, 0), totals.get(0, 0))
-    grammar.words |= {x: INSULT for x in learned if not x.endswith("*")}
-    grammar.beginnings = frozenset(x[:-1] for x in learned if x.endswith("*"))
+    grammar.words |= {x: kind for x, kind in learned.items() if not x.endswith("*")}
+    grammar.beginnings = {x[:-1]: kind for x, kind in learned.items() if x.endswith("*")}
 
     def counted(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         classes = grammar.classes()
