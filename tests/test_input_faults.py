@@ -65,6 +65,13 @@ def test_missed_poll_leaves_a_steady_forecast(spark):
     assert tuple(found) == (100, 100, 96)
 
 
+def test_game_of_the_first_days_is_forecast(spark):
+    rows = [(dt.datetime(2024, 2, 26) + dt.timedelta(hours=6 * k), "1" if k < 4 else "2", "a", 140) for k in range(14 * 4)]
+    gold = spark.createDataFrame(rows, "timestamp timestamp, game_id string, game_name string, total_viewer_count long")
+    count = lambda days: models.forecast_game_viewers(gold, "2024-03-11T00:00:00Z", days).where("game_id = '1'").count()
+    assert (count(None), count(7)) == (96, 0)
+
+
 def test_named_streamer_is_matched_exactly(spark, sf001):
     whole = dashboard.viewer_series_streamer(spark, sf001, None).count()
     assert 0 < dashboard.viewer_series_streamer(spark, sf001).count() <= whole

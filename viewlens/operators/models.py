@@ -30,29 +30,31 @@ def _slot(ts: str = "timestamp") -> F.Column:
     return F.floor(seconds / SLOT_SECONDS).cast("int")
 
 
-def forecast_game_viewers(gold: DataFrame, train_end: datetime | str, history_days: int = 7) -> DataFrame:
+def forecast_game_viewers(gold: DataFrame, train_end: datetime | str, history_days: int | None = None) -> DataFrame:
     """Forecast each game's viewer total for every poll of the day after ``train_end``.
 
     forecast = m + a * (d - m), where m is the game's mean at that quarter hour over
-    the history days and d its value on the last day. The blend weight ``a`` is
+    the history days and d its value on the last day. The history is every stored day
+    before the forecast one, or the last ``history_days`` of them. The blend weight ``a`` is
     learned by least squares on the last history day (predicted from the days
     before it), then applied to the next day. A game absent from a slot counts 0
     there, but a day without any poll in a slot is left out of it. Everything is per (game, quarter hour) aggregation; the fitted weight is
     one number.
     """
     end = to_instant(train_end)
-    first_day = datetime.combine((end - timedelta(days=history_days)).date(), datetime.min.time(), tzinfo=end.tzinfo)
-    start = F.lit(first_day)
-    last = history_days - 1
-    cells = (
-        gold.where((F.col("timestamp") >= start) & (F.col("timestamp") < start + F.expr(f"INTERVAL {history_days} DAYS")))
-        .select(
-            "game_id",
-            "game_name",
-            F.datediff(F.to_date("timestamp"), F.to_date(start)).alias("day"),
-            _slot().alias("slot"),
-            F.coalesce(F.col("total_viewer_count"), F.lit(0)).cast("double").alias("y"),
-        )
+    forecast_day = datetime.combine(end.date(), datetime.min.time(), tzinfo=end.tzinfo)
+    next_day = F.lit(forecast_day)
+    # Days are counted back from the forecast one.
+    last = -1
+    history = gold.where(F.col("timestamp") < next_day)
+    if history_days is not None:
+        history = history.where(F.col("timestamp") >= F.lit(forecast_day - timedelta(days=history_days)))
+    cells = history.select(
+        "game_id",
+        "game_name",
+        F.datediff(F.to_date("timestamp"), F.to_date(next_day)).alias("day"),
+        _slot().alias("slot"),
+        F.coalesce(F.col("total_viewer_count"), F.lit(0)).cast("double").alias("y"),
     )
 
     def day_sum(cond: F.Column) -> F.Column:
@@ -85,7 +87,6 @@ def forecast_game_viewers(gold: DataFrame, train_end: datetime | str, history_da
     )
     m = F.coalesce(stats["all_days"] / stats["days"], F.lit(0.0))
     d = F.when(stats["last_polled"] == 0, m).otherwise(F.coalesce(stats["last_day"], F.lit(0.0)))
-    next_day = F.lit(first_day + timedelta(days=history_days))
     return (
         grid.join(stats, same, "left")
         .crossJoin(blend)

@@ -9,9 +9,9 @@ from viewlens.operators import broadcasts, models
 from viewlens.plans.dashboard import AsOf, history_gold, history_silver, trailing_week_rows
 
 
-def viewer_forecast(spark: SparkSession, tables_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
-    """Each game's viewer total forecast for every poll of the day starting at as_of."""
-    return models.forecast_game_viewers(history_gold(spark, tables_dir), as_of)
+def viewer_forecast(spark: SparkSession, tables_dir: str, as_of: AsOf = DEFAULT_AS_OF, history_days: int | None = None) -> DataFrame:
+    """Each game's viewer total forecast for every poll of the day starting at as_of, from all days before it."""
+    return models.forecast_game_viewers(history_gold(spark, tables_dir), as_of, history_days)
 
 
 def title_language_model(spark: SparkSession, tables_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
