@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from viewlens.functions.time import to_instant
 from viewlens.operators import layers, metrics, models, rankings, serving
 from viewlens.plans import analytics, dashboard, sketches, storage
+from viewlens.plans import models as plans
+from viewlens.sources import tables
 
 UTC = timezone.utc
 
@@ -124,6 +126,23 @@ def test_language_model_not_worse_than_majority(spark, sf001):
     assert sum(r.support for r in report) == sum(r.predicted for r in report)
 
 
+def test_every_past_video_gets_a_language(spark, sf001):
+    rows = plans.title_language_model(spark, sf001).collect()
+    assert len({r.video_id for r in rows}) == len(rows) == tables.past_videos(spark, sf001).count()
+    labelled = [r for r in rows if r.language]
+    assert {r.predicted for r in rows} <= {r.language for r in labelled}
+    assert sum(r.language == r.predicted for r in labelled) >= 0.85 * len(labelled)
+
+
+def test_own_channel_has_no_part_in_a_title_language(spark):
+    rows = [(1, "a", "hello", "en"), (2, "a", "hello", "en"), (3, "b", "hello", "de"), (4, None, None, None)]
+    videos = spark.createDataFrame(rows, "video_id long, user_id string, title string, language string")
+    found = {r.video_id: r.predicted for r in models.predict_title_languages(videos).collect()}
+    assert found == {1: "de", 2: "de", 3: "en", 4: "en"}
+    alone = models.predict_title_languages(videos.where("user_id = 'a'")).collect()
+    assert [r.predicted for r in alone] == [None, None]
+
+
 def test_clusters_assign_nearest_centre(spark, sf001):
     rows = models.game_audience_clusters(dashboard.history_gold(spark, sf001)).collect()
     hours = [f"h{h:02d}" for h in range(24)]

@@ -151,6 +151,68 @@ def title_language_model(rows: DataFrame, test_fraction: float = 0.2, seed: int
     )
 
 
+# Added to the count of every word or pair of characters, of which a language is taken to have so many.
+RUN_SMOOTHING = 0.1
+RUNS_PER_LANGUAGE = 10_000
+
+
+def predict_title_languages(videos: DataFrame) -> DataFrame:
+    """``video_id, language, predicted`` of every video: its own language and the one its title tells.
+
+    A naive Bayes classifier over words and pairs of characters (runs). It is made of counts, so each
+    channel's own are subtracted before its titles are judged: every video is predicted
+    from the labelled videos of all other channels and of no others. Videos without a
+    language (null or empty) are predicted but not learned from. ``predicted`` is null
+    only if no other channel has a labelled video.
+    """
+    # A prefix tells a missing channel id from an empty one.
+    channel = F.coalesce(F.concat(F.lit("="), "user_id"), F.lit("")).alias("channel")
+    text = F.concat(F.lit(" "), F.lower(F.trim(F.coalesce("title", F.lit("")))), F.lit(" ")).alias("text")
+    keyed = videos.select("video_id", "language", channel, text)
+    labelled = keyed.where("language <> ''")
+    languages = sorted(r.language for r in labelled.select("language").distinct().collect())
+    if not languages:
+        return videos.select("video_id", "language", F.lit(None).cast("string").alias("predicted"))
+    at = range(len(languages))
+
+    pairs = F.transform(F.sequence(F.lit(1), F.length("text") - 1), lambda i: F.substring(F.col("text"), i, F.lit(2)))
+    runs = F.concat(F.transform(F.split(F.trim("text"), r"\s+"), lambda word: F.concat(F.lit("="), word)), pairs)
+    run = F.explode(runs).alias("run")
+
+    def per_language(prefix: str, value: F.Column) -> list[F.Column]:
+        return [F.sum(F.when(F.col("language") == name, value).otherwise(0)).alias(f"{prefix}{k}") for k, name in enumerate(languages)]
+
+    def summed(prefix: str, to: str) -> list[F.Column]:
+        return [F.sum(f"{prefix}{k}").alias(f"{to}{k}") for k in at]
+
+    one = F.lit(1)
+    own = labelled.select("channel", "language", run).groupBy("channel", "run").agg(*per_language("own", one))
+    every = own.groupBy("run").agg(*summed("own", "all"))
+    own_size = labelled.groupBy("channel").agg(*per_language("own_videos", one), *per_language("own_runs", F.size(runs)))
+    size = own_size.agg(*summed("own_videos", "videos"), *summed("own_runs", "runs"))
+
+    def others(total: str, own: str) -> F.Column:
+        return F.coalesce(F.col(total), F.lit(0)) - F.coalesce(F.col(own), F.lit(0))
+
+    titles = keyed.select("channel", "text").distinct()
+    fits = (
+        titles.select("channel", "text", run)
+        .join(own, ["channel", "run"], "left")
+        .join(every, "run", "left")
+        .groupBy("channel", "text")
+        .agg(F.count(one).alias("length"), *(F.sum(F.log(others(f"all{k}", f"own{k}") + RUN_SMOOTHING)).alias(f"fit{k}") for k in at))
+        .join(own_size, "channel", "left")
+        .crossJoin(F.broadcast(size))
+    )
+    scores = []
+    for k, name in enumerate(languages):
+        n_videos, n_runs = others(f"videos{k}", f"own_videos{k}"), others(f"runs{k}", f"own_runs{k}")
+        score = F.log(n_videos) + F.col(f"fit{k}") - F.col("length") * F.log(n_runs + RUN_SMOOTHING * RUNS_PER_LANGUAGE)
+        scores.append(F.struct(F.when(n_videos > 0, score).alias("score"), F.lit(name).alias("language")))
+    best = F.array_max(F.filter(F.array(*scores), lambda x: x["score"].isNotNull()))["language"]
+    return keyed.join(fits.select("channel", "text", best.alias("predicted")), ["channel", "text"]).select("video_id", "language", "predicted")
+
+
 # A poll-to-poll change is anomalous when it is this many robust deviations from
 # the broadcast's typical change, and at least this large in viewers.
 ANOMALY_Z = 6.0

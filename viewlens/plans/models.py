@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewlens.functions.time import DEFAULT_AS_OF
 from viewlens.operators import broadcasts, models
-from viewlens.plans.dashboard import AsOf, history_gold, history_silver, trailing_week_rows
+from viewlens.plans.dashboard import AsOf, history_gold, history_silver
+from viewlens.sources import tables
 
 
 def viewer_forecast(spark: SparkSession, tables_dir: str, as_of: AsOf = DEFAULT_AS_OF, history_days: int | None = None) -> DataFrame:
@@ -14,9 +15,9 @@ def viewer_forecast(spark: SparkSession, tables_dir: str, as_of: AsOf = DEFAULT_
     return models.forecast_game_viewers(history_gold(spark, tables_dir), as_of, history_days)
 
 
-def title_language_model(spark: SparkSession, tables_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
-    """Held-out quality of a language-from-title classifier trained on the trailing week."""
-    return models.title_language_model(trailing_week_rows(spark, tables_dir, as_of))
+def title_language_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every past video as its title tells it, learned from other channels' videos."""
+    return models.predict_title_languages(tables.past_videos(spark, tables_dir))
 
 
 def audience_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -133,6 +133,14 @@ DASHBOARD_REQUESTS = _struct(
     ("argument", StringType()),
 )
 
+PAST_VIDEOS = _struct(
+    ("video_id", LongType()),
+    ("user_id", StringType()),
+    ("title", StringType()),
+    ("language", StringType()),
+    ("created_at", TimestampType()),
+)
+
 # Stored bronze, silver and gold tables carry this partition column (UTC date of
 # the poll), so trailing-window reads prune whole days.
 PARTITION_COLUMN = "snapshot_date"

@@ -15,6 +15,7 @@ TABLE_SCHEMAS = {
     "response_pages": schemas.RESPONSE_PAGES,
     "game_catalog": schemas.GAME_CATALOG,
     "dashboard_requests": schemas.DASHBOARD_REQUESTS,
+    "past_videos": schemas.PAST_VIDEOS,
 }
 
 
@@ -42,3 +43,7 @@ def game_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dashboard_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "dashboard_requests")
+
+
+def past_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "past_videos")
