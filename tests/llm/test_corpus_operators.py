@@ -151,6 +151,21 @@ def test_benchmark_leaks(spark):
     assert decontamination.benchmark_leaks(docs(spark, rows), bench.limit(0)).count() == 0
 
 
+def test_edited_passages_are_found(spark):
+    # Two of 100 words changed leave a similarity of 86 / 106, just above the least one.
+    random = np.random.default_rng(4)
+    items = [[f"item{i}x{k}" for k in range(100)] for i in range(3)]
+    rows = []
+    for k in range(900):
+        words = list(items[k % 3])
+        first, second = int(random.integers(5, 45)), int(random.integers(50, 95))
+        words[first], words[second] = f"new{k}", f"other{k}"
+        rows.append((k, " ".join(words)))
+    bench = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(items)], "item_id long, text string")
+    found = decontamination.benchmark_leaks(docs(spark, rows), bench).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(k, k % 3) for k in range(900)}
+
+
 def test_quotations_are_linked_and_removed(spark):
     # A chat made up for the test.
     rows = [

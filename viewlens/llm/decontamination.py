@@ -14,9 +14,10 @@ SHINGLE_WORDS = 5
 LEAST_SIMILARITY = 0.8
 # Items longer than this are looked for in parts of this many words.
 ITEM_WORDS = 8_000
-# Fingerprints have 60 bits in 15 blocks of 4. Two that differ in at most RADIUS bits agree
-# in at least one block. Windows of the least similarity differ in about 9 bits.
-BLOCKS = 15
+# Fingerprints have 60 bits in 20 blocks of 3. Two that differ in at most RADIUS bits agree
+# in at least one block. Windows of the least similarity differ in about 9 bits, but some in
+# over 14.
+BLOCKS = 20
 RADIUS = BLOCKS - 1
 # A window is also tried this many words before and after where a shared shingle puts it.
 SHIFTS = 2
@@ -77,8 +78,17 @@ def safe_stride(lengths: list[int], least: float) -> int:
 
 
 def blocks(fingerprint: str) -> Column:
-    """``(block, value)`` of each 4-bit block."""
-    return F.explode(F.array(*(F.lit(16 * b) + F.shiftright(fingerprint, 4 * b).bitwiseAND(F.lit(15)) for b in range(BLOCKS))))
+    """Number of each 3-bit block, times 8, plus its value."""
+    return F.explode(F.array(*(F.lit(8 * b) + F.shiftright(fingerprint, 3 * b).bitwiseAND(F.lit(7)) for b in range(BLOCKS))))
+
+
+def first_agreeing(differing: Column, block: Column) -> Column:
+    """Whether all blocks below this one differ, so that a pair is compared once."""
+    lowest = F.lit(sum(1 << 3 * b for b in range(BLOCKS)))
+    marks = differing.bitwiseOR(F.shiftright(differing, 1)).bitwiseOR(F.shiftright(differing, 2)).bitwiseAND(lowest)
+    number = F.shiftright(block, 3).cast("int")
+    below = F.call_function("shiftleft", F.lit(1).cast("long"), number * 3) - 1
+    return F.bit_count(marks.bitwiseAND(below)) == number
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_SIMILARITY) -> DataFrame:
@@ -129,7 +139,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_
     )
     windows = windows.withColumn("window_print", simhash("shingles")).withColumn("window_set", numbered(F.col("shingles"))).drop("shingles")
 
-    apart = F.bit_count(F.col("window_print").bitwiseXOR(F.col("item_print")))
+    differing = F.col("window_print").bitwiseXOR(F.col("item_print"))
     pairs = windows.withColumn("block", blocks("window_print")).join(
         items.select("item_id", "length", "item_print", "item_set", blocks("item_print").alias("block")), ["length", "block"]
     )
@@ -137,7 +147,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_
     similarity = shared / (F.size("window_set") + F.size("item_set") - shared)
     best = F.max(F.struct("similarity", (-F.col("first_word")).alias("place")))
     return (
-        pairs.filter(apart <= RADIUS)
+        pairs.filter((F.bit_count(differing) <= RADIUS) & first_agreeing(differing, F.col("block")))
         .select("doc_id", "text_hash", "item_id", "first_word", similarity.alias("similarity"))
         .filter(F.col("similarity") >= least)
         .groupBy("doc_id", "text_hash", "item_id")
