@@ -217,6 +217,12 @@ def test_toxicity_learns_from_labels(spark):
     assert toxicity.clause_counts("You idiot! He said you are an idiot. You are not an idiot. I will kill you; it will kill time.", classes) == [1, 0, 1, 1, 1, 0, 0]
 
 
+def test_insult_without_target_is_not_enough(spark):
+    rows = docs(spark, [(1, "The idiot wind blew."), (2, "You are an idiot.")])
+    score = {r.doc_id: r.score for r in toxicity.toxicity(rows, toxicity.plain_grammar()).collect()}
+    assert score[1] < 0.5 <= score[2]
+
+
 def test_words_that_clean_texts_use_once_are_learned(spark):
     # Words beginning with "morv" are made up: toxic texts repeat them, a tenth of the clean ones has one.
     random = np.random.default_rng(2)

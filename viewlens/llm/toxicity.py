@@ -25,7 +25,8 @@ REPORTS = "said says wrote called quoted according sagte schrieb nannte laut dit
 OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT, HINT, END = "oitanrh."
 # What a matched clause counts as, with the weight it has before any label is seen. Hints are
 # words that clean texts use now and then, and toxic ones again and again.
-CLAUSES = {"aimed": 3.0, "plain": 3.0, "negated": 0.5, "reported": 1.0, "threat": 3.0, "hinted": 1.0, "repeated": 1.0}
+# An insult without a target is weak evidence until labels say more.
+CLAUSES = {"aimed": 3.0, "plain": 1.0, "negated": 0.5, "reported": 1.0, "threat": 3.0, "hinted": 1.0, "repeated": 1.0}
 PRIOR_BIAS = -3.0
 # Words after a negation that it still covers.
 NEGATION_REACH = 3
