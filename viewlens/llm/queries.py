@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewlens.llm import decontamination, exact_dedup, near_dedup, packing, page_text, quotations, sharding, toxicity, web_archive
+from viewlens.llm import decontamination, exact_dedup, line_dedup, near_dedup, packing, page_text, quotations, sharding, token_alignment, toxicity, web_archive
 from viewlens.llm import personal_data as pii
 from viewlens.session import new_run_dir
 
@@ -85,3 +85,16 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every web page as read back from the WARC archives written of them."""
     folder = new_run_dir(spark, "archives")
     return web_archive.archive_round_trip(spark, table(spark, tables_dir, "pages"), folder).drop("payload")
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its lines, those it loses because another document keeps them, and a digest of what stays."""
+    found = line_dedup.drop_repeated_lines(table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def token_alignment_scores(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer correspond in every document."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    docs = table(spark, tables_dir, "documents")
+    return token_alignment.token_alignment(docs, f"{folder}/byte_bpe_50k.tiktoken", f"{folder}/piece_bpe_32k.model")
