@@ -103,6 +103,15 @@ def refresh_schedule(start: datetime, end: datetime, zone: str = LOCAL_ZONE) ->
         day += timedelta(days=1)
 
 
+def next_refresh(instant: str | Column, zone: str = LOCAL_ZONE) -> Column:
+    """The first scheduled refresh at or after an instant."""
+    col = F.col(instant) if isinstance(instant, str) else instant
+    today = F.to_date(F.from_utc_timestamp(col, zone))
+    clocks = [F.make_dt_interval(F.lit(0), F.lit(t.hour), F.lit(t.minute), F.lit(t.second)) for t in REFRESH_TIMES]
+    local = [day.cast("timestamp") + clock for day in (today, F.date_add(today, 1)) for clock in clocks]
+    return F.array_min(F.filter(F.array(*[F.to_utc_timestamp(t, zone) for t in local]), lambda t: t >= col))
+
+
 def local_instant(year: int, month: int, day: int, clock: time, zone: str = LOCAL_ZONE) -> datetime:
     """A local wall-clock time as a UTC instant."""
     return datetime.combine(date(year, month, day), clock, tzinfo=ZoneInfo(zone)).astimezone(UTC)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewlens.functions.measures import parse_started_at, valid_started_at
-from viewlens.functions.time import admission_floor, since, utc_date
+from viewlens.functions.time import admission_floor, next_refresh, since, to_instant, utc_date
 from viewlens.sources.schemas import BRONZE, PARTITION_COLUMN, SILVER
 
 # The named drop rules of silver, in report order. The user rule tests the poll
@@ -44,6 +44,17 @@ def admit_recent(df: DataFrame, as_of: datetime | str | None, days: int | None =
     return df.where(since("timestamp", admission_floor(as_of, days)))
 
 
+def admit_at_refresh(df: DataFrame, as_of: datetime | str | None, days: int = 7) -> DataFrame:
+    """Keep rows that were recent at their own refresh: the first scheduled one at or after
+    they landed, or the one that runs as of ``as_of`` if that comes earlier.
+
+    A refresh that runs late, or makes up for several missed ones, therefore keeps the same
+    rows as punctual ones. NULL poll instants never pass.
+    """
+    own = F.least(next_refresh("landed_at"), F.lit(to_instant(as_of)))
+    return df.where(utc_date("timestamp") >= F.date_sub(utc_date(own), days))
+
+
 def project_bronze(df: DataFrame) -> DataFrame:
     """The declared bronze columns with their declared types, in order."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in BRONZE.fields])

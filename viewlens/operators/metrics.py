@@ -45,6 +45,16 @@ def window_metrics(silver: DataFrame, scale: str, as_of: datetime | str | None)
     return trailing(silver, scale, as_of).agg(*_site_measures(), sum_hours("viewer_count").alias("hours_watched"))
 
 
+def merge_window_metrics(game_days: DataFrame) -> DataFrame:
+    """The row of ``window_metrics`` from the per-day game totals of a window."""
+    return game_days.agg(
+        F.sum("viewer_samples").alias("total_viewers"),
+        F.coalesce(F.sum("observations"), F.lit(0)).alias("total_streams"),
+        F.count_distinct("game_id").alias("unique_games"),
+        sum_hours("viewer_samples").alias("hours_watched"),
+    )
+
+
 def unique_streamers(silver: DataFrame) -> DataFrame:
     """Every distinct display name ever seen (exact text; NULL is one row)."""
     return silver.select("user_name").distinct()

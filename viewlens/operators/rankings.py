@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewlens.functions.measures import hours_watched, sum_hours
-from viewlens.functions.time import since, window_start
+from viewlens.functions.time import since, utc_date, window_start
 from viewlens.session import materialize
+from viewlens.sources.schemas import PARTITION_COLUMN
 
 
 def trailing(df: DataFrame, scale: str, as_of: datetime | str | None) -> DataFrame:
@@ -40,6 +41,42 @@ def dense_ranks_desc(df: DataFrame, ranks: dict[str, str]) -> DataFrame:
     return out
 
 
+def game_days(silver: DataFrame) -> DataFrame:
+    """Per UTC day and game: totals from which those of any longer window follow."""
+    polls = silver.groupBy("timestamp", "game_id", "game_name").agg(
+        F.sum("viewer_count").alias("viewers"), F.count("user_id").alias("streamers"), F.count("stream_id").alias("streams")
+    )
+    return polls.groupBy(utc_date("timestamp").alias(PARTITION_COLUMN), "game_id", "game_name").agg(
+        F.sum("viewers").alias("viewer_samples"),
+        F.sum("streams").alias("observations"),
+        F.max("viewers").alias("max_viewer_count"),
+        F.max("streamers").alias("max_streamers_count"),
+    )
+
+
+def merge_game_days(days: DataFrame) -> DataFrame:
+    """Per game: hours watched and peaks over all the days given, as ``game_totals`` has them."""
+    return days.groupBy("game_id", "game_name").agg(
+        sum_hours("viewer_samples").alias("hours_watched"),
+        F.max("max_viewer_count").alias("max_viewer_count"),
+        F.max("max_streamers_count").alias("max_streamers_count"),
+    )
+
+
+def streamer_days(silver: DataFrame) -> DataFrame:
+    """Per UTC day and streamer: totals from which those of any longer window follow."""
+    return silver.groupBy(utc_date("timestamp").alias(PARTITION_COLUMN), "user_id", "user_name").agg(
+        F.sum("viewer_count").alias("viewer_samples"), F.max("viewer_count").alias("max_viewers")
+    )
+
+
+def merge_streamer_days(days: DataFrame) -> DataFrame:
+    """Per streamer: largest audience and hours watched over all the days given."""
+    return days.groupBy("user_id", "user_name").agg(
+        F.max("max_viewers").alias("max_viewers"), sum_hours("viewer_samples").alias("hours_watched")
+    )
+
+
 def game_totals(gold: DataFrame, scale: str, as_of: datetime | str | None) -> DataFrame:
     """Per (game_id, game_name) over the window: hours watched and peaks of snapshot totals."""
     return (
@@ -55,7 +92,12 @@ def game_totals(gold: DataFrame, scale: str, as_of: datetime | str | None) -> Da
 
 def top_games(gold: DataFrame, scale: str, as_of: datetime | str | None) -> DataFrame:
     """Every game of the window with dense ranks by hours watched and by peak viewers."""
-    totals = materialize(game_totals(gold, scale, as_of))
+    return rank_games(game_totals(gold, scale, as_of))
+
+
+def rank_games(totals: DataFrame) -> DataFrame:
+    """Game totals with their dense ranks."""
+    totals = materialize(totals)
     ranked = dense_ranks_desc(totals, {"hours_watched": "rank_by_hours_watched", "max_viewer_count": "rank_by_max_viewer"})
     return ranked.select(
         "game_id",
@@ -79,7 +121,12 @@ def streamer_totals(silver: DataFrame, scale: str, as_of: datetime | str | None)
 
 def top_streamers(silver: DataFrame, scale: str, as_of: datetime | str | None) -> DataFrame:
     """Every streamer of the window with dense ranks by hours watched and by peak audience."""
-    totals = materialize(streamer_totals(silver, scale, as_of))
+    return rank_streamers(streamer_totals(silver, scale, as_of))
+
+
+def rank_streamers(totals: DataFrame) -> DataFrame:
+    """Streamer totals with their dense ranks."""
+    totals = materialize(totals)
     ranked = dense_ranks_desc(totals, {"hours_watched": "rank_by_hours_watched", "max_viewers": "rank_by_max_viewers"})
     return ranked.select(
         "user_id",

@@ -107,14 +107,54 @@ SITE_TOTALS = _struct(
     ("games", LongType()),
 )
 
+# One current row per broadcast.
+STREAM_STATE = _struct(
+    ("stream_id", StringType()),
+    ("first_seen", TimestampType()),
+    ("last_seen", TimestampType()),
+    ("observations", LongType()),
+    ("user_id", StringType()),
+    ("user_name", StringType()),
+    ("game_id", StringType()),
+    ("game_name", StringType()),
+    ("viewer_count", LongType()),
+    ("started_at", TimestampType()),
+)
+
+# Display names of channels, each with the time it was used.
+NAME_HISTORY = _struct(
+    ("user_id", StringType()),
+    ("user_name", StringType()),
+    ("valid_from", TimestampType()),
+    ("valid_to", TimestampType()),
+    ("is_current", BooleanType()),
+)
+
 # Per day and game: rows and a mergeable sketch of the distinct channels.
 CHANNEL_SKETCHES = _struct(
     ("game_id", StringType()),
     ("game_name", StringType()),
     ("observations", LongType()),
+    ("empty_id", IntegerType()),
     ("channels", BinaryType()),
 )
 
+# Per day and game, and per day and streamer: totals that add up to those of longer windows.
+GAME_DAYS = _struct(
+    ("game_id", StringType()),
+    ("game_name", StringType()),
+    ("viewer_samples", LongType()),
+    ("observations", LongType()),
+    ("max_viewer_count", LongType()),
+    ("max_streamers_count", LongType()),
+)
+STREAMER_DAYS = _struct(
+    ("user_id", StringType()),
+    ("user_name", StringType()),
+    ("viewer_samples", LongType()),
+    ("max_viewers", LongType()),
+)
+
 GAME_CATALOG = _struct(
     ("game_id", StringType()),
     ("name", StringType()),

@@ -18,10 +18,11 @@ from __future__ import annotations
 
 import re
 import time
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -47,6 +48,8 @@ LAYER_SCHEMAS = {
     "bronze": schemas.with_partition(schemas.BRONZE),
     "silver": schemas.with_partition(schemas.SILVER),
     "gold": schemas.with_partition(schemas.GOLD),
+    "game_days": schemas.with_partition(schemas.GAME_DAYS),
+    "streamer_days": schemas.with_partition(schemas.STREAMER_DAYS),
     "history_silver": schemas.with_partition(schemas.SILVER),
     "site_totals": schemas.with_partition(schemas.SITE_TOTALS),
     "channel_sketches": schemas.with_partition(schemas.CHANNEL_SKETCHES),
@@ -71,10 +74,14 @@ class Lake:
 
 VERSION_COLUMN = "version"
 BATCH_COLUMN = "batch"
+BUCKET_COLUMN = "bucket"
+# Keyed tables are stored in this many buckets, by a hash of the key. A table keeps the number
+# it was begun with.
+KEY_BUCKETS = 256
 # Layers whose old dates can expire.
-EXPIRING_LAYERS = ("silver", "gold")
+EXPIRING_LAYERS = ("silver", "gold", "game_days", "streamer_days")
 # Layers revised by writing new versions of their date partitions.
-VERSIONED_LAYERS = ("gold", "site_totals", "channel_sketches")
+VERSIONED_LAYERS = ("gold", "game_days", "streamer_days", "site_totals", "channel_sketches")
 
 
 def new_version() -> int:
@@ -129,6 +136,35 @@ def stored_batches(spark: SparkSession, path: str) -> dict[int, str]:
     return {int(batch): folder for batch, folder in newest_folders(spark, path, BATCH_COLUMN).items()}
 
 
+def write_buckets(df: DataFrame, path: str, key: str, batch_id: int) -> None:
+    """Store the rows of some buckets of a table anew, as a micro-batch leaves them."""
+    bucketed = df.withColumn(BUCKET_COLUMN, bucket_of(key)).repartition(BUCKET_COLUMN)
+    bucketed.write.partitionBy(BUCKET_COLUMN).parquet(f"{path}/{BATCH_COLUMN}={batch_id}/{VERSION_COLUMN}={new_version()}")
+
+
+def bucket_of(key: str) -> Column:
+    """The bucket of a keyed table in which a key's rows lie."""
+    return F.pmod(F.xxhash64(key), F.lit(KEY_BUCKETS)).cast("int")
+
+
+def newest_buckets(spark: SparkSession, path: str) -> dict[int, str]:
+    """Folder of the newest completely written version of each bucket of a keyed table."""
+    newest: dict[int, tuple[int, str]] = {}
+    complete = {folder: batch for batch, folder in stored_batches(spark, path).items()}
+    for folder in matching_paths(spark, f"{path}/{BATCH_COLUMN}=*/{VERSION_COLUMN}=*/{BUCKET_COLUMN}=*"):
+        written, _, bucket = folder.rpartition(f"/{BUCKET_COLUMN}=")
+        if written in complete:
+            newest[int(bucket)] = max(newest.get(int(bucket), (-1, "")), (complete[written], folder))
+    return {bucket: folder for bucket, (_, folder) in newest.items()}
+
+
+def read_buckets(spark: SparkSession, path: str, schema: StructType, buckets: Iterable[int] | None = None) -> DataFrame:
+    """The current rows of a keyed table, of all its buckets or of some."""
+    newest = newest_buckets(spark, path)
+    folders = [folder for bucket, folder in sorted(newest.items()) if buckets is None or bucket in buckets]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
 def newest_date(df: DataFrame) -> date | None:
     """The newest date partition of a stored table, from its file listing (no job)."""
     dates = [date.fromisoformat(d) for d in partition_values(df.inputFiles(), schemas.PARTITION_COLUMN)]

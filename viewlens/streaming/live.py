@@ -21,7 +21,17 @@ from viewlens.functions.measures import sum_hours
 from viewlens.operators import broadcasts, layers, sketches
 from viewlens.operators.quality import COPY_TIE_BREAKS
 from viewlens.sources import schemas
-from viewlens.streaming.lake import Lake, read_layer, stored_batches, stream_layer, write_batch, write_version
+from viewlens.streaming.lake import (
+    Lake,
+    bucket_of,
+    read_buckets,
+    read_layer,
+    stored_batches,
+    stream_layer,
+    write_batch,
+    write_buckets,
+    write_version,
+)
 from viewlens.streaming.pipeline import MAX_FILES_PER_BATCH, drain, landing_stream, maintain_by_date
 
 # How late an event may arrive and still count in its hourly window.
@@ -52,7 +62,7 @@ def site_totals(silver: DataFrame) -> DataFrame:
 
 def update_site_totals(spark: SparkSession, lake: Lake) -> list:
     """Revise per-poll site totals for every date with new history rows."""
-    return maintain_by_date(spark, lake, "history_silver", "site_totals", site_totals)
+    return maintain_by_date(spark, lake, "history_silver", {"site_totals": site_totals})
 
 
 def read_site_totals(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -67,7 +77,7 @@ def day_sketches(silver: DataFrame) -> DataFrame:
 
 def update_channel_sketches(spark: SparkSession, lake: Lake) -> list:
     """Revise the per-day channel sketches for every date with new history rows."""
-    return maintain_by_date(spark, lake, "history_silver", "channel_sketches", day_sketches)
+    return maintain_by_date(spark, lake, "history_silver", {"channel_sketches": day_sketches})
 
 
 def approx_channels(spark: SparkSession, lake: Lake, since) -> DataFrame:
@@ -207,24 +217,26 @@ def update_hourly_windows(spark: SparkSession, lake: Lake, lateness: str = WINDO
     return drain(query)
 
 
+def touched_buckets(rows: DataFrame, key: str) -> set[int]:
+    """The buckets of a keyed table in which the keys of ``rows`` lie."""
+    return {r[0] for r in rows.select(bucket_of(key)).distinct().collect()}
+
+
 def update_stream_state(spark: SparkSession, lake: Lake, source: str = "silver") -> list:
     """Upsert one current row per broadcast from each micro-batch of new silver rows.
 
-    The batch is reduced per stream_id and merged with the state of the previous
-    batch; the merged state is stored as version ``batch=<id>``. Merging is
-    associative and keeps the newest poll's values, so a late, older row never
-    overwrites a newer one. A replayed batch whose version exists writes nothing.
+    The batch is reduced per stream_id and merged with the stored state of the buckets
+    it touches, which alone are stored anew. Merging is associative and keeps the
+    newest poll's values, so a late, older row never overwrites a newer one. A replayed
+    batch that was stored writes nothing.
     """
     path = lake.table("stream_state")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        done = stored_batches(spark, path)
-        if batch_id in done:
+        if batch_id in stored_batches(spark, path):
             return
-        updates = broadcasts.stream_state(batch)
-        if done:
-            updates = broadcasts.merge_stream_state(spark.read.parquet(done[max(done)]), updates)
-        write_batch(updates, path, batch_id)
+        stored = read_buckets(spark, path, schemas.STREAM_STATE, touched_buckets(batch, "stream_id"))
+        write_buckets(broadcasts.merge_stream_state(stored, broadcasts.stream_state(batch)), path, "stream_id", batch_id)
 
     query = (
         stream_layer(spark, lake, source, MAX_FILES_PER_BATCH)
@@ -238,8 +250,7 @@ def update_stream_state(spark: SparkSession, lake: Lake, source: str = "silver")
 
 def read_stream_state(spark: SparkSession, lake: Lake) -> DataFrame:
     """The newest stored state of every broadcast."""
-    done = stored_batches(spark, lake.table("stream_state"))
-    return spark.read.parquet(done[max(done)]).select(*broadcasts.STATE_COLUMNS)
+    return read_buckets(spark, lake.table("stream_state"), schemas.STREAM_STATE)
 
 
 def update_name_history(spark: SparkSession, lake: Lake, source: str = "history_silver") -> list:
@@ -248,23 +259,21 @@ def update_name_history(spark: SparkSession, lake: Lake, source: str = "history_
     Per micro-batch, each touched channel's runs are re-derived from its earliest
     new row on (a late row can split a run), reading only the stored rows from that
     instant on: the history read is bounded by date partitions to the oldest new
-    row of the batch. Untouched channels keep their rows. The result is stored as
-    version ``batch=<id>``; a replayed batch that already committed writes nothing.
+    row of the batch. Only the buckets of these channels are read and stored anew, and
+    a replayed batch that was stored writes nothing.
     """
     path = lake.table("name_history")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        done = stored_batches(spark, path)
-        if batch_id in done:
+        if batch_id in stored_batches(spark, path):
             return
         since = batch.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.min("timestamp").alias("t"))
         oldest = since.agg(F.min("t")).first()[0]
         if oldest is None:
             return
         rows = read_layer(spark, lake, source, since=oldest).join(since.select("user_id"), "user_id", "left_semi")
-        stored = spark.read.parquet(done[max(done)]) if done else broadcasts.streamer_name_history(rows.limit(0))
-        merged = broadcasts.merge_name_history(stored, rows, since)
-        write_batch(merged, path, batch_id)
+        stored = read_buckets(spark, path, schemas.NAME_HISTORY, touched_buckets(since, "user_id"))
+        write_buckets(broadcasts.merge_name_history(stored, rows, since), path, "user_id", batch_id)
 
     query = (
         stream_layer(spark, lake, source, MAX_FILES_PER_BATCH)
@@ -278,5 +287,4 @@ def update_name_history(spark: SparkSession, lake: Lake, source: str = "history_
 
 def read_name_history(spark: SparkSession, lake: Lake) -> DataFrame:
     """The newest stored version of the display-name dimension."""
-    done = stored_batches(spark, lake.table("name_history"))
-    return spark.read.parquet(done[max(done)]).select("user_id", "user_name", "valid_from", "valid_to", "is_current")
+    return read_buckets(spark, lake.table("name_history"), schemas.NAME_HISTORY)

@@ -15,12 +15,12 @@ twice gives the same rows), and it needs no state store.
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewlens.functions.time import admission_floor, run_instant, window_start
+from viewlens.functions.time import TIMESCALES, admission_floor, run_instant, since, window_start
 from viewlens.operators import layers, metrics, rankings
 from viewlens.sources import schemas
 from viewlens.sources.landing import read_snapshots
@@ -65,9 +65,17 @@ def landing_stream(spark: SparkSession, landing: str, max_files: int = MAX_FILES
 
 
 def ingest_bronze(spark: SparkSession, landing: str, lake: Lake, as_of: datetime | str | None = None, days: int | None = 7) -> list:
-    """Append newly landed rows admitted by recency at ``as_of`` (default: now) to bronze."""
-    as_of = run_instant(as_of)
-    rows = layers.with_snapshot_date(layers.project_bronze(layers.admit_recent(landing_stream(spark, landing), as_of, days)))
+    """Append newly landed rows to bronze that were recent at their own refresh (``admit_at_refresh``).
+
+    ``as_of`` is when this run takes place (default: now). Without ``days`` every row with a
+    poll instant is kept.
+    """
+    landed = landing_stream(spark, landing)
+    if days is None:
+        admitted = layers.admit_recent(landed, None, None)
+    else:
+        admitted = layers.admit_at_refresh(landed, run_instant(as_of), days)
+    rows = layers.with_snapshot_date(layers.project_bronze(admitted))
     query = (
         rows.writeStream.format("parquet")
         .option("checkpointLocation", lake.checkpoint("bronze"))
@@ -106,10 +114,9 @@ def maintain_by_date(
     spark: SparkSession,
     lake: Lake,
     source: str,
-    target: str,
-    compute: Callable[[DataFrame], DataFrame],
+    targets: dict[str, Callable[[DataFrame], DataFrame]],
 ) -> list:
-    """Keep ``target`` equal to ``compute(source)`` per date, driven by the source's new rows.
+    """Keep each target equal to its function of ``source`` per date, driven by the source's new rows.
 
     For each micro-batch of new source rows, the distinct dates it touches (a short
     list: one per day of poll history in the batch) are recomputed from the stored
@@ -121,15 +128,16 @@ def maintain_by_date(
         if not dates:
             return
         stored = read_layer(spark, lake, source).where(F.col(schemas.PARTITION_COLUMN).isin(dates))
-        out = compute(stored)
-        if schemas.PARTITION_COLUMN not in out.columns:
-            out = layers.with_snapshot_date(out)
-        write_dates(out, lake.table(target))
+        for target, compute in targets.items():
+            out = compute(stored)
+            if schemas.PARTITION_COLUMN not in out.columns:
+                out = layers.with_snapshot_date(out)
+            write_dates(out, lake.table(target))
 
     query = (
         stream_layer(spark, lake, source, MAX_FILES_PER_BATCH)
         .writeStream.foreachBatch(refresh_dates)
-        .option("checkpointLocation", lake.checkpoint(target))
+        .option("checkpointLocation", lake.checkpoint(next(iter(targets))))
         .trigger(availableNow=True)
         .start()
     )
@@ -167,16 +175,30 @@ def update_names(spark: SparkSession, lake: Lake) -> list:
 
 
 def update_gold(spark: SparkSession, lake: Lake) -> list:
-    """Revise gold for every date that received new silver rows."""
-    return maintain_by_date(spark, lake, "silver", "gold", layers.game_metrics)
+    """Revise gold, and the daily totals behind the views, for every date that received new silver rows."""
+    daily = {"game_days": rankings.game_days, "streamer_days": rankings.streamer_days}
+    return maintain_by_date(spark, lake, "silver", {"gold": layers.game_metrics, **daily})
+
+
+def window_days(spark: SparkSession, lake: Lake, name: str, compute: Callable[[DataFrame], DataFrame], start: datetime) -> DataFrame:
+    """Daily totals of the trailing window from ``start`` on: the stored ones of its whole days,
+    and those of its first day from the silver rows that lie in the window."""
+    whole = read_layer(spark, lake, name, since=start + timedelta(days=1))
+    silver = read_layer(spark, lake, "silver", since=start)
+    first = silver.where((F.col(schemas.PARTITION_COLUMN) == F.lit(start.date())) & since("timestamp", start))
+    return whole.unionByName(compute(first))
 
 
 def compute_views(spark: SparkSession, lake: Lake, as_of: datetime | str | None = None) -> dict[str, DataFrame]:
-    """The eleven views for one ``as_of`` (default: now), from stored silver and gold (lazy)."""
+    """The eleven views for one ``as_of`` (default: now), from the stored daily totals (lazy).
+
+    Of silver, only the newest day and the first day of each window are read.
+    """
     as_of = run_instant(as_of)
-    week = window_start(as_of, "week")
-    silver_week = read_layer(spark, lake, "silver", since=week)
-    gold_week = read_layer(spark, lake, "gold", since=week)
+    games, streamers = (
+        {scale: window_days(spark, lake, name, compute, window_start(as_of, scale)) for scale in TIMESCALES}
+        for name, compute in (("game_days", rankings.game_days), ("streamer_days", rankings.streamer_days))
+    )
     silver_all = read_layer(spark, lake, "silver")
     # The newest poll lies in the newest date partition, so only that day is scanned.
     newest = newest_date(silver_all)
@@ -185,13 +207,13 @@ def compute_views(spark: SparkSession, lake: Lake, as_of: datetime | str | None
     views: dict[str, DataFrame] = {}
     for name, (family, scale) in VIEWS.items():
         if family == "top_games":
-            df = rankings.top_games(gold_week, scale, as_of)
+            df = rankings.rank_games(rankings.merge_game_days(games[scale]))
         elif family == "top_streamers":
-            df = rankings.top_streamers(silver_week, scale, as_of)
+            df = rankings.rank_streamers(rankings.merge_streamer_days(streamers[scale]))
         elif family == "latest_stream_metrics" and scale is None:
             df = metrics.latest_metrics(silver_newest)
         elif family == "latest_stream_metrics":
-            df = metrics.window_metrics(silver_week, scale, as_of)
+            df = metrics.merge_window_metrics(games[scale])
         elif names:
             df = spark.read.parquet(*names.values())
         else:
