@@ -7,12 +7,13 @@ from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
-from viewlens.operators import layers
+from viewlens.functions.time import next_refresh, window_start
+from viewlens.operators import layers, metrics, rankings
 from viewlens.session import new_run_dir
 from viewlens.sources import landing, pages
 from viewlens.sources.schemas import CAPTURED
 from viewlens.streaming import live, pipeline
-from viewlens.streaming.lake import Lake, open_lake, read_layer, read_view
+from viewlens.streaming.lake import Lake, matching_paths, open_lake, read_layer, read_view
 
 UTC = timezone.utc
 
@@ -143,3 +144,89 @@ def test_compaction_keeps_rows_one_folder_per_day(spark, sf001):
     assert days <= folders and folders - days <= {"__HIVE_DEFAULT_PARTITION__"}
     cols = snaps.columns
     assert back.select(*cols).exceptAll(snaps).count() == 0 and snaps.exceptAll(back.select(*cols)).count() == 0
+
+
+def test_late_refresh_keeps_what_punctual_ones_keep(spark):
+    at = lambda d, h: datetime(2024, 3, d, h, tzinfo=UTC)
+    landed = lambda rows: captured(spark, [{"stream_id": s, "viewer_count": 1, "timestamp": t} for s, t, _ in rows]).join(
+        spark.createDataFrame([(s, a) for s, _, a in rows], "stream_id string, landed_at timestamp"), "stream_id"
+    )
+    # (row, poll, arrival): the second is too old at its own refresh, the third only at later ones.
+    first = [("recent", at(10, 3), at(10, 4)), ("stale", at(1, 3), at(10, 4)), ("just", at(3, 1), at(10, 4))]
+    second = [("next", at(11, 3), at(11, 4)), ("crossed", at(3, 23), at(10, 23).replace(minute=30))]
+    stored = []
+    for runs in ([(first, at(10, 7)), (second, at(11, 7))], [(first + second, at(13, 7))]):
+        root, lake = new_run_dir(spark, "landing"), Lake(new_run_dir(spark, "lake"))
+        for rows, as_of in runs:
+            landed(rows).write.mode("append").parquet(root)
+            pipeline.ingest_bronze(spark, root, lake, as_of)
+        stored.append(sorted(r.stream_id for r in read_layer(spark, lake, "bronze").collect()))
+    # "crossed" landed after the last refresh of the 10th, and is eight days old at the next one.
+    assert stored == [["just", "next", "recent"]] * 2
+
+
+def test_next_refresh_follows_the_local_clock(spark):
+    at = lambda text: datetime.fromisoformat(text + "+00:00")
+    cases = {  # clocks go forward on 10 March 2024 at 08:00 UTC
+        "2024-03-09T06:10:01": "2024-03-09T06:10:01",
+        "2024-03-09T06:10:02": "2024-03-09T12:10:01",
+        "2024-03-10T00:10:02": "2024-03-10T06:10:01",
+        "2024-03-10T06:10:02": "2024-03-10T11:10:01",
+        "2024-03-10T23:30:00": "2024-03-11T05:10:01",
+    }
+    found = spark.createDataFrame([(at(k),) for k in cases], "t timestamp").select("t", next_refresh("t").alias("r"))
+    assert {r.t.astimezone(UTC): r.r.astimezone(UTC) for r in found.collect()} == {at(k): at(v) for k, v in cases.items()}
+
+
+def test_stored_views_equal_their_definitions(spark):
+    root, lake = new_run_dir(spark, "landing"), Lake(new_run_dir(spark, "lake"))
+    rows = [
+        {"stream_id": f"s{k}", "user_id": str(k % 5) if k % 7 else None, "user_name": f"N{k % 6}", "game_id": str(k % 4), "game_name": f"G{k % 3}",
+         "viewer_count": k * k % 101 if k % 11 else None, "timestamp": datetime(2024, 1, 1 + k % 10, k % 24, 15 * (k % 4), tzinfo=UTC)}
+        for k in range(400)
+    ]
+    landing.write_snapshots(captured(spark, rows), root)
+    as_of = datetime(2024, 1, 10, 13, 20, tzinfo=UTC)
+    pipeline.refresh(spark, root, lake, as_of)
+    silver = read_layer(spark, lake, "silver").drop("snapshot_date")
+    gold = layers.game_metrics(silver)
+    for scale in ("hour", "day", "week"):
+        for family, wanted in (
+            ("top_games", rankings.top_games(gold, scale, as_of)),
+            ("top_streamers", rankings.top_streamers(silver, scale, as_of)),
+            ("latest_stream_metrics", metrics.window_metrics(silver, scale, as_of)),
+        ):
+            view = read_view(spark, lake, family, scale)
+            assert view.columns == wanted.columns
+            assert sorted(map(str, view.collect())) == sorted(map(str, wanted.collect())), (family, scale)
+
+
+def test_refresh_reads_only_edge_days_of_silver(spark):
+    root, lake = new_run_dir(spark, "landing"), Lake(new_run_dir(spark, "lake"))
+    days = [datetime(2024, 1, d, 10, tzinfo=UTC) for d in range(3, 11)]
+    landing.write_snapshots(captured(spark, [{"stream_id": "a", "viewer_count": 1, "timestamp": t} for t in days]), root)
+    as_of = datetime(2024, 1, 10, 9, tzinfo=UTC)
+    pipeline.refresh(spark, root, lake, as_of)
+    totals = pipeline.window_days(spark, lake, "game_days", rankings.game_days, window_start(as_of, "week"))
+    plan = totals._jdf.queryExecution().executedPlan().toString()
+    assert "(snapshot_date" in plan and "= 2024-01-03)" in plan
+    assert sorted(r.snapshot_date.day for r in totals.collect()) == list(range(3, 11))
+
+
+def test_upserts_store_only_touched_buckets(spark):
+    root, lake = new_run_dir(spark, "landing"), Lake(new_run_dir(spark, "lake"))
+    at = lambda h: datetime(2024, 1, 10, h, tzinfo=UTC)
+    names = lambda ids, name, h: [{"stream_id": f"s{i}", "user_id": str(i), "user_name": name, "viewer_count": h, "timestamp": at(h)} for i in ids]
+    for rows in (names(range(40), "Old", 10), names([3], "New", 12), names([3], "Late", 11)):
+        landing.write_snapshots(captured(spark, rows), root)
+        live.ingest_history(spark, root, lake)
+        live.update_stream_state(spark, lake, "history_silver")
+        live.update_name_history(spark, lake)
+    state = {r.stream_id: r for r in live.read_stream_state(spark, lake).collect()}
+    assert len(state) == 40 and (state["s3"].user_name, state["s3"].viewer_count, state["s3"].observations) == ("New", 12, 3)
+    runs = live.read_name_history(spark, lake).where("user_id = '3'").orderBy("valid_from").collect()
+    assert [(r.user_name, r.is_current) for r in runs] == [("Old", False), ("Late", False), ("New", True)]
+    for table in ("stream_state", "name_history"):
+        folders = matching_paths(spark, f"{lake.table(table)}/batch=*/version=*/bucket=*")
+        per_batch = [sum(f"/batch={batch}/" in f for f in folders) for batch in range(3)]
+        assert per_batch[0] > 20 and per_batch[1:] == [1, 1]

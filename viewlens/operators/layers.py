@@ -44,15 +44,15 @@ def admit_recent(df: DataFrame, as_of: datetime | str | None, days: int | None =
     return df.where(since("timestamp", admission_floor(as_of, days)))
 
 
-def admit_at_refresh(df: DataFrame, as_of: datetime | str | None, days: int = 7) -> DataFrame:
-    """Keep rows that were recent at their own refresh: the first scheduled one at or after
-    they landed, or the one that runs as of ``as_of`` if that comes earlier.
+def recent_at_refresh(as_of: datetime | str | None, days: int = 7) -> Column:
+    """Whether a landed row was recent at its own refresh: the first scheduled one at or after
+    it landed, or the one that runs as of ``as_of`` if that comes earlier.
 
     A refresh that runs late, or makes up for several missed ones, therefore keeps the same
-    rows as punctual ones. NULL poll instants never pass.
+    rows as punctual ones. Without a poll instant a row never passes.
     """
     own = F.least(next_refresh("landed_at"), F.lit(to_instant(as_of)))
-    return df.where(utc_date("timestamp") >= F.date_sub(utc_date(own), days))
+    return F.coalesce(utc_date("timestamp") >= F.date_sub(utc_date(own), days), F.lit(False))
 
 
 def project_bronze(df: DataFrame) -> DataFrame:

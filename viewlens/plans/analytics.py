@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from viewlens.functions.time import DEFAULT_AS_OF, REFRESH_TIMES, local_instant, refresh_schedule, to_instant
-from viewlens.operators import breakdowns, broadcasts, history, layers, quality, replay
+from viewlens.operators import audiences, breakdowns, broadcasts, history, layers, quality, replay
 from viewlens.plans.dashboard import AsOf, history_gold, history_silver, silver, top_games_week, trailing_week, trailing_week_rows
 from viewlens.sources import pages, tables
 
@@ -129,6 +129,21 @@ def snapshot_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.snapshot_gaps(tables.snapshots(spark, tables_dir))
 
 
+def missed_poll_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours watched per game, and an estimate of those that failed polls left uncounted."""
+    return audiences.missed_poll_hours(history_gold(spark, tables_dir), snapshot_gaps(spark, tables_dir))
+
+
+def related_games(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Games streamed by the same channels, with their similarity."""
+    return audiences.related_games(history_silver(spark, tables_dir))
+
+
+def streamer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Of the channels first seen on a day, the share live again on each later day."""
+    return audiences.streamer_retention(history_silver(spark, tables_dir))
+
+
 def snapshot_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Capture health per poll."""
     return quality.snapshot_sizes(tables.snapshots(spark, tables_dir))

@@ -22,6 +22,17 @@ def capture_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(schemas.CAPTURED).option("recursiveFileLookup", "true").parquet(root)
 
 
+def ingest_evolving_pages(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Append the records of raw API pages to a stored table, whatever fields they have, and return the table.
+
+    ``table`` is its folder (default: a new one). It is read with the declared columns, so rows
+    stored when the record had fewer fields stay readable: what they lack is NULL.
+    """
+    table = table or new_run_dir(spark, "records")
+    pages.rescue_records(tables.response_pages(spark, tables_dir)).write.mode("append").parquet(table)
+    return spark.read.schema(schemas.RESCUED_RECORDS).parquet(table)
+
+
 def compact_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rewrite the landed history into a few files per UTC date, in its own location."""
     out = new_run_dir(spark, "compacted")

@@ -11,7 +11,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, LongType, MapType, StringType, StructField, StructType, VariantType
 
 from viewlens.sources.schemas import CAPTURED, DECLARED_RECORD_FIELDS, PAGE_BODY, RECORD
 
@@ -46,10 +46,58 @@ def explode_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def stamp_snapshot(records: DataFrame, polled_at: str | datetime | Column = "polled_at") -> DataFrame:
+# The types of JSON values that each type of column takes as they are, null aside.
+_FITTING = {
+    StringType(): ("STRING",),
+    LongType(): ("BIGINT",),
+    BooleanType(): ("BOOLEAN",),
+    ArrayType(StringType()): ("ARRAY<STRING>", "ARRAY<VOID>"),
+}
+
+
+def rescue_records(pages: DataFrame) -> DataFrame:
+    """One row per record like ``explode_pages``, with all that the declared columns do not take.
+
+    A declared field fills its column if its JSON value has the column's type; nothing is
+    converted. Any other value, and every undeclared field, is kept in ``rescued``, a JSON object,
+    and named in ``rescued_fields``. A missing or null declared field is just NULL.
+    """
+    record = lambda kind: parse_body(StructType([StructField("data", ArrayType(MapType(StringType(), kind)))])).getField("data")
+    values = F.posexplode(F.arrays_zip(record(StringType()).alias("text"), record(VariantType()).alias("value")))
+    records = pages.select("fetch_id", "polled_at", values.alias("position", "r")).select(
+        "fetch_id", "polled_at", "position", F.col("r.text").alias("text"), F.col("r.value").alias("value")
+    )
+    kind_of = lambda name: F.schema_of_variant(F.try_element_at("value", name))
+    columns = []
+    for field in RECORD.fields:
+        text = F.try_element_at("text", F.lit(field.name))
+        value = F.from_json(text, field.dataType) if isinstance(field.dataType, ArrayType) else text.try_cast(field.dataType)
+        columns.append(F.when(kind_of(F.lit(field.name)).isin(*_FITTING[field.dataType]), value).alias(field.name))
+    taken = F.create_map(*[x for f in RECORD.fields for x in (F.lit(f.name), F.array(*map(F.lit, (*_FITTING[f.dataType], "VOID"))))])
+    fits = lambda name: F.coalesce(F.array_contains(F.try_element_at(taken, name), kind_of(name)), F.lit(False))
+    rescued = F.array_sort(F.filter(F.map_keys("text"), lambda name: ~fits(name)))
+
+    def written(name: Column) -> Column:
+        quoted = F.regexp_extract(F.to_json(F.array(name)), r"(?s)^\[(.*)\]$", 1)
+        # Numbers as they were read: a variant drops the zeros of 5.0.
+        as_read = F.when(kind_of(name) != "STRING", F.try_element_at("text", name))
+        return F.concat(quoted, F.lit(":"), F.coalesce(as_read, F.to_json(F.try_element_at("value", name))))
+
+    return records.select(
+        "fetch_id", "polled_at", F.col("position").cast("int"), *columns, rescued.alias("rescued_fields"), "text", "value"
+    ).select(
+        "fetch_id", "polled_at", "position", *[f.name for f in RECORD.fields], "rescued_fields",
+        F.when(F.size("rescued_fields") > 0, F.concat(F.lit("{"), F.array_join(F.transform("rescued_fields", written), ","), F.lit("}"))).alias("rescued"),
+    )
+
+
+def stamp_snapshot(
+    records: DataFrame, polled_at: str | datetime | Column = "polled_at", keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Captured snapshot rows: ``id`` renamed to ``stream_id`` and the poll instant as ``timestamp``.
 
-    ``polled_at`` is a column name, a Column, or one instant for the whole batch.
+    ``polled_at`` is a column name, a Column, or one instant for the whole batch. ``keep`` names
+    further columns of the records to carry along.
     """
     if isinstance(polled_at, str):
         instant = F.col(polled_at)
@@ -58,7 +106,7 @@ def stamp_snapshot(records: DataFrame, polled_at: str | datetime | Column = "pol
     else:
         instant = polled_at
     return records.withColumnRenamed("id", "stream_id").withColumn("timestamp", instant).select(
-        *[f.name for f in CAPTURED.fields]
+        *[f.name for f in CAPTURED.fields], *keep
     )
 
 
@@ -74,9 +122,9 @@ def page_cursors(pages: DataFrame) -> DataFrame:
     )
 
 
-def capture(pages: DataFrame) -> DataFrame:
+def capture(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Pages to stamped snapshot rows, ready to land."""
-    return stamp_snapshot(explode_pages(pages))
+    return stamp_snapshot(explode_pages(pages), keep=keep)
 
 
 def union_batches(*frames: DataFrame) -> DataFrame:

@@ -56,6 +56,16 @@ RESPONSE_PAGES = _struct(
     ("body", StringType()),
 )
 
+# A record with what its declared fields did not take.
+RESCUED_RECORDS = _struct(
+    ("fetch_id", LongType()),
+    ("polled_at", TimestampType()),
+    ("position", IntegerType()),
+    *RECORD_FIELDS,
+    ("rescued_fields", ArrayType(StringType())),
+    ("rescued", StringType()),
+)
+
 # A captured snapshot row: the record with id renamed, plus the poll instant.
 CAPTURED = _struct(
     ("stream_id", StringType()),

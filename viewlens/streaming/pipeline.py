@@ -22,18 +22,20 @@ from pyspark.sql import functions as F
 
 from viewlens.functions.time import TIMESCALES, admission_floor, run_instant, since, window_start
 from viewlens.operators import layers, metrics, rankings
-from viewlens.sources import schemas
-from viewlens.sources.landing import read_snapshots
+from viewlens.sources import pages, schemas
+from viewlens.sources.landing import landing_parts, read_snapshots, write_snapshots
 from viewlens.streaming.lake import (
     VIEWS,
     Lake,
     expire_before,
     first_kept_date,
     mark_complete,
+    matching_paths,
     new_version,
     newest_date,
     open_lake,
     read_layer,
+    read_view,
     stored_batches,
     stream_layer,
     write_batch,
@@ -65,7 +67,7 @@ def landing_stream(spark: SparkSession, landing: str, max_files: int = MAX_FILES
 
 
 def ingest_bronze(spark: SparkSession, landing: str, lake: Lake, as_of: datetime | str | None = None, days: int | None = 7) -> list:
-    """Append newly landed rows to bronze that were recent at their own refresh (``admit_at_refresh``).
+    """Append newly landed rows to bronze that were recent at their own refresh (``recent_at_refresh``).
 
     ``as_of`` is when this run takes place (default: now). Without ``days`` every row with a
     poll instant is kept.
@@ -74,7 +76,7 @@ def ingest_bronze(spark: SparkSession, landing: str, lake: Lake, as_of: datetime
     if days is None:
         admitted = layers.admit_recent(landed, None, None)
     else:
-        admitted = layers.admit_at_refresh(landed, run_instant(as_of), days)
+        admitted = landed.where(layers.recent_at_refresh(run_instant(as_of), days))
     rows = layers.with_snapshot_date(layers.project_bronze(admitted))
     query = (
         rows.writeStream.format("parquet")
@@ -243,6 +245,33 @@ def refresh(spark: SparkSession, landing: str, lake: Lake, as_of: datetime | str
     return counts
 
 
+def capture_pages(spark: SparkSession, fetched: DataFrame, landing: str) -> None:
+    """Land the records of API pages that have not been landed before.
+
+    Landed files carry the page's ``fetch_id``, which no reader of snapshots sees. The pages'
+    local dates tell in which folders a page can lie already, so only these are looked through.
+    All new pages land in one write: a body that is not valid JSON fails it, and nothing lands.
+    """
+    days = fetched.select(*landing_parts("polled_at")).distinct().collect()
+    folders = [f for d in days for f in matching_paths(spark, f"{landing}/year={d.year}/month={d.month}/day={d.day}")]
+    if folders:
+        known = spark.read.schema("fetch_id long").option("recursiveFileLookup", "true").parquet(*folders)
+        fetched = fetched.join(known.where("fetch_id IS NOT NULL").distinct(), "fetch_id", "left_anti")
+    write_snapshots(pages.capture(fetched, keep=("fetch_id",)), landing, keep=("fetch_id",))
+
+
+def refresh_with_pages(
+    spark: SparkSession, fetched: DataFrame, landing: str, lake: Lake, as_of: datetime | str | None = None
+) -> DataFrame:
+    """From newly fetched API pages to the ranking of the day's games: land them, refresh, read the view.
+
+    Pages that were landed by an earlier run are passed over, so a second run changes nothing.
+    """
+    capture_pages(spark, fetched, landing)
+    refresh(spark, landing, lake, as_of)
+    return read_view(spark, lake, "top_games", "day")
+
+
 def rebuild(spark: SparkSession, landing: str, root: str) -> Lake:
     """Replace the stored tables below ``root`` by ones built from every landed row.
 
