@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import sys
 import threading
 import types
@@ -107,13 +108,10 @@ class WordTokenizer:
     def ids(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        found = []
-        for words in split:
-            new = self.words.missing(words)
-            if new:
-                self._learn(new)
-            found.append(b"".join(map(self.words.__getitem__, words)))
-        return found
+        new = self.words.missing(itertools.chain.from_iterable(split))
+        if new:
+            self._learn(new)
+        return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
 
 def tokenizer_of(path: str) -> WordTokenizer:
