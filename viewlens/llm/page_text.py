@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from html import unescape
@@ -34,6 +35,7 @@ EXAMPLES = """
 <body><header><nav><a>-1</a></nav></header><div class=notice>-22.</div><article><p>+18.</p><p>+6.</p><aside class=promo><p>-16.</p></aside><p>+27.</p><ol><li>+7.<li>+8.</ol></article><div id=reader-comments><article><p>-21.</p></article><article><p>-9.</p></article></div><footer><p>-4</p><p>-26.</p></footer></body>
 <body><div class=ad>-30.</div><article><h1>+9.</h1><p>+7.</p></article><footer>-3.</footer></body>
 """
+KNOWN_TAGS = frozenset(re.findall(r"<([a-z]\w*)", EXAMPLES))
 # Words in class and id names that say what a part of a page is for.
 PART_WORDS = re.compile(
     r"(?<![a-z])(ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|notice|consent|alert|comments?|repl(?:y|ies)|menu|nav\w*|breadcrumbs?"
@@ -45,10 +47,11 @@ STEPS, STEP_SIZE, DECAY = 300, 0.5, 0.002
 
 
 # A comment; an element that shows no text, to its end; a tag; a declaration; text. A quoted
-# attribute value may hold ">".
+# attribute value may hold ">". What is not closed lasts to the end of the page, so no part of
+# a page is scanned again for each tag.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<hidden>script|style|noscript|template|title|svg|iframe)\b.*?(?:</(?P=hidden)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)>|<[!?/][^>]*>|(?P<text>[^<]+|<)",
+    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)|(?P<text>[^<]+|<)",
     re.DOTALL | re.IGNORECASE,
 )
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
@@ -56,17 +59,33 @@ NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]
 HOLDERS = frozenset("ul ol table dl div article section".split())
 
 
-def text_blocks(html: str) -> list[tuple[str, int, tuple[str, ...], str]]:
-    """The text blocks of a page: ``(text, words in links, open tags, class and id names)``."""
+@lru_cache(maxsize=10_000)
+def place_within(outer: tuple[str, ...], tag: str, names: str) -> tuple[str, ...]:
+    """Features of a place inside ``tag``: its ancestor tags, and what their names say."""
+    found = set(outer)
+    if tag not in INLINE:
+        found = {f for f in found if not f.startswith("tag ")} | {f"tag {tag}"}
+        if tag in KNOWN_TAGS:
+            found.add(f"in {tag}")
+    found |= {"part content" if word in CONTENT_WORDS else "part other" for word in PART_WORDS.findall(names)}
+    return tuple(sorted(found))
+
+
+def text_blocks(html: str) -> list[tuple[str, int, tuple[str, ...]]]:
+    """The text blocks of a page: ``(text, words in links, features of its place)``."""
     tags: list[str] = []
-    names: list[str] = []
+    places: list[tuple[str, ...]] = [("tag ",)]
+    open_: Counter[str] = Counter()
     parts: list[str] = []
     found, linked = [], 0
 
     def leave(tag: str, holders: frozenset[str] = frozenset()) -> None:
+        if not open_[tag]:
+            return
         for at in range(len(tags) - 1, -1, -1):
             if tags[at] == tag:
-                del tags[at:], names[at:]
+                open_.subtract(tags[at:])
+                del tags[at:], places[at + 1 :]
                 return
             if tags[at] in holders:
                 return
@@ -76,7 +95,7 @@ def text_blocks(html: str) -> list[tuple[str, int, tuple[str, ...], str]]:
         if parts:
             text = " ".join(unescape("".join(parts)).split())
             if text:
-                found.append((text, linked, tuple(tags), " ".join(filter(None, names))))
+                found.append((text, linked, places[-1]))
             parts.clear()
         linked = 0
 
@@ -84,7 +103,7 @@ def text_blocks(html: str) -> list[tuple[str, int, tuple[str, ...], str]]:
         text = piece["text"]
         if text:
             parts.append(text)
-            if "a" in tags:
+            if open_["a"]:
                 linked += len(text.split())
             continue
         tag = piece["tag"]
@@ -101,26 +120,19 @@ def text_blocks(html: str) -> list[tuple[str, int, tuple[str, ...], str]]:
             if tag in SELF_CLOSING:
                 leave(tag, HOLDERS)
             attributes = piece["attributes"]
+            names = " ".join("".join(x) for x in NAMES.findall(attributes)).lower() if attributes else ""
             tags.append(tag)
-            names.append(" ".join("".join(x) for x in NAMES.findall(attributes)).lower() if attributes else "")
+            open_[tag] += 1
+            places.append(place_within(places[-1], tag, names))
     end_block()
     return found
 
 
-@lru_cache(maxsize=10_000)
-def place_features(tags: tuple[str, ...], names: str) -> tuple[str, ...]:
-    """Features of where a block stands: its ancestor tags, and what their names say."""
-    blocks = [tag for tag in tags if tag not in INLINE]
-    found = {f"in {tag}" for tag in blocks} | {f"tag {blocks[-1] if blocks else ''}"}
-    found |= {"part content" if word in CONTENT_WORDS else "part other" for word in PART_WORDS.findall(names)}
-    return tuple(sorted(found))
-
-
-def block_features(block: tuple[str, int, tuple[str, ...], str]) -> tuple[str, ...]:
+def block_features(block: tuple[str, int, tuple[str, ...]]) -> tuple[str, ...]:
     """Features of a block: its place and the shape of its text."""
-    text, linked, tags, names = block
+    text, linked, place = block
     words = text.count(" ") + 1
-    return place_features(tags, names) + (
+    return place + (
         f"words {min(words.bit_length(), 6)}",
         "linked" if linked * 2 > words else "unlinked",
         "sentence" if text[-1] in ".!?…:" else "no sentence",
