@@ -30,7 +30,7 @@ def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = conte
     original text), one row per row of ``docs``.
 
     Grouping moves only ids and hashes and combines before the shuffle. Texts are moved
-    once, for the groups of two or more, in joins whose hot keys adaptive execution splits.
+    once, for the groups of two or more, in joins with stored tables, whose hot keys adaptive execution splits.
     """
     bare = F.translate(text_or_empty(), WHITE_SPACE, "")
     texts = docs.select("doc_id", bare.alias("bare"), F.col("text"))
@@ -50,7 +50,7 @@ def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = conte
     members = stored(
         texts.select(digest(F.col("bare")).alias("hash"), "bare").join(shared, "hash"), "shared-texts"
     )
-    first = members.groupBy("hash").agg(F.min("bare").alias("first"))
+    first = stored(members.groupBy("hash").agg(F.min("bare").alias("first")), "first-texts")
     # Texts that differ from their group's first text: collisions of the hash. Normally none.
     other = stored(
         members.join(first, "hash").filter("bare <> first").select("hash", F.sha2("bare", 256).alias("text_sha256"), "bare").distinct(),
@@ -60,11 +60,12 @@ def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = conte
     classed = classed.withColumn("bare", F.coalesce("bare", F.lit("")))
 
     best = F.min(F.struct(-F.col("n_chars"), F.col("doc_id").isNull(), F.col("doc_id"), F.col("row")))
-    groups = (
+    groups = stored(
         classed.join(shared, "hash", "left_semi")
         .groupBy("hash", "bare")
         .agg(best.alias("best"), F.count(F.lit(1)).alias("group_size"))
-        .select("hash", "bare", "group_size", F.col("best.doc_id").alias("keep_id"), F.col("best.row").alias("keep_row"))
+        .select("hash", "bare", "group_size", F.col("best.doc_id").alias("keep_id"), F.col("best.row").alias("keep_row")),
+        "groups",
     )
     alone = F.col("keep_row").isNull()
     return classed.join(groups, ["hash", "bare"], "left").select(

@@ -191,7 +191,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int
     rows = near_duplicates(docs, shingle_words, max_bits).withColumn("row", F.monotonically_increasing_id())
     rows = stored(rows, "near-duplicates")
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "row")
-    chosen = rows.groupBy("component").agg(F.min(order).alias("chosen"))
+    # Stored, so that adaptive execution can split a large group in the join.
+    chosen = stored(rows.groupBy("component").agg(F.min(order).alias("chosen")), "chosen")
     return keep_decided(
         docs, rows.join(chosen, "component").select("doc_id", "text_hash", order.eqNullSafe(F.col("chosen")).alias("kept"))
     )
