@@ -164,6 +164,10 @@ def fit_weights(counts: np.ndarray, toxic: np.ndarray) -> tuple[tuple[float, ...
     return tuple(np.maximum(w[:-1], 0).tolist()), float(w[-1])
 
 
+# Labelled documents are sampled by a hash in this range, wide enough for any number of them.
+SAMPLE_RANGE = 1 << 60
+
+
 def fit_grammar(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Grammar:
     """A grammar fitted on about ``sample_rows`` of the labelled documents.
 
@@ -174,8 +178,8 @@ def fit_grammar(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_RO
     known = labels.filter("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     known = stored(known, "labels")
     share = min(1.0, sample_rows / max(1, known.count()))
-    known = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    sample = stored(docs.join(known, "doc_id").select("text", F.col("toxic").cast("int").alias("toxic")), "labelled-sample")
+    known = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE_RANGE)) < int(share * SAMPLE_RANGE))
+    sample = stored(docs.select("doc_id", "text").join(known, "doc_id").select("text", F.col("toxic").cast("int").alias("toxic")), "labelled-sample")
 
     def patterns(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
