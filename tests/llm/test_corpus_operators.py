@@ -6,6 +6,7 @@ from __future__ import annotations
 import hashlib
 import itertools
 import os
+import time
 import zlib
 
 import numpy as np
@@ -118,6 +119,10 @@ def test_cut_points_are_the_best(spark):
         runs = lambda cuts: max(int(sizes[a:b].sum()) for a, b in zip((0, *cuts), (*cuts, 8)))
         best = min(runs(c) for c in itertools.combinations_with_replacement(range(9), shards - 1))
         assert runs(sharding.cut_points(sizes, shards)) == best
+    even = np.full(1000, 10)
+    even[500] = 700  # one heavy group takes nothing from the other shards
+    shares = [int(x.sum()) for x in np.split(even, sharding.cut_points(even, 40))]
+    assert max(shares) <= 710 and sorted(shares)[1] >= 230 and len(shares) == 40
     found = sharding.shard_by_bytes(docs(spark, ODD * 5), shards=3).collect()
     assert len(found) == len(ODD) * 5
     for shard in range(3):
@@ -212,6 +217,7 @@ def test_toxicity_learns_from_labels(spark):
     assert all((score[k] >= 0.5) == (k % 5 == 0) for k in range(400, 600))
     assert score[None] < 0.5 and score[1000] < 0.5
     assert toxicity.drop_toxic(table, grammar).count() == 602 - 120
+    assert toxicity.fit_grammar(table.withColumn("toxic", F.lit(5)), labels) == grammar  # a clashing column
     assert toxicity.fit_grammar(table, labels.limit(0)) == toxicity.plain_grammar()
     classes = toxicity.plain_grammar().classes()
     assert toxicity.clause_counts("You idiot! He said you are an idiot. You are not an idiot. I will kill you; it will kill time.", classes) == [1, 0, 1, 1, 1, 0, 0]
@@ -253,6 +259,15 @@ def test_page_text_on_layouts_left_out(spark):
     assert found == {1: ("A & B One two three <four>. Five six.", 37), 2: ("", 0), None: ("", 0)}
 
 
+def test_broken_pages_take_linear_time():
+    # Made-up pages of half a megabyte, each of one unfinished or deeply nested piece.
+    field = page_text.Field(page_text.example_pages())
+    began = time.process_time()
+    for piece in ("<a ", "<div>x", "</x>", "<b>x", '<a href="', "<x y='>", "<td><p>x", "<ul><b>x</li>"):
+        page_text.main_text(piece * (500_000 // len(piece)), field)
+    assert time.process_time() - began < 60
+
+
 def test_archives_round_trip(spark, tmp_path):
     rows = [(k, f"https://www.site{k % 3}.example/{k}", f"<p>é {k % 4}</p>") for k in range(20)] + [(50, None, None), (51, "http://[", "")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")

@@ -19,11 +19,12 @@ NUMBERED_PARTS = 256
 
 
 def cut_points(sizes: np.ndarray, shards: int) -> list[int]:
-    """Where to cut ordered groups into at most ``shards`` runs so that the largest is smallest.
+    """Where to cut ordered groups into ``shards`` runs so that the largest is smallest.
 
     Returns ``shards - 1`` ascending positions; a run ends before each. The smallest
     feasible capacity is found by binary search, each capacity checked by filling runs
-    greedily.
+    greedily. Within that capacity each run ends where it comes nearest to an equal share of
+    what is left, so that no run stays short because those before it were filled up.
     """
     total = np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
 
@@ -42,8 +43,20 @@ def cut_points(sizes: np.ndarray, shards: int) -> list[int]:
             high = middle
         else:
             low = middle + 1
-    found = cuts(low)
-    return (found + [len(sizes)] * shards)[: shards - 1]
+    # Where the last runs can begin at the earliest, the last one first.
+    earliest = [len(sizes)]
+    for _ in range(shards):
+        earliest.append(int(np.searchsorted(total, total[earliest[-1]] - low)))
+    at, found = 0, []
+    for left in range(shards, 1, -1):
+        share = total[at] + (total[-1] - total[at]) / left
+        near = int(np.searchsorted(total, share))
+        if near and share - total[near - 1] < total[near] - share:
+            near -= 1
+        full = int(np.searchsorted(total, total[at] + low, side="right")) - 1
+        at = min(max(near, at + 1, earliest[left - 1]), full)
+        found.append(at)
+    return found
 
 
 def shard_by_bytes(docs: DataFrame, shards: int = 40, groups: int = ATOMIC_GROUPS) -> DataFrame:
