@@ -61,9 +61,9 @@ def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = conte
 
     best = F.min(F.struct(-F.col("n_chars"), F.col("doc_id").isNull(), F.col("doc_id"), F.col("row")))
     groups = stored(
-        classed.join(shared, "hash", "left_semi")
-        .groupBy("hash", "bare")
+        classed.groupBy("hash", "bare")
         .agg(best.alias("best"), F.count(F.lit(1)).alias("group_size"))
+        .filter("group_size > 1")
         .select("hash", "bare", "group_size", F.col("best.doc_id").alias("keep_id"), F.col("best.row").alias("keep_row")),
         "groups",
     )
