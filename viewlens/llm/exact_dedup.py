@@ -52,10 +52,11 @@ def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = conte
     )
     first = stored(members.groupBy("hash").agg(F.min("bare").alias("first")), "first-texts")
     # Texts that differ from their group's first text: collisions of the hash. Normally none.
+    # Grouping them only once stored leaves the join free to split a hot hash.
     other = stored(
-        members.join(first, "hash").filter("bare <> first").select("hash", F.sha2("bare", 256).alias("text_sha256"), "bare").distinct(),
+        members.join(first, "hash").filter("bare <> first").select("hash", F.sha2("bare", 256).alias("text_sha256"), "bare"),
         "collisions",
-    )
+    ).distinct()
     classed = keys.join(other, ["hash", "text_sha256"], "left") if not other.isEmpty() else keys.withColumn("bare", F.lit(None).cast("string"))
     classed = classed.withColumn("bare", F.coalesce("bare", F.lit("")))
 
