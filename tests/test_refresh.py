@@ -74,7 +74,7 @@ def test_landing_folders_use_local_date(spark):
     rows = captured(spark, [{"stream_id": "a", "viewer_count": 1, "timestamp": datetime(2024, 1, 10, 3, tzinfo=UTC)}])
     landing.write_snapshots(rows, root)
     files = spark.read.parquet(root).inputFiles()
-    assert all("/year=2024/month=1/day=9/" in f for f in files)
+    assert all("/year=2024/month=1/day=9/poll=2024-01-09_21-00-00/" in f for f in files)
     back = landing.read_snapshots(spark, root)
     assert back.count() == 1 and "year" not in back.columns
     assert back.select(F.col("stream_id")).first()[0] == "a"

@@ -48,18 +48,18 @@ def read_snapshots(spark: SparkSession, root: str, streaming: bool = False, max_
 
 
 def write_snapshots(captured: DataFrame, root: str, zone: str = LOCAL_ZONE, keep: tuple[str, ...] = ()) -> None:
-    """Append captured rows as gzip Parquet under ``year=/month=/day=`` of the poll's local date.
+    """Append captured rows as gzip Parquet under ``year=/month=/day=/poll=`` of the poll's local time.
 
     Appending only adds new files with fresh names: landed files are never
     rewritten, so an incremental reader never sees a row twice. The write is one
     job with Spark's commit protocol, so a failure (for example a malformed page)
     lands nothing. ``keep`` names further columns to store; snapshot readers ignore them.
     """
-    rows = captured.select(*[f.name for f in CAPTURED.fields], *keep, *landing_parts("timestamp", zone))
+    rows = captured.select(*[f.name for f in CAPTURED.fields], *keep, *landing_parts("timestamp", zone), landing_stamp("timestamp", zone).alias("poll"))
     (
         rows.write.mode("append")
         .option("compression", "gzip")
-        .partitionBy("year", "month", "day")
+        .partitionBy("year", "month", "day", "poll")
         .parquet(root)
     )
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from viewlens.functions.time import TIMESCALES, admission_floor, run_instant, since, window_start
 from viewlens.operators import layers, metrics, rankings
 from viewlens.sources import pages, schemas
-from viewlens.sources.landing import landing_parts, read_snapshots, write_snapshots
+from viewlens.sources.landing import landing_parts, landing_stamp, read_snapshots, write_snapshots
 from viewlens.streaming.lake import (
     VIEWS,
     Lake,
@@ -248,12 +248,12 @@ def refresh(spark: SparkSession, landing: str, lake: Lake, as_of: datetime | str
 def capture_pages(spark: SparkSession, fetched: DataFrame, landing: str) -> None:
     """Land the records of API pages that have not been landed before.
 
-    Landed files carry the page's ``fetch_id``, which no reader of snapshots sees. The pages'
-    local dates tell in which folders a page can lie already, so only these are looked through.
+    Landed files carry the page's ``fetch_id``, which no reader of snapshots sees. Only the
+    folders of the pages' own polls can hold them already, so no others are looked through.
     All new pages land in one write: a body that is not valid JSON fails it, and nothing lands.
     """
-    days = fetched.select(*landing_parts("polled_at")).distinct().collect()
-    folders = [f for d in days for f in matching_paths(spark, f"{landing}/year={d.year}/month={d.month}/day={d.day}")]
+    polls = fetched.select(*landing_parts("polled_at"), landing_stamp("polled_at").alias("poll")).distinct().collect()
+    folders = [f for p in polls for f in matching_paths(spark, f"{landing}/year={p.year}/month={p.month}/day={p.day}/poll={p.poll}")]
     if folders:
         known = spark.read.schema("fetch_id long").option("recursiveFileLookup", "true").parquet(*folders)
         fetched = fetched.join(known.where("fetch_id IS NOT NULL").distinct(), "fetch_id", "left_anti")
