@@ -4,15 +4,18 @@ round trips or held-out accuracy on the test tables."""
 from __future__ import annotations
 
 import math
-from collections import defaultdict
-from datetime import datetime, timezone
+from collections import Counter, defaultdict
+from datetime import datetime, timedelta, timezone
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from reference_rows import as_multiset, duck
 from viewlens.functions.time import to_instant
 from viewlens.operators import layers, metrics, models, rankings, serving
-from viewlens.plans import analytics, dashboard, sketches, storage
+from viewlens.operators import sketches as sketch_operators
+from viewlens.plans import analytics, dashboard, reference_sql, sketches, storage
 from viewlens.plans import models as plans
 from viewlens.sources import tables
 
@@ -33,6 +36,37 @@ def test_approx_distinct_streamers(spark, sf001):
     assert within >= 0.99 * len(approx)
 
 
+def test_channels_of_trailing_days(spark, sf001):
+    history = dashboard.history_silver(spark, sf001)
+    found = sketch_operators.trailing_channels(sketch_operators.daily_streamer_sketches(history), days=3).collect()
+    rows, channels = Counter(), defaultdict(set)
+    seen = history.select(F.to_date("timestamp").alias("day"), "game_id", "user_id").collect()
+    last = max(r.day for r in seen)
+    for r in seen:
+        for later in range(3):
+            day = r.day + timedelta(days=later)
+            if day <= last:
+                rows[day, r.game_id] += 1
+                channels[day, r.game_id] |= {r.user_id} - {None}
+    assert {(r.day, r.game_id): r.observations for r in found} == rows
+    wrong = [r for r in found if abs(r.approx_channels - len(channels[r.day, r.game_id])) > 0.05 * len(channels[r.day, r.game_id])]
+    assert len(wrong) <= 0.01 * len(found)
+    assert all(r.approx_channels == len(channels[r.day, r.game_id]) for r in found if len(channels[r.day, r.game_id]) < 100)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_rule_change_is_the_difference_of_both_sets_of_views(spark, request, folder):
+    tables_dir = request.getfixturevalue(folder)
+    found = {r.view: tuple(r)[1:] for r in storage.compare_rule_change(spark, tables_dir).collect()}
+    now, strict = duck(tables_dir), duck(tables_dir)
+    rows = f"SELECT * FROM read_parquet('{tables_dir}/stream_snapshots.parquet') WHERE user_id IS NOT NULL"
+    strict.execute(f"CREATE OR REPLACE VIEW stream_snapshots AS {rows}")
+    assert len(found) == 11
+    for view, counts in found.items():
+        a, b = (Counter(as_multiset(con.sql(reference_sql.load(view)).fetchall())) for con in (now, strict))
+        assert counts == (a.total(), b.total(), (a - b).total(), (b - a).total()), view
+
+
 def test_approx_quantiles_rank_error(spark, sf001):
     week = dashboard.trailing_week(spark, sf001).where(F.col("viewer_count").isNotNull())
     values = defaultdict(list)

@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 
 from viewlens.functions.measures import SAMPLE_MINUTES
 from viewlens.functions.time import utc_date
+from viewlens.session import materialize
+
+
+def channel_games(silver: DataFrame) -> DataFrame:
+    """Each channel with each game it streamed, once."""
+    return silver.where("user_id IS NOT NULL AND game_id <> ''").select("user_id", "game_id").distinct()
 
 
 def related_games(silver: DataFrame) -> DataFrame:
@@ -17,7 +23,7 @@ def related_games(silver: DataFrame) -> DataFrame:
     channel lies, and pairs are counted before they are shuffled, so neither a popular game
     nor a channel with many rows gathers in one task.
     """
-    channels = silver.where("user_id IS NOT NULL AND game_id <> ''").select("user_id", "game_id").distinct()
+    channels = channel_games(silver)
     sizes = channels.groupBy("game_id").agg(F.count(F.lit(1)).alias("channels"))
     games = channels.groupBy("user_id").agg(F.array_sort(F.collect_list("game_id")).alias("games"))
     firsts = games.select("games", F.posexplode("games").alias("at", "game_a"))
@@ -32,6 +38,28 @@ def related_games(silver: DataFrame) -> DataFrame:
     )
 
 
+def suggest_games(silver: DataFrame, catalog: DataFrame, n: int = 10) -> DataFrame:
+    """Up to ``n`` games for every channel that it has not streamed, closest first.
+
+    A game's score is the sum of its similarity (see ``related_games``) to the games that the
+    channel streams. Channels that stream the same games get the same suggestions, so these
+    are worked out once for each set of games: the many channels of one popular game cost as
+    much as a single one. Scores are ranked to nine decimals, ties by game id.
+    """
+    sets = channel_games(silver).groupBy("user_id").agg(F.array_sort(F.collect_list("game_id")).alias("games"))
+    sets = materialize(sets.select("user_id", "games", F.sha2(F.to_json("games"), 256).alias("set")))
+    streamed = sets.groupBy("set").agg(F.first("games").alias("games")).select("set", F.explode("games").alias("game"))
+    pairs = materialize(related_games(silver).select("game_a", "game_b", "similarity"))
+    either_way = pairs.toDF("game", "other", "similarity").union(pairs.select("game_b", "game_a", "similarity"))
+    scores = streamed.join(either_way, "game").groupBy("set", F.col("other").alias("game")).agg(F.sum("similarity").alias("score"))
+    best_first = Window.partitionBy("set").orderBy(F.round("score", 9).desc(), "game")
+    unseen = scores.join(streamed, ["set", "game"], "left_anti").withColumn("position", F.row_number().over(best_first))
+    names = catalog.select(F.col("game_id").alias("game"), F.col("name").alias("game_name"))
+    # Stored, so that the join can split the channels of a very common set.
+    best = materialize(unseen.where(F.col("position") <= n).join(names, "game", "left"))
+    return sets.join(best, "set").select("user_id", "position", F.col("game").alias("game_id"), "game_name", "score")
+
+
 def streamer_retention(silver: DataFrame) -> DataFrame:
     """Per day on which channels were first seen, and number of days since: how many were live again.
 

@@ -7,13 +7,15 @@ and game), never on raw rows, so windows over time see bounded partitions.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
-from viewlens.functions.measures import hours_watched
-from viewlens.functions.time import LOCAL_ZONE, utc_date
+from viewlens.functions.measures import SAMPLE_MINUTES, hours_watched
+from viewlens.functions.time import LOCAL_ZONE, TIMESCALES, to_instant, utc_date
 
 # Weight of the newest value in the exponentially smoothed game audience.
 SMOOTHING_ALPHA = 0.3
@@ -81,6 +83,35 @@ def game_hours_daily(gold: DataFrame) -> DataFrame:
     )
 
 
+def game_growth(silver: DataFrame, as_of: datetime | str | None) -> DataFrame:
+    """Per game: hours watched in the week before ``as_of`` and in the week ahead of that, and why they differ.
+
+    Hours are samples times the mean audience of a sample. ``by_streams`` is the part of the
+    change that comes from the number of samples, at the average of both means;
+    ``by_audience`` the part that comes from the means, at the average number of samples. They
+    add up to the change. A week without samples takes the other week's mean, so a game that
+    is new or gone changed by its streams alone. Samples without a viewer count are left out.
+    """
+    end, week = to_instant(as_of), TIMESCALES["week"]
+    rows = silver.where((F.col("timestamp") >= F.lit(end - 2 * week)) & (F.col("timestamp") < F.lit(end)) & F.col("viewer_count").isNotNull())
+    now = F.col("timestamp") >= F.lit(end - week)
+    hours = lambda of: F.coalesce(F.sum(F.when(of, F.col("viewer_count"))), F.lit(0)) * (SAMPLE_MINUTES / 60)
+    games = rows.groupBy("game_id").agg(
+        F.count_if(~now).alias("samples_before"),
+        F.count_if(now).alias("samples_now"),
+        hours(~now).alias("hours_before"),
+        hours(now).alias("hours_now"),
+    )
+    mean = {w: F.try_divide(f"hours_{w}", F.col(f"samples_{w}").cast("double")) for w in ("before", "now")}
+    before, after = F.coalesce(mean["before"], mean["now"]), F.coalesce(mean["now"], mean["before"])
+    return games.select(
+        "*",
+        (F.col("hours_now") - F.col("hours_before")).alias("change"),
+        ((F.col("samples_now") - F.col("samples_before")) * (before + after) / 2).alias("by_streams"),
+        ((after - before) * (F.col("samples_now") + F.col("samples_before")) / 2).alias("by_audience"),
+    )
+
+
 def rolling_game_hours(gold: DataFrame) -> DataFrame:
     """Per gold row: the game's hours watched over the 24 hours ending at that poll.
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from viewlens.functions.measures import hours_watched
+from viewlens.functions.time import utc_date
 
 # A poll is expected every 15 minutes; a break longer than this is a gap.
 POLL_SECONDS = 900
@@ -93,6 +95,34 @@ def snapshot_sizes(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def profile_landing(snapshots: DataFrame) -> DataFrame:
+    """Per UTC date of arrival and column: rows, NULLs, blanks, distinct values, and values never seen before.
+
+    One scan: every row is turned into one entry per column, and entries are counted by day,
+    column and value before they are shuffled, so a value that most rows share costs one row
+    per task. The day a value was first seen is a minimum over its days, which are few. A
+    blank is the empty text or the empty list.
+    """
+    lists = [f.name for f in snapshots.schema.fields if isinstance(f.dataType, ArrayType)]
+    text = lambda name: F.to_json(name) if name in lists else F.col(name).cast("string")
+    entries = F.array(*[F.struct(F.lit(c).alias("column_name"), text(c).alias("value")) for c in snapshots.columns])
+    values = (
+        snapshots.select(utc_date("landed_at").alias("day"), F.inline(entries))
+        .groupBy("day", "column_name", "value")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("first_day", F.min("day").over(Window.partitionBy("column_name", "value")))
+    )
+    blank = F.col("value") == F.when(F.col("column_name").isin(lists), "[]").otherwise("")
+    rows_where = lambda test: F.sum(F.when(test, F.col("n")).otherwise(0))
+    return values.groupBy("day", "column_name").agg(
+        F.sum("n").alias("rows"),
+        rows_where(F.col("value").isNull()).alias("nulls"),
+        rows_where(blank).alias("blanks"),
+        F.count("value").alias("distinct_values"),
+        F.count_if(F.col("value").isNotNull() & (F.col("day") == F.col("first_day"))).alias("new_values"),
+    )
+
+
 def landing_lag(snapshots: DataFrame) -> DataFrame:
     """Per landed file (poll, arrival): rows, whole seconds of delay, late flag."""
     files = snapshots.where(F.col("timestamp").isNotNull()).groupBy("timestamp", "landed_at").agg(

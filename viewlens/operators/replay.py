@@ -22,11 +22,11 @@ from viewlens.operators.layers import drop_invalid
 from viewlens.session import materialize
 
 
-def game_totals_at_refreshes(snapshots: DataFrame, refreshes: list[datetime], scale: str = "day", days: int = 7) -> DataFrame:
-    """Per (refresh, game): hours watched and peaks over the window trailing each refresh.
+def polls_at_refreshes(snapshots: DataFrame, refreshes: list[datetime], scale: str = "day", days: int = 7) -> DataFrame:
+    """Per refresh, and per poll and game in the window trailing it: streamers and viewers.
 
-    Input at refresh r is what had landed by r (``landed_at <= r``) and was polled
-    by r; silver rules and the recency admission apply as of r.
+    ``landed`` tells whether the rows had landed by the refresh (``landed_at <= r``). Only
+    polls up to the refresh count; silver rules and the recency admission apply as of r.
     """
     length = scale_length(scale)
     first, last = min(refreshes), max(refreshes)
@@ -44,12 +44,17 @@ def game_totals_at_refreshes(snapshots: DataFrame, refreshes: list[datetime], sc
     def visible(r):
         admitted = F.col("timestamp") >= F.date_trunc("day", r) - F.expr(f"INTERVAL {days} DAYS")
         in_window = F.col("timestamp") >= r - F.expr(f"INTERVAL {window_secs} SECONDS")
-        return (F.col("landed_at") <= r) & (F.col("timestamp") <= r) & in_window & admitted
+        return (F.col("timestamp") <= r) & in_window & admitted
 
-    routed = partials.select(
-        F.explode(F.filter(schedule, visible)).alias("as_of"), "timestamp", "game_id", "game_name", "streamers", "viewers"
-    )
-    gold = routed.groupBy("as_of", "timestamp", "game_id", "game_name").agg(
+    routed = partials.withColumn("as_of", F.explode(F.filter(schedule, visible)))
+    return routed.withColumn("landed", F.col("landed_at") <= F.col("as_of")).drop("landed_at")
+
+
+def game_totals_at_refreshes(snapshots: DataFrame, refreshes: list[datetime], scale: str = "day", days: int = 7) -> DataFrame:
+    """Per (refresh, game): hours watched and peaks over the window trailing each refresh, from
+    the rows that had landed by then."""
+    published = polls_at_refreshes(snapshots, refreshes, scale, days).where("landed")
+    gold = published.groupBy("as_of", "timestamp", "game_id", "game_name").agg(
         F.sum("streamers").alias("total_streamers"), F.sum("viewers").alias("total_viewer_count")
     )
     totals = gold.groupBy("as_of", "game_id", "game_name").agg(
@@ -62,6 +67,34 @@ def game_totals_at_refreshes(snapshots: DataFrame, refreshes: list[datetime], sc
     return totals.withColumn("rank_by_hours_watched", F.dense_rank().over(by_hours).cast("int"))
 
 
+def late_file_corrections(snapshots: DataFrame, refreshes: list[datetime], scale: str = "day") -> DataFrame:
+    """Each game's hours and rank as published at every refresh, and as they are once all files have landed.
+
+    Both rankings come from the same pass over the rows. A game that is in one of them only
+    has NULL in the other; ``correction`` reads NULL hours as 0.
+    """
+    totals = (
+        polls_at_refreshes(snapshots, refreshes, scale)
+        .groupBy("as_of", "game_id", "game_name")
+        .agg(
+            F.max("landed").alias("published"),
+            hours_watched(F.sum(F.when(F.col("landed"), F.col("viewers")))).alias("published_hours"),
+            hours_watched(F.sum("viewers")).alias("final_hours"),
+        )
+    )
+    rank = lambda hours, *within: F.dense_rank().over(Window.partitionBy("as_of", *within).orderBy(F.col(hours).desc_nulls_last())).cast("int")
+    return totals.select(
+        "as_of",
+        "game_id",
+        "game_name",
+        "published_hours",
+        "final_hours",
+        (F.coalesce("final_hours", F.lit(0)) - F.coalesce("published_hours", F.lit(0))).alias("correction"),
+        F.when(F.col("published"), rank("published_hours", "published")).alias("published_rank"),
+        rank("final_hours").alias("final_rank"),
+    )
+
+
 def rank_history(snapshots: DataFrame, refreshes: list[datetime], n: int = 100, scale: str = "day") -> DataFrame:
     """The first n rows of the game leaderboard after every refresh."""
     ranked = game_totals_at_refreshes(snapshots, refreshes, scale)

@@ -99,20 +99,22 @@ def request_mix(requests: DataFrame) -> DataFrame:
 def requested_series(silver: DataFrame, requests: DataFrame) -> DataFrame:
     """Answer every ``viewers`` request: the totals per snapshot from a week before it.
 
-    The window has no upper bound, so a request matches a suffix of the series.
-    Snapshot totals are first reduced per (timestamp[, name]); each request is
-    then expanded to the UTC days from its window start to the newest day and
-    equi-joined on day (and name), so the join emits only the rows it returns
-    plus at most one partial day per request.
+    The window has no upper bound, so a request matches a suffix of the series. Rows
+    older than every window are not read. Totals per poll are taken for the whole site,
+    and per name only for the names asked for; each request is then expanded to the UTC
+    days from its window start to the newest day and equi-joined on day (and name), so
+    the join emits only the rows it returns plus at most one partial day per request.
     """
     asks = requests.where(F.col("view") == "viewers").select(
         "request_id",
         (F.col("requested_at") - F.expr("INTERVAL 7 DAYS")).alias("start"),
         F.when(F.col("argument") != "", F.col("argument")).alias("name"),
     )
-    per_name = silver.groupBy("timestamp", "user_name").agg(F.sum("viewer_count").alias("v"))
-    site = per_name.groupBy("timestamp").agg(F.sum("v").alias("total_viewers"))
-    named = per_name.withColumnRenamed("v", "total_viewers")
+    silver = silver.where(F.col("timestamp") >= asks.select(F.min("start")).scalar())
+    total = F.sum("viewer_count").alias("total_viewers")
+    site = silver.groupBy("timestamp").agg(total)
+    names = asks.where(F.col("name").isNotNull()).select(F.col("name").alias("user_name")).distinct()
+    named = silver.join(names, "user_name", "left_semi").groupBy("timestamp", "user_name").agg(total)
     last_day = site.agg(F.max(F.to_date("timestamp")).alias("last_day"))
     first_day = F.to_date("start")
     days = asks.crossJoin(last_day).select(
@@ -121,12 +123,9 @@ def requested_series(silver: DataFrame, requests: DataFrame) -> DataFrame:
         "name",
         F.explode(F.when(first_day <= F.col("last_day"), F.sequence(first_day, F.col("last_day")))).alias("day"),
     )
-    # The site series has one row per poll (bounded by the history length, not by
-    # data volume), so it is broadcast to the requests. Named series join on
-    # (day, name), which spreads one busy day over many tasks.
     site_rows = (
         days.where(F.col("name").isNull())
-        .join(F.broadcast(site.withColumn("day", F.to_date("timestamp"))), "day")
+        .join(site.withColumn("day", F.to_date("timestamp")), "day")
         .where(F.col("timestamp") >= F.col("start"))
     )
     named_rows = (

@@ -52,6 +52,24 @@ def distinct_from_sketches(sketches: DataFrame) -> DataFrame:
     )
 
 
+def trailing_channels(sketches: DataFrame, days: int = 7) -> DataFrame:
+    """Per UTC day and game: rows, and an estimate of distinct channels, of the ``days`` days up to it.
+
+    ``sketches`` holds the summaries of single days. Each goes to the windows it is part of, up
+    to the newest day there is, where the sketches are merged.
+    """
+    newest = sketches.select(F.max("day")).scalar()
+    windows = F.explode(F.sequence(F.col("day"), F.least(F.date_add("day", days - 1), newest)))
+    return (
+        sketches.withColumn("day", windows)
+        .groupBy("day", "game_id")
+        .agg(
+            F.sum("observations").alias("observations"),
+            (F.hll_sketch_estimate(F.hll_union_agg("channels", True)) + F.max("empty_id")).alias("approx_channels"),
+        )
+    )
+
+
 def approx_distinct_streamers(week: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Per game: exact observations and an HLL estimate of distinct non-NULL channels,
     merged from per-day sketches."""

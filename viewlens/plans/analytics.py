@@ -139,6 +139,16 @@ def related_games(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audiences.related_games(history_silver(spark, tables_dir))
 
 
+def suggest_games(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to ten games for every channel that it has not streamed yet, closest to its own first."""
+    return audiences.suggest_games(history_silver(spark, tables_dir), tables.game_catalog(spark, tables_dir))
+
+
+def game_growth(spark: SparkSession, tables_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """Which games gained or lost hours since the week before, by more streams or by larger audiences."""
+    return history.game_growth(history_silver(spark, tables_dir), as_of)
+
+
 def streamer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Of the channels first seen on a day, the share live again on each later day."""
     return audiences.streamer_retention(history_silver(spark, tables_dir))
@@ -149,6 +159,11 @@ def snapshot_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.snapshot_sizes(tables.snapshots(spark, tables_dir))
 
 
+def profile_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily NULLs, blanks, distinct and new values of every landed column."""
+    return quality.profile_landing(tables.snapshots(spark, tables_dir))
+
+
 def landing_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delay between each poll and the arrival of its files."""
     return quality.landing_lag(tables.snapshots(spark, tables_dir))
@@ -252,3 +267,9 @@ def game_share_history(spark: SparkSession, tables_dir: str, start: AsOf = REPLA
     """The daily top-eight-plus-Other share chart after every scheduled refresh."""
     refreshes = refresh_schedule(to_instant(start), to_instant(end))
     return replay.share_history(tables.snapshots(spark, tables_dir), refreshes, 8, "day")
+
+
+def late_file_corrections(spark: SparkSession, tables_dir: str, start: AsOf = REPLAY_START, end: AsOf = REPLAY_END) -> DataFrame:
+    """How far each published daily game ranking was off because files landed late."""
+    refreshes = refresh_schedule(to_instant(start), to_instant(end))
+    return replay.late_file_corrections(tables.snapshots(spark, tables_dir), refreshes, "day")

@@ -12,8 +12,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewlens.functions.time import DASHBOARD_TIMESCALES, DEFAULT_AS_OF, scale_length, to_instant
+from viewlens.functions.time import DASHBOARD_TIMESCALES, DEFAULT_AS_OF, TIMESCALES, scale_length, to_instant
 from viewlens.operators import layers, metrics, rankings, serving
+from viewlens.session import materialize
 from viewlens.sources import tables
 
 AsOf = datetime | str | None
@@ -188,6 +189,22 @@ def rule_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return layers.rule_failures(tables.snapshots(spark, tables_dir))
 
 
+def views(spark: SparkSession, tables_dir: str, as_of: AsOf = DEFAULT_AS_OF, strict_user_id: bool = False) -> dict[str, DataFrame]:
+    """The eleven views behind the dashboard, by the name of their job.
+
+    Those of one window share its daily totals per game, which are computed once.
+    """
+    rows = silver(spark, tables_dir, as_of, strict_user_id)
+    found = {"latest_metrics": metrics.latest_metrics(rows), "unique_streamers": metrics.unique_streamers(rows)}
+    for scale in TIMESCALES:
+        recent = rankings.trailing(rows, scale, to_instant(as_of))
+        games = materialize(rankings.game_days(recent))
+        found[f"top_games_{scale}"] = rankings.rank_games(rankings.merge_game_days(games))
+        found[f"window_metrics_{scale}"] = metrics.merge_window_metrics(games)
+        found[f"top_streamers_{scale}"] = rankings.rank_streamers(rankings.merge_streamer_days(rankings.streamer_days(recent)))
+    return found
+
+
 def history_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every valid landed row whatever its age (no recency admission)."""
     return layers.silver_as_of(tables.snapshots(spark, tables_dir), days=None)

@@ -10,9 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewlens.functions.time import DEFAULT_AS_OF
 from viewlens.operators import layers, serving
+from viewlens.plans import dashboard
 from viewlens.session import configure, new_run_dir
 from viewlens.sources import landing, pages, schemas, tables
+from viewlens.streaming.audit import compare_views
+from viewlens.streaming.lake import Lake, write_view
 
 
 def capture_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,3 +58,14 @@ def reject_invalid_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_run_dir(spark, "rejected_requests")
     serving.reject_invalid_requests(tables.dashboard_requests(spark, tables_dir)).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out).select("request_id", "requested_at", "view", "timescale", F.col("argument"))
+
+
+def compare_rule_change(spark: SparkSession, tables_dir: str, as_of: dashboard.AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """Store the dashboard views as they are and as the strict user rule would make them, each
+    in a place of their own, and count the rows in which they differ."""
+    production, development = Lake(new_run_dir(spark, "production")), Lake(new_run_dir(spark, "development"))
+    for lake, strict in ((production, False), (development, True)):
+        views = dashboard.views(spark, tables_dir, as_of, strict_user_id=strict)
+        for name, view in views.items():
+            write_view(view, lake, name)
+    return compare_views(spark, production, development, views)

@@ -1,8 +1,11 @@
-"""Row accounting across the stored tables, so that a silent loss shows."""
+"""Checks of the stored tables: row accounting, so that a silent loss shows, and comparison of
+two versions of the dashboard views."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +13,7 @@ from pyspark.sql import functions as F
 from viewlens.functions.time import utc_date
 from viewlens.operators import layers
 from viewlens.sources.schemas import PARTITION_COLUMN
-from viewlens.streaming.lake import Lake, read_layer
+from viewlens.streaming.lake import Lake, read_layer, read_view_named
 
 COUNTS = ("landed", "not_admitted", "bronze", "invalid", "silver", "silver_viewers", "gold_viewers")
 
@@ -47,3 +50,27 @@ def reconcile_layers(
         & (F.col("silver_viewers") == F.col("gold_viewers"))
     )
     return days_.withColumn("balanced", balanced)
+
+
+def compare_views(spark: SparkSession, production: Lake, development: Lake, names: Iterable[str]) -> DataFrame:
+    """Per stored view: rows in each version, and rows without a partner in the other.
+
+    The versions are compared as collections of whole rows: a row repeated more often in one
+    counts there for the difference, and NULL equals NULL. Equal rows are counted together
+    before the shuffle.
+    """
+
+    def compare(name: str) -> DataFrame:
+        sides = [read_view_named(spark, lake, name) for lake in (production, development)]
+        columns = sides[0].columns
+        both = sides[0].withColumn("__side", F.lit(1)).unionByName(sides[1].withColumn("__side", F.lit(-1)))
+        rows = both.groupBy(*columns).agg(F.count_if(F.col("__side") == 1).alias("p"), F.count_if(F.col("__side") == -1).alias("d"))
+        total = lambda count: F.coalesce(F.sum(count), F.lit(0))
+        return rows.agg(
+            total(F.col("p")).alias("production_rows"),
+            total(F.col("d")).alias("development_rows"),
+            total(F.greatest(F.col("p") - F.col("d"), F.lit(0))).alias("only_production"),
+            total(F.greatest(F.col("d") - F.col("p"), F.lit(0))).alias("only_development"),
+        ).select(F.lit(name).alias("view"), "*")
+
+    return reduce(DataFrame.unionByName, [compare(name) for name in names])

@@ -85,6 +85,12 @@ def approx_channels(spark: SparkSession, lake: Lake, since) -> DataFrame:
     return sketches.distinct_from_sketches(read_layer(spark, lake, "channel_sketches", since=since))
 
 
+def weekly_active_channels(spark: SparkSession, lake: Lake, days: int = 7) -> DataFrame:
+    """Per day and game: rows and distinct channels of the ``days`` days up to it, from the stored daily sketches alone."""
+    stored = read_layer(spark, lake, "channel_sketches").withColumnRenamed(schemas.PARTITION_COLUMN, "day")
+    return sketches.trailing_channels(stored, days)
+
+
 def peak_key() -> F.Column:
     """Orders a game's candidate peaks: largest audience, earliest, smallest stream and channel."""
     return F.struct(

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewlens.functions.time import DASHBOARD_TIMESCALES
+from viewlens.functions.time import DASHBOARD_TIMESCALES, window_start
 from viewlens.operators import rankings, serving
 from viewlens.streaming.lake import Lake, read_layer, read_view
 
@@ -70,7 +70,10 @@ def serve_requests(spark: SparkSession, lake: Lake, requests: DataFrame) -> Data
         "request_id", "view", "timescale", "position", F.col("user_name").alias("label"),
         F.lit(None).cast("bigint").alias("value"), F.lit(None).cast("timestamp").alias("timestamp"),
     )
-    series = serving.requested_series(read_layer(spark, lake, "silver"), valid).join(
+    # A series reaches back a week from its request; older days of silver are not read.
+    (first,) = valid.where(F.col("view") == "viewers").agg(F.min("requested_at")).first()
+    silver = read_layer(spark, lake, "silver", since=first and window_start(first, "week"))
+    series = serving.requested_series(silver, valid).join(
         valid.select("request_id", "view", "timescale"), "request_id"
     ).select(
         "request_id", "view", "timescale", F.lit(None).cast("int").alias("position"), "label",
