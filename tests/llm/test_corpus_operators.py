@@ -8,6 +8,7 @@ import itertools
 import os
 import time
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -171,6 +172,40 @@ def test_edited_passages_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(k, k % 3) for k in range(900)}
 
 
+def shingle_counts(words):
+    return Counter(tuple(words[k : k + 5]) for k in range(len(words) - 4))
+
+
+def test_leaks_equal_a_comparison_of_all_windows(spark, monkeypatch):
+    # Items begin alike. Passages have words swapped, put in and left out, up to eight at once.
+    monkeypatch.setattr(decontamination, "COMMON", 3)
+    random = np.random.default_rng(8)
+    begin = [f"question{k}" for k in range(12)]
+    items = [begin + [f"item{i}x{k}" for k in range(int(random.integers(30, 200)))] for i in range(12)]
+    rows = []
+    for d in range(240):
+        words = list(items[d % 12])
+        for e in range(int(random.integers(1, 4))):
+            at, size = int(random.integers(0, len(words))), int(random.integers(1, 9))
+            new = [f"new{d}x{e}x{k}" for k in range(size)]
+            words[at : at + (size if random.random() < 0.6 else 0)] = new if random.random() < 0.6 else []
+        rows.append((d, " ".join([f"own{d}x{k}" for k in range(int(random.integers(0, 40)))] + words + begin)))
+    similar = set()
+    for d, text in rows:
+        words = text.split()
+        for i, item in enumerate(items):
+            whole = shingle_counts(item)
+            for first in range(len(words)):
+                window = shingle_counts(words[first : first + len(item)])
+                if (window & whole).total() >= 0.8 * (window | whole).total():
+                    similar.add((d, i))
+                    break
+    bench = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.benchmark_leaks(docs(spark, rows), bench).collect()}
+    assert len(similar) > 60 and found <= similar
+    assert len(found) >= 0.95 * len(similar)
+
+
 def test_quotations_are_linked_and_removed(spark):
     # A chat made up for the test.
     rows = [

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewlens.llm.shared import stored, text_or_empty
@@ -21,6 +21,8 @@ BLOCKS = 20
 RADIUS = BLOCKS - 1
 # A window is also tried this many words before and after where a shared shingle puts it.
 SHIFTS = 2
+# Shingles of more items than this are looked up only as far as an item's others don't suffice.
+COMMON = 100
 # One bit in each of four counters of 15 bits, side by side in a long.
 COUNTERS = 1 | 1 << 15 | 1 << 30 | 1 << 45
 
@@ -67,14 +69,33 @@ def numbered(shingles: Column) -> Column:
     return F.transform(ordered, lambda h, i: F.xxhash64(h, i - F.array_position(ordered, h)))
 
 
+def misses(n: int, least: float) -> int:
+    """How many of ``n`` shingles a window similar enough to an item of as many can lack."""
+    return n - math.ceil(2 * n * least / (1 + least) - 1e-9)
+
+
 def safe_stride(lengths: list[int], least: float) -> int:
     """The widest step, up to 4, at which a window similar enough to an item still shares a
     shingle: it shares all but so few that not every one of the places read can miss."""
+    return max([s for s in (2, 3, 4) if all(m // s > misses(m, least) for n in lengths for m in range(n - misses(n, least), n + 1))], default=1)
 
-    def misses(n: int) -> int:
-        return n - math.ceil(2 * n * least / (1 + least) - 1e-9)
 
-    return max([s for s in (2, 3, 4) if all(m // s > misses(m) for n in lengths for m in range(n - misses(n), n + 1))], default=1)
+def shingle_places(items: DataFrame, stride: int, least: float) -> DataFrame:
+    """Where each item has which shingle, without common shingles that the item can spare.
+
+    Of the shingles read at every ``stride``-th word of a similar window, some more are shared
+    than the one that is needed. So many of an item's places, those of the commonest shingles
+    first, are left out: a phrase that thousands of items begin with would bring each of them
+    to every document with that phrase.
+    """
+    places = items.select("item_key", "length", F.posexplode("shingles").alias("place", "shingle")).distinct()
+    common = places.groupBy("shingle").agg(F.count(F.lit(1)).alias("items")).filter(F.col("items") > COMMON)
+    places = places.join(common, "shingle", "left")
+    lacking = F.col("length") - F.ceil(2 * F.col("length") * least / (1 + least) - 1e-9)
+    spare = F.floor((F.col("length") - lacking) / stride) - lacking - 1
+    rank = F.row_number().over(Window.partitionBy("item_key", "length").orderBy(F.desc_nulls_last("items"), "place"))
+    ranked = places.withColumn("rank", rank)
+    return ranked.filter(F.col("items").isNull() | (F.col("rank") > spare)).select("shingle", "item_key", "length", "place")
 
 
 def blocks(fingerprint: str) -> Column:
@@ -101,32 +122,33 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_
     than five words match only documents of just these words; items without words match none.
 
     A window can be similar only if it shares most shingles with the item, so reading every
-    few words (see ``safe_stride``) meets a shared one. It tells how window and item are
-    aligned, up to ``SHIFTS`` words put in or left out before it. The SimHash fingerprints
-    of these item-sized windows are joined to those of the items of that length block by
+    few words (see ``safe_stride``) meets a shared one. It tells which item to compare, and
+    how window and item are aligned, up to ``SHIFTS`` words put in or left out before it. The
+    SimHash fingerprints of these item-sized windows are joined to that of the item block by
     block, which finds all within ``RADIUS`` bits, and the shingles of these pairs are
-    compared exactly. Only ids, hashes and the texts of documents with a shared shingle are
-    shuffled.
+    compared exactly. Items of equal shingles are looked for once. Only ids, hashes and the
+    texts of documents with a shared shingle are shuffled.
     """
     whole = benchmark.select("item_id", words_of(text_or_empty()).alias("words"))
     part = F.explode(F.transform(F.sequence(F.lit(1), F.greatest(F.size("words"), F.lit(1)), F.lit(ITEM_WORDS)), lambda s: F.slice("words", s, ITEM_WORDS)))
     items = whole.select("item_id", part.alias("words")).filter("size(words) > 0").withColumn("shingles", shingle_hashes("words"))
     items = items.select("item_id", "shingles", F.size("shingles").alias("length")).withColumn("item_print", simhash("shingles"))
-    items = stored(items.withColumn("item_set", numbered(F.col("shingles"))), "benchmark-items")
-    places = items.select(F.posexplode("shingles").alias("place", "shingle"), "length").groupBy("shingle")
-    places = stored(places.agg(F.collect_set(F.struct("length", "place")).alias("places")), "benchmark-shingles")
-    stride = safe_stride([n for (n,) in items.select("length").distinct().collect()], least)
+    items = items.withColumn("item_set", numbered(F.col("shingles"))).withColumn("item_key", F.xxhash64("shingles"))
+    items = stored(items, "benchmark-items")
+    lengths = [n for (n,) in items.select("length").distinct().collect()]
+    stride = safe_stride(lengths, least)
+    places = stored(shingle_places(items, stride, least), "benchmark-shingles")
 
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     worded = keyed.select("doc_id", "text_hash", words_of(text_or_empty()).alias("words"))
     # The hashes are made inside the generator: as a column, they would be made again to test
     # that the array is not empty.
     starts = worded.select("doc_id", "text_hash", F.posexplode(shingle_hashes("words", stride)).alias("at", "shingle"))
-    starts = starts.join(places, "shingle").select("doc_id", "text_hash", "at", F.explode("places").alias("item"))
+    compared = ["doc_id", "text_hash", "item_key", "length"]
     shift = F.explode(F.array(*map(F.lit, range(-SHIFTS, SHIFTS + 1)))).alias("shift")
-    starts = starts.select("doc_id", "text_hash", (F.col("at") * stride - F.col("item.place")).alias("aligned"), "item.length").distinct()
-    starts = starts.select("doc_id", "text_hash", "length", "aligned", shift)
-    starts = starts.select("doc_id", "text_hash", "length", F.greatest(F.col("aligned") + F.col("shift"), F.lit(0)).alias("first_word"))
+    starts = starts.join(places, "shingle").select(*compared, (F.col("at") * stride - F.col("place")).alias("aligned")).distinct()
+    starts = starts.select(*compared, "aligned", shift)
+    starts = starts.select(*compared, F.greatest(F.col("aligned") + F.col("shift"), F.lit(0)).alias("first_word"))
     starts = stored(starts.distinct(), "window-starts")
 
     at = starts.groupBy(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).agg(F.lit(1).alias("one"))
@@ -135,13 +157,13 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_
     near = near.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), shingle_hashes("words").alias("shingles"))
     near = stored(near, "near-texts")
     windows = near.join(starts, near["id"].eqNullSafe(starts["doc_id"]) & (near["hash"] == starts["text_hash"])).select(
-        "doc_id", "text_hash", "first_word", "length", F.slice("shingles", F.col("first_word") + 1, F.col("length")).alias("shingles")
+        *compared, "first_word", F.slice("shingles", F.col("first_word") + 1, F.col("length")).alias("shingles")
     )
     windows = windows.withColumn("window_print", simhash("shingles")).withColumn("window_set", numbered(F.col("shingles"))).drop("shingles")
 
     differing = F.col("window_print").bitwiseXOR(F.col("item_print"))
     pairs = windows.withColumn("block", blocks("window_print")).join(
-        items.select("item_id", "length", "item_print", "item_set", blocks("item_print").alias("block")), ["length", "block"]
+        items.select("item_id", "item_key", "length", "item_print", "item_set", blocks("item_print").alias("block")), ["item_key", "length", "block"]
     )
     shared = F.size(F.array_intersect("window_set", "item_set"))
     similarity = shared / (F.size("window_set") + F.size("item_set") - shared)
