@@ -19,8 +19,10 @@ ITEM_WORDS = 8_000
 # over 14.
 BLOCKS = 20
 RADIUS = BLOCKS - 1
-# A window is also tried this many words before and after where a shared shingle puts it.
+# A window is also tried up to this many words before and after where a shared shingle puts it,
 SHIFTS = 2
+# and at this many steps on either side, up to as many words as a similar window can lack.
+STEPS = 4
 # Shingles of more items than this are looked up only as far as an item's others don't suffice.
 COMMON = 100
 # One bit in each of four counters of 15 bits, side by side in a long.
@@ -80,6 +82,11 @@ def safe_stride(lengths: list[int], least: float) -> int:
     return max([s for s in (2, 3, 4) if all(m // s > misses(m, least) for n in lengths for m in range(n - misses(n, least), n + 1))], default=1)
 
 
+def lacking(least: float) -> Column:
+    """``misses`` of the column ``length``."""
+    return F.col("length") - F.ceil(2 * F.col("length") * least / (1 + least) - 1e-9)
+
+
 def shingle_places(items: DataFrame, stride: int, least: float) -> DataFrame:
     """Where each item has which shingle, without common shingles that the item can spare.
 
@@ -91,8 +98,7 @@ def shingle_places(items: DataFrame, stride: int, least: float) -> DataFrame:
     places = items.select("item_key", "length", F.posexplode("shingles").alias("place", "shingle")).distinct()
     common = places.groupBy("shingle").agg(F.count(F.lit(1)).alias("items")).filter(F.col("items") > COMMON)
     places = places.join(common, "shingle", "left")
-    lacking = F.col("length") - F.ceil(2 * F.col("length") * least / (1 + least) - 1e-9)
-    spare = F.floor((F.col("length") - lacking) / stride) - lacking - 1
+    spare = F.floor((F.col("length") - lacking(least)) / stride) - lacking(least) - 1
     rank = F.row_number().over(Window.partitionBy("item_key", "length").orderBy(F.desc_nulls_last("items"), "place"))
     ranked = places.withColumn("rank", rank)
     return ranked.filter(F.col("items").isNull() | (F.col("rank") > spare)).select("shingle", "item_key", "length", "place")
@@ -123,7 +129,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_
 
     A window can be similar only if it shares most shingles with the item, so reading every
     few words (see ``safe_stride``) meets a shared one. It tells which item to compare, and
-    how window and item are aligned, up to ``SHIFTS`` words put in or left out before it. The
+    how window and item are aligned but for words put in or left out, for which windows around
+    that place are tried as well: all near it, and some as far as a similar one can lie. The
     SimHash fingerprints of these item-sized windows are joined to that of the item block by
     block, which finds all within ``RADIUS`` bits, and the shingles of these pairs are
     compared exactly. Items of equal shingles are looked for once. Only ids, hashes and the
@@ -145,7 +152,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_
     # that the array is not empty.
     starts = worded.select("doc_id", "text_hash", F.posexplode(shingle_hashes("words", stride)).alias("at", "shingle"))
     compared = ["doc_id", "text_hash", "item_key", "length"]
-    shift = F.explode(F.array(*map(F.lit, range(-SHIFTS, SHIFTS + 1)))).alias("shift")
+    far = [F.round(lacking(least) * k / STEPS).cast("int") for k in range(-STEPS, STEPS + 1) if k]
+    shift = F.explode(F.array_distinct(F.array(*map(F.lit, range(-SHIFTS, SHIFTS + 1)), *far))).alias("shift")
     starts = starts.join(places, "shingle").select(*compared, (F.col("at") * stride - F.col("place")).alias("aligned")).distinct()
     starts = starts.select(*compared, "aligned", shift)
     starts = starts.select(*compared, F.greatest(F.col("aligned") + F.col("shift"), F.lit(0)).alias("first_word"))
