@@ -159,7 +159,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_
     starts = starts.select(*compared, F.greatest(F.col("aligned") + F.col("shift"), F.lit(0)).alias("first_word"))
     starts = stored(starts.distinct(), "window-starts")
 
-    at = starts.groupBy(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).agg(F.lit(1).alias("one"))
+    # Stored, these few ids have a known size: small ones are broadcast, and the texts stay in place.
+    at = stored(starts.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).distinct(), "documents-with-starts")
     near = keyed.join(at, keyed["doc_id"].eqNullSafe(at["id"]) & (keyed["text_hash"] == at["hash"]), "left_semi")
     near = near.dropDuplicates(["doc_id", "text_hash"]).withColumn("words", words_of(text_or_empty()))
     near = near.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), shingle_hashes("words").alias("shingles"))
