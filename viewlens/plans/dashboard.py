@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlens.functions.time import DASHBOARD_TIMESCALES, DEFAULT_AS_OF, TIMESCALES, scale_length, to_instant
-from viewlens.operators import layers, metrics, rankings, serving
+from viewlens.operators import layers, metrics, rankings, result_cache, serving
 from viewlens.session import materialize
 from viewlens.sources import tables
 
@@ -184,6 +184,16 @@ def request_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return serving.request_mix(tables.dashboard_requests(spark, tables_dir))
 
 
+def replay_result_cache(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which logged requests the two-hour result cache answers, and which cost a query."""
+    return result_cache.replay_cache(tables.dashboard_requests(spark, tables_dir)).select("request_id", "hit", "runs_query")
+
+
+def answer_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How old the figures were that each logged request was shown."""
+    return result_cache.answer_freshness(tables.dashboard_requests(spark, tables_dir), tables.snapshots(spark, tables_dir))
+
+
 def rule_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Violations of each named data-quality rule over every landed row."""
     return layers.rule_failures(tables.snapshots(spark, tables_dir))
