@@ -3,6 +3,8 @@ channels that keep streaming, and hours that failed polls left uncounted."""
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,11 @@ from viewlens.functions.measures import SAMPLE_MINUTES
 from viewlens.functions.time import utc_date
 from viewlens.session import materialize
 
+# Similarities that one task holds at once, at 8 bytes each.
+BLOCK_CELLS = 8_000_000
+# Sets of games, about, that are scored together against a block of games.
+SETS_PER_PART = 50_000
+
 
 def channel_games(silver: DataFrame) -> DataFrame:
     """Each channel with each game it streamed, once."""
@@ -48,18 +55,63 @@ def suggest_games(silver: DataFrame, catalog: DataFrame, n: int = 10) -> DataFra
     """
     sets = channel_games(silver).groupBy("user_id").agg(F.array_sort(F.collect_list("game_id")).alias("games"))
     sets = materialize(sets.select("user_id", "games", F.sha2(F.to_json("games"), 256).alias("set")))
-    streamed = sets.groupBy("set").agg(F.first("games").alias("games")).select("set", F.explode("games").alias("game"))
-    pairs = materialize(related_games(silver).select("game_a", "game_b", "similarity"))
-    either_way = pairs.toDF("game", "other", "similarity").union(pairs.select("game_b", "game_a", "similarity"))
-    scores = streamed.join(either_way, "game").groupBy("set", F.col("other").alias("game")).agg(F.sum("similarity").alias("score"))
-    best_first = Window.partitionBy("set").orderBy(F.round("score", 9).desc(), "game")
-    unseen = scores.join(streamed, ["set", "game"], "left_anti").withColumn("position", F.row_number().over(best_first))
+    streamed = sets.groupBy("set").agg(F.first("games").alias("games"))
     names = catalog.select(F.col("game_id").alias("game"), F.col("name").alias("game_name"))
     # Stored, so that the join can split the channels of a very common set.
-    best = materialize(unseen.where(F.col("position") <= n).join(names, "game", "left"))
+    best = materialize(closest_games(streamed, related_games(silver), n).join(names, "game", "left"))
     return sets.join(best, "set").select("user_id", "position", F.col("game").alias("game_id"), "game_name", "score")
 
 
+def closest_games(streamed: DataFrame, related: DataFrame, n: int) -> DataFrame:
+    """The ``n`` best-scored games outside each set of ``streamed (set, games)``, with ``position`` and ``score``.
+
+    Nearly every game is related to some game of a set, so scores are never rows of their own:
+    a task adds up those of many sets for a block of games, and only the best of each block
+    are shuffled. Blocks get narrower as games get more, which bounds a task's memory.
+    """
+    streamed = materialize(streamed)
+    # One row per game. Numbers follow the order of ids, by which ties are settled.
+    games = streamed.select(F.explode("games").alias("game")).distinct()
+    games = materialize(games.select("game", (F.row_number().over(Window.orderBy("game")) - 1).alias("number")))
+    n_games = max(games.count(), 1)
+    width = max(BLOCK_CELLS // n_games, 1)
+    blocks, parts = -(-n_games // width), max(-(-streamed.count() // SETS_PER_PART), 1)
+    number = lambda name: games.select(F.col("game").alias(f"game_{name}"), F.col("number").alias(name))
+    pairs = materialize(related.join(number("a"), "game_a").join(number("b"), "game_b").select("a", "b", "similarity"))
+    either_way = pairs.toDF("game", "other", "similarity").union(pairs.select("b", "a", "similarity"))
+    rows = either_way.groupBy(F.floor(F.col("other") / width).cast("int").alias("block"), "game").agg(
+        F.collect_list("other").alias("others"), F.collect_list("similarity").alias("similarity")
+    )
+    rows = rows.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    sets = streamed.select("set", F.explode("games").alias("game")).join(games, "game")
+    sets = sets.groupBy("set").agg(F.array_sort(F.collect_list("number")).alias("games"))
+    sets = sets.withColumn("part", F.pmod(F.xxhash64("set"), F.lit(parts)).cast("int"))
+    sets = sets.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+
+    def best_of_block(key: tuple, sets: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+        first = int(key[0]) * width
+        similarity = np.zeros((n_games, min(width, n_games - first)))
+        for game, others, values in zip(rows["game"], rows["others"], rows["similarity"]):
+            similarity[game, others - first] = values
+        found = []
+        for name, own in zip(sets["set"], sets["games"]):
+            scores = similarity[own].sum(axis=0)
+            scores[own[(own >= first) & (own < first + width)] - first] = 0
+            rounded = scores.round(9)
+            least = np.partition(rounded, -n)[-n] if len(rounded) > n else 0
+            at = np.flatnonzero((scores > 0) & (rounded >= least))
+            at = at[np.argsort(-rounded[at], kind="stable")][:n]
+            found.append((name, at + first, scores[at]))
+        best = pd.DataFrame(found, columns=["set", "number", "score"])
+        return best.explode(["number", "score"]).dropna().astype({"number": "int32", "score": "float64"})
+
+    keys = ("block", "part")
+    best = sets.groupBy(*keys).cogroup(rows.groupBy(*keys)).applyInPandas(best_of_block, "set string, number int, score double")
+    best_first = Window.partitionBy("set").orderBy(F.round("score", 9).desc(), "number")
+    best = best.withColumn("position", F.row_number().over(best_first)).where(F.col("position") <= n)
+    return best.join(games, "number").select("set", "game", "position", "score")
+
+
 def streamer_retention(silver: DataFrame) -> DataFrame:
     """Per day on which channels were first seen, and number of days since: how many were live again.
 
