@@ -230,3 +230,16 @@ def test_upserts_store_only_touched_buckets(spark):
         folders = matching_paths(spark, f"{lake.table(table)}/batch=*/version=*/bucket=*")
         per_batch = [sum(f"/batch={batch}/" in f for f in folders) for batch in range(3)]
         assert per_batch[0] > 20 and per_batch[1:] == [1, 1]
+
+
+def test_many_new_files_recompute_a_date_once(spark, monkeypatch):
+    monkeypatch.setattr(pipeline, "MAX_FILES_PER_BATCH", 1)
+    root, lake = new_run_dir(spark, "landing"), Lake(new_run_dir(spark, "lake"))
+    polls = [datetime(2024, 1, 10, hour, tzinfo=UTC) for hour in (8, 9, 10)]
+    for poll in polls:
+        landing.write_snapshots(captured(spark, [{"stream_id": "a", "viewer_count": 4, "timestamp": poll}]), root)
+        pipeline.ingest_bronze(spark, root, lake, datetime(2024, 1, 10, 12, tzinfo=UTC))
+    pipeline.refine_silver(spark, lake)
+    pipeline.update_gold(spark, lake)
+    assert sorted(r.timestamp.hour for r in read_layer(spark, lake, "gold").collect()) == [8, 9, 10]
+    assert len(matching_paths(spark, f"{lake.table('gold')}/version=*")) == 1

@@ -120,9 +120,10 @@ def maintain_by_date(
 ) -> list:
     """Keep each target equal to its function of ``source`` per date, driven by the source's new rows.
 
-    For each micro-batch of new source rows, the distinct dates it touches (a short
-    list: one per day of poll history in the batch) are recomputed from the stored
-    source and written as a new version of those dates.
+    The distinct dates that new source rows touch (a short list: one per day of poll
+    history) are recomputed from the stored source and written as a new version of those
+    dates. All new files make one micro-batch, of which only the dates are read: with
+    several, each would recompute the same dates in full.
     """
 
     def refresh_dates(batch: DataFrame, batch_id: int) -> None:
@@ -137,7 +138,7 @@ def maintain_by_date(
             write_dates(out, lake.table(target))
 
     query = (
-        stream_layer(spark, lake, source, MAX_FILES_PER_BATCH)
+        stream_layer(spark, lake, source)
         .writeStream.foreachBatch(refresh_dates)
         .option("checkpointLocation", lake.checkpoint(next(iter(targets))))
         .trigger(availableNow=True)
