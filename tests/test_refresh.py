@@ -243,3 +243,16 @@ def test_many_new_files_recompute_a_date_once(spark, monkeypatch):
     pipeline.update_gold(spark, lake)
     assert sorted(r.timestamp.hour for r in read_layer(spark, lake, "gold").collect()) == [8, 9, 10]
     assert len(matching_paths(spark, f"{lake.table('gold')}/version=*")) == 1
+
+
+def test_new_copies_are_compared_once(spark, monkeypatch):
+    root, lake = new_run_dir(spark, "landing"), Lake(new_run_dir(spark, "live"))
+    compared, copies = spark.sparkContext.accumulator(0), live.preferred_copies
+    counted = F.udf(lambda _: compared.add(1) or True, "boolean").asNondeterministic()
+    monkeypatch.setattr(live, "preferred_copies", lambda rows: copies(rows.where(counted("stream_id"))))
+    poll = datetime(2024, 1, 10, 8, tzinfo=UTC)
+    for streams in ("ab", "bcd"):
+        landing.write_snapshots(captured(spark, [{"stream_id": s, "viewer_count": 4, "timestamp": poll} for s in streams]), root)
+        live.update_dedup(spark, root, lake)
+    assert compared.value == 5
+    assert sorted(r.stream_id for r in live.read_dedup(spark, lake).collect()) == ["a", "b", "c", "d"]

@@ -165,7 +165,8 @@ def update_dedup(spark: SparkSession, landing: str, lake: Lake) -> list:
             return
         fresh = preferred_copies(batch)
         if done:
-            days = [r[0] for r in fresh.select(F.to_date("timestamp")).distinct().collect()]
+            # Of the batch itself: asking for those of ``fresh`` would shuffle every row a second time.
+            days = [r[0] for r in batch.select(F.to_date("timestamp")).distinct().collect()]
             seen = spark.read.parquet(*done.values()).where(F.to_date("timestamp").isin(days))
             if days:
                 seen = seen.where(F.col("timestamp") >= F.lit(min(days)).cast("timestamp"))
