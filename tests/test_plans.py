@@ -8,7 +8,8 @@ from viewlens.operators import layers
 from viewlens.plans import dashboard
 from viewlens.session import new_run_dir
 from viewlens.sources import tables
-from viewlens.streaming.lake import Lake, read_layer
+from viewlens.streaming import live
+from viewlens.streaming.lake import Lake, read_layer, write_batch
 
 
 def plan(df) -> str:
@@ -39,3 +40,11 @@ def test_stored_layers_prune_dates(spark, sf001):
     text = recent._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(snapshot_date" in text and "2024-03-09" in text
     assert recent.select("snapshot_date").distinct().count() == 2
+
+
+def test_single_observations_are_not_shuffled(spark, sf001):
+    lake = Lake(new_run_dir(spark, "lake"))
+    rows = layers.to_silver(tables.snapshots(spark, sf001), keep=("landed_at",)).dropDuplicates(["timestamp", "stream_id"])
+    write_batch(rows.select(*live.DEDUP_COLUMNS), lake.table("dedup"), 0)
+    singles = plan(live.read_dedup(spark, lake)).split("SortAggregate")[0]
+    assert "LeftAnti, BuildRight" in singles and "Exchange hashpartitioning" not in singles

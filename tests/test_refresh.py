@@ -132,6 +132,19 @@ def test_first_landed_copy_is_kept_in_any_order(spark):
     assert [(r.landed_at.hour, r.viewer_count) for r in live.read_dedup(spark, lake).collect()] == [(12, 1)]
 
 
+def test_repeats_within_and_across_files_are_stored_once(spark):
+    root, lake = new_run_dir(spark, "landing"), Lake(new_run_dir(spark, "lake"))
+    at = datetime(2024, 1, 10, 10, tzinfo=UTC)
+    # Of "b", the second file has two copies and the first one has another; "c" is new and repeated.
+    for hour, streams in ((12, "ab"), (13, "bbccd")):
+        rows = [{"stream_id": s, "viewer_count": n, "timestamp": at} for n, s in enumerate(streams)]
+        captured(spark, rows).withColumn("landed_at", F.lit(at.replace(hour=hour))).write.mode("append").parquet(root)
+        live.update_dedup(spark, root, lake)
+    stored = spark.read.parquet(lake.table("dedup"))
+    assert sorted((r.stream_id, r.landed_at.hour, r.viewer_count) for r in stored.collect()) == [("a", 12, 0), ("b", 12, 1), ("c", 13, 3), ("d", 13, 4)]
+    assert live.read_dedup(spark, lake).count() == 4
+
+
 def test_compaction_keeps_rows_one_folder_per_day(spark, sf001):
     from viewlens.sources import tables
 

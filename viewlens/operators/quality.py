@@ -9,6 +9,7 @@ from pyspark.sql.types import ArrayType
 
 from viewlens.functions.measures import hours_watched
 from viewlens.functions.time import utc_date
+from viewlens.session import new_run_dir
 
 # A poll is expected every 15 minutes; a break longer than this is a gap.
 POLL_SECONDS = 900
@@ -17,6 +18,27 @@ GAP_SECONDS = 20 * 60
 LATE_SECONDS = 3600
 
 
+def observation_hash() -> F.Column:
+    """Equal for all copies of one observation: a hash of its (poll, stream)."""
+    return F.xxhash64("timestamp", "stream_id")
+
+
+def repeated_observations(rows: DataFrame, seen: DataFrame | None = None) -> DataFrame:
+    """Hashes of the observations that occur more than once in ``rows``, or in both ``rows`` and ``seen``.
+
+    Few observations are repeated, so only their hashes are shuffled to find them. The
+    result is stored: its size is then known, and while it is small, whole rows are compared
+    with it where they are.
+    """
+    keys = rows.select(observation_hash().alias("key"), F.lit(1).alias("new"))
+    if seen is not None:
+        keys = keys.unionAll(seen.select(observation_hash(), F.lit(0)))
+    counts = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.max("new").alias("new"))
+    folder = new_run_dir(rows.sparkSession, "repeated")
+    counts.where("n > 1 AND new = 1").select("key").write.parquet(folder)
+    return rows.sparkSession.read.schema("key long").parquet(folder)
+
+
 def duplicate_observations(snapshots: DataFrame) -> DataFrame:
     """(timestamp, stream_id) pairs listed more than once: copies, landings, identical or not.
 

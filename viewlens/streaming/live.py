@@ -14,12 +14,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlens.functions.measures import sum_hours
 from viewlens.operators import broadcasts, layers, sketches
-from viewlens.operators.quality import COPY_TIE_BREAKS
+from viewlens.operators.quality import COPY_TIE_BREAKS, observation_hash, repeated_observations
 from viewlens.sources import schemas
 from viewlens.streaming.lake import (
     Lake,
@@ -163,17 +165,22 @@ def update_dedup(spark: SparkSession, landing: str, lake: Lake) -> list:
         done = stored_batches(spark, path)
         if batch_id in done:
             return
-        fresh = preferred_copies(batch)
+        seen = None
         if done:
-            # Of the batch itself: asking for those of ``fresh`` would shuffle every row a second time.
             days = [r[0] for r in batch.select(F.to_date("timestamp")).distinct().collect()]
             seen = spark.read.parquet(*done.values()).where(F.to_date("timestamp").isin(days))
             if days:
                 seen = seen.where(F.col("timestamp") >= F.lit(min(days)).cast("timestamp"))
-            seen = seen.select(F.col("timestamp").alias("at"), F.col("stream_id").alias("id"), copy_preference().alias("stored"))
+        repeated = repeated_observations(batch, seen)
+        is_repeated = observation_hash() == F.col("key")
+        fresh = preferred_copies(batch.join(repeated, is_repeated, "left_semi"))
+        if seen is not None:
+            stored = seen.join(repeated, is_repeated, "left_semi")
+            stored = stored.select(F.col("timestamp").alias("at"), F.col("stream_id").alias("id"), copy_preference().alias("stored"))
             same = (F.col("timestamp") == F.col("at")) & (F.col("stream_id") == F.col("id"))
-            fresh = fresh.join(seen, same & (F.col("stored") <= copy_preference()), "left_anti")
-        write_batch(fresh, path, batch_id)
+            fresh = fresh.join(stored, same & (F.col("stored") <= copy_preference()), "left_anti")
+        single = batch.join(repeated, is_repeated, "left_anti").select(*DEDUP_COLUMNS)
+        write_batch(single.unionByName(fresh), path, batch_id)
 
     query = (
         rows.writeStream.foreachBatch(store)
@@ -191,7 +198,10 @@ def preferred_copies(rows: DataFrame) -> DataFrame:
 
 def read_dedup(spark: SparkSession, lake: Lake) -> DataFrame:
     """One row per (poll, stream): the copy that landed first."""
-    return preferred_copies(spark.read.parquet(*stored_batches(spark, lake.table("dedup")).values()))
+    rows = spark.read.parquet(*stored_batches(spark, lake.table("dedup")).values())
+    repeated = repeated_observations(rows)
+    is_repeated = observation_hash() == F.col("key")
+    return rows.join(repeated, is_repeated, "left_anti").unionByName(preferred_copies(rows.join(repeated, is_repeated, "left_semi")))
 
 
 def hourly_game_windows(silver_stream: DataFrame, lateness: str = WINDOW_LATENESS) -> DataFrame:
