@@ -42,6 +42,16 @@ def test_stored_layers_prune_dates(spark, sf001):
     assert recent.select("snapshot_date").distinct().count() == 2
 
 
+def test_date_folders_are_written_without_sorting(spark):
+    folder = new_run_dir(spark, "dated")
+    spark.sql(f"CREATE TABLE dated_rows (n LONG, day DATE) USING parquet PARTITIONED BY (day) LOCATION '{folder}'")
+    try:
+        text = spark.sql("EXPLAIN INSERT INTO dated_rows SELECT id, DATE'2024-01-01' + CAST(id AS INT) FROM range(9)").first()[0]
+    finally:
+        spark.sql("DROP TABLE dated_rows")
+    assert "InsertIntoHadoopFsRelationCommand" in text and "Sort" not in text
+
+
 def test_single_observations_are_not_shuffled(spark, sf001):
     lake = Lake(new_run_dir(spark, "lake"))
     rows = layers.to_silver(tables.snapshots(spark, sf001), keep=("landed_at",)).dropDuplicates(["timestamp", "stream_id"])

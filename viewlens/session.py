@@ -15,6 +15,9 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Writers of date folders keep the files of that many dates open side by side. Otherwise
+    # every task sorts all its rows by date first, which spills more than it writes.
+    "spark.sql.maxConcurrentOutputFileWriters": "64",
     # Rule counts are summed over the progress reports of every micro-batch of a refresh.
     "spark.sql.streaming.numRecentProgressUpdates": "1000000",
 }

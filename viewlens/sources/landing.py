@@ -77,6 +77,7 @@ def compact(landed: DataFrame, out: str, files_per_day: int = FILES_PER_DAY) ->
         landed.withColumn(PARTITION_COLUMN, utc_date("timestamp"))
         .repartition(F.col(PARTITION_COLUMN), bucket)
         .write.mode("errorifexists")
+        .option("compression", "zstd")
         .option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
         .partitionBy(PARTITION_COLUMN)
         .parquet(out)
