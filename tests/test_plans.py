@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from viewlens.operators import layers
+from viewlens.operators import layers, quality
 from viewlens.plans import dashboard
 from viewlens.session import new_run_dir
 from viewlens.sources import tables
@@ -58,3 +58,9 @@ def test_single_observations_are_not_shuffled(spark, sf001):
     write_batch(rows.select(*live.DEDUP_COLUMNS), lake.table("dedup"), 0)
     singles = plan(live.read_dedup(spark, lake)).split("SortAggregate")[0]
     assert "LeftAnti, BuildRight" in singles and "Exchange hashpartitioning" not in singles
+
+
+def test_only_repeated_rows_are_compared_in_full(spark, sf001):
+    text = plan(quality.duplicate_observations(tables.snapshots(spark, sf001)))
+    below = text[text.rindex("title") :]
+    assert "LeftSemi, BuildRight" in text and "SortMergeJoin LeftSemi" not in text and "Exchange hashpartitioning" not in below

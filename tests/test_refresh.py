@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 from pyspark.sql import functions as F
 
 from viewlens.functions.time import next_refresh, window_start
-from viewlens.operators import layers, metrics, rankings
+from viewlens.operators import layers, metrics, quality, rankings
 from viewlens.session import new_run_dir
 from viewlens.sources import landing, pages
 from viewlens.sources.schemas import CAPTURED
@@ -145,6 +145,19 @@ def test_repeats_within_and_across_files_are_stored_once(spark):
     assert live.read_dedup(spark, lake).count() == 4
 
 
+def test_copies_with_swapped_nulls_are_not_identical(spark):
+    at = datetime(2024, 1, 10, 10, tzinfo=UTC)
+    pairs = {
+        "equal": ({"title": "x"}, {"title": "x"}),
+        "swapped": ({"title": "x", "language": None}, {"title": None, "language": "x"}),
+        "tags": ({"tags": ["a", None]}, {"tags": [None, "a"]}),
+        "empty": ({"tags": []}, {"tags": None}),
+    }
+    rows = captured(spark, [{"stream_id": name, "timestamp": at, **copy} for name, both in pairs.items() for copy in both])
+    found = quality.duplicate_observations(rows.withColumn("landed_at", F.lit(at)))
+    assert {r.stream_id: (r.copies, r.landings, r.identical) for r in found.collect()} == {name: (2, 1, name == "equal") for name in pairs}
+
+
 def test_compaction_keeps_rows_one_folder_per_day(spark, sf001):
     from viewlens.sources import tables
 

@@ -43,26 +43,22 @@ def duplicate_observations(snapshots: DataFrame) -> DataFrame:
     """(timestamp, stream_id) pairs listed more than once: copies, landings, identical or not.
 
     ``identical`` is true when all copies agree on every column except landed_at
-    (NULLs equal). Every step is a hash aggregation with map-side combining:
-    copies and landings come from counts per landed file; only the repeated keys
-    are then looked at again, and their distinct row contents are counted by
-    grouping on the content itself (the copies are identical exactly when there is
-    one). NULL poll instants are a key value like any other.
+    (NULLs equal). Hashes of the keys tell which rows are repeated; only these are then
+    counted per landed file and per distinct content (the copies are identical exactly when
+    there is one). NULL poll instants are a key value like any other.
     """
     keys = ["timestamp", "stream_id"]
     content = [c for c in snapshots.columns if c != "landed_at"]
+    rows = snapshots.join(repeated_observations(snapshots), observation_hash() == F.col("key"), "left_semi")
     per_key = (
-        snapshots.groupBy(*keys, "landed_at")
+        rows.groupBy(*keys, "landed_at")
         .agg(F.count(F.lit(1)).alias("n"))
         .groupBy(*keys)
         .agg(F.sum("n").alias("copies"), F.count("landed_at").alias("landings"))
         .where(F.col("copies") > 1)
     )
-    repeated = per_key.select(F.col("timestamp").alias("k_ts"), F.col("stream_id").alias("k_id"))
-    same_key = F.col("timestamp").eqNullSafe(F.col("k_ts")) & F.col("stream_id").eqNullSafe(F.col("k_id"))
     contents = (
-        snapshots.join(repeated, same_key, "left_semi")
-        .groupBy(*content)
+        rows.groupBy(*content)
         .agg(F.count(F.lit(1)).alias("n"))
         .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("contents"))
