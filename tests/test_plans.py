@@ -52,6 +52,12 @@ def test_date_folders_are_written_without_sorting(spark):
     assert "InsertIntoHadoopFsRelationCommand" in text and "Sort" not in text
 
 
+def test_admission_and_parsing_are_compiled(spark, sf001):
+    admitted = tables.snapshots(spark, sf001).where(layers.recent_at_refresh("2024-03-11"))
+    (line,) = [x for x in plan(layers.to_silver(admitted)).splitlines() if "Filter (" in x]
+    assert "*(" in line and "lambda" not in line
+
+
 def test_single_observations_are_not_shuffled(spark, sf001):
     lake = Lake(new_run_dir(spark, "lake"))
     rows = layers.to_silver(tables.snapshots(spark, sf001), keep=("landed_at",)).dropDuplicates(["timestamp", "stream_id"])

@@ -106,21 +106,21 @@ def refresh_schedule(start: datetime, end: datetime, zone: str = LOCAL_ZONE) ->
 def next_refresh(instant: str | Column, zone: str = LOCAL_ZONE) -> Column:
     """The first scheduled refresh at or after an instant."""
     col = F.col(instant) if isinstance(instant, str) else instant
-    return F.array_min(F.filter(_refreshes_near(col, (0, 1), zone), lambda t: t >= col))
+    return F.coalesce(*[F.when(t >= col, t) for t in _refreshes_near(col, (0, 1), zone)])
 
 
 def last_refresh(instant: str | Column, zone: str = LOCAL_ZONE) -> Column:
     """The latest scheduled refresh at or before an instant."""
     col = F.col(instant) if isinstance(instant, str) else instant
-    return F.array_max(F.filter(_refreshes_near(col, (-1, 0), zone), lambda t: t <= col))
+    return F.coalesce(*[F.when(t <= col, t) for t in reversed(_refreshes_near(col, (-1, 0), zone))])
 
 
-def _refreshes_near(col: Column, days: tuple[int, ...], zone: str) -> Column:
-    """The scheduled refreshes on the local date of an instant plus each of ``days``."""
+def _refreshes_near(col: Column, days: tuple[int, ...], zone: str) -> list[Column]:
+    """The scheduled refreshes on the local date of an instant plus each of ``days``, in order."""
     today = F.to_date(F.from_utc_timestamp(col, zone))
     clocks = [F.make_dt_interval(F.lit(0), F.lit(t.hour), F.lit(t.minute), F.lit(t.second)) for t in REFRESH_TIMES]
     local = [F.date_add(today, n).cast("timestamp") + clock for n in days for clock in clocks]
-    return F.array(*[F.to_utc_timestamp(t, zone) for t in local])
+    return [F.to_utc_timestamp(t, zone) for t in local]
 
 
 def local_instant(year: int, month: int, day: int, clock: time, zone: str = LOCAL_ZONE) -> datetime:

@@ -50,9 +50,14 @@ def recent_at_refresh(as_of: datetime | str | None, days: int = 7) -> Column:
 
     A refresh that runs late, or makes up for several missed ones, therefore keeps the same
     rows as punctual ones. Without a poll instant a row never passes.
+
+    A refresh follows within two days of any landing, so rows polled well inside the limit pass
+    by their dates alone. Only the others are held against the schedule, which costs far more.
     """
+    polled = utc_date("timestamp")
     own = F.least(next_refresh("landed_at"), F.lit(to_instant(as_of)))
-    return F.coalesce(utc_date("timestamp") >= F.date_sub(utc_date(own), days), F.lit(False))
+    within = polled >= F.date_sub(utc_date("landed_at"), days - 2)
+    return F.when(within, True).otherwise(F.coalesce(polled >= F.date_sub(utc_date(own), days), F.lit(False)))
 
 
 def project_bronze(df: DataFrame) -> DataFrame:
