@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime, timezone
 
-from viewlens.operators import layers, quality
+from viewlens.operators import layers, models, quality
 from viewlens.plans import dashboard
 from viewlens.session import new_run_dir
 from viewlens.sources import tables
@@ -58,6 +59,11 @@ def test_admission_and_parsing_are_compiled(spark, sf001):
     assert "*(" in line and "lambda" not in line
 
 
+def test_titles_are_shuffled_whole(spark, sf001):
+    text = plan(models.predict_title_languages(tables.past_videos(spark, sf001)))
+    assert "hashpartitioning(channel" in text and not re.search(r"hashpartitioning\([^)]*\brun#", text)
+
+
 def test_single_observations_are_not_shuffled(spark, sf001):
     lake = Lake(new_run_dir(spark, "lake"))
     rows = layers.to_silver(tables.snapshots(spark, sf001), keep=("landed_at",)).dropDuplicates(["timestamp", "stream_id"])

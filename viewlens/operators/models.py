@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewlens.functions.time import to_instant
+from viewlens.session import materialize
 
 # Polls per day at the 15-minute cadence.
 SLOTS_PER_DAY = 96
@@ -154,6 +155,8 @@ def title_language_model(rows: DataFrame, test_fraction: float = 0.2, seed: int
 # Added to the count of every word or pair of characters, of which a language is taken to have so many.
 RUN_SMOOTHING = 0.1
 RUNS_PER_LANGUAGE = 10_000
+# Up to so many different runs, their counts are sent to every task; more are joined by a shuffle.
+BROADCAST_RUNS = 200_000
 
 
 def predict_title_languages(videos: DataFrame) -> DataFrame:
@@ -186,19 +189,24 @@ def predict_title_languages(videos: DataFrame) -> DataFrame:
         return [F.sum(f"{prefix}{k}").alias(f"{to}{k}") for k in at]
 
     one = F.lit(1)
-    own = labelled.select("channel", "language", run).groupBy("channel", "run").agg(*per_language("own", one))
-    every = own.groupBy("run").agg(*summed("own", "all"))
+    # A title has about a hundred runs, so only whole titles are shuffled. The runs of a channel are
+    # then in one task; a given number of partitions keeps Spark from merging them by the titles' size.
+    partitions = int(videos.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    titles = keyed.repartition(partitions, "channel").groupBy("channel", "text").agg(*per_language("own", one))
+    told = titles.select("channel", "text", run, *(f"own{k}" for k in at))
+    every = materialize(told.groupBy("run").agg(*summed("own", "all")))
+    if every.count() <= BROADCAST_RUNS:
+        every = F.broadcast(every)
+    of_channel = Window.partitionBy("channel", "run")
+    own = told.select("channel", "text", "run", *(F.sum(f"own{k}").over(of_channel).alias(f"own{k}") for k in at))
     own_size = labelled.groupBy("channel").agg(*per_language("own_videos", one), *per_language("own_runs", F.size(runs)))
     size = own_size.agg(*summed("own_videos", "videos"), *summed("own_runs", "runs"))
 
     def others(total: str, own: str) -> F.Column:
         return F.coalesce(F.col(total), F.lit(0)) - F.coalesce(F.col(own), F.lit(0))
 
-    titles = keyed.select("channel", "text").distinct()
     fits = (
-        titles.select("channel", "text", run)
-        .join(own, ["channel", "run"], "left")
-        .join(every, "run", "left")
+        own.join(every, "run")
         .groupBy("channel", "text")
         .agg(F.count(one).alias("length"), *(F.sum(F.log(others(f"all{k}", f"own{k}") + RUN_SMOOTHING)).alias(f"fit{k}") for k in at))
         .join(own_size, "channel", "left")
