@@ -5,9 +5,11 @@ from __future__ import annotations
 import re
 from datetime import datetime, timezone
 
+import pyarrow.parquet as pq
+
 from viewlens.operators import layers, models, quality
 from viewlens.plans import dashboard
-from viewlens.session import new_run_dir
+from viewlens.session import configure, new_run_dir
 from viewlens.sources import tables
 from viewlens.streaming import live
 from viewlens.streaming.lake import Lake, read_layer, write_batch
@@ -53,6 +55,13 @@ def test_date_folders_are_written_without_sorting(spark):
     assert "InsertIntoHadoopFsRelationCommand" in text and "Sort" not in text
 
 
+def test_large_files_are_shared_out(spark, tmp_path):
+    numbers = configure(spark).range(0, 3_000_000, 1, 1).selectExpr("xxhash64(id) AS n")
+    numbers.write.parquet(str(tmp_path / "numbers"))
+    (file,) = (tmp_path / "numbers").glob("*.parquet")
+    assert pq.ParquetFile(file).num_row_groups > 1
+
+
 def test_admission_and_parsing_are_compiled(spark, sf001):
     admitted = tables.snapshots(spark, sf001).where(layers.recent_at_refresh("2024-03-11"))
     (line,) = [x for x in plan(layers.to_silver(admitted)).splitlines() if "Filter (" in x]

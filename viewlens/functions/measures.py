@@ -36,7 +36,8 @@ def sum_hours(viewers: str | Column, sample_minutes: int = SAMPLE_MINUTES) -> Co
 def parse_started_at(started_at: str | Column) -> Column:
     """Broadcast start as an instant; NULL when the text is not an ISO-8601 instant."""
     text = _col(started_at)
-    whole = F.regexp_replace(text, r"(T\d{2}:\d{2})(?=[Z+-])", "$1:00")  # a cast wants the seconds
+    # A cast wants the seconds, which few texts lack: they follow the first 16 characters.
+    whole = F.when(F.substring(text, 17, 1) == ":", text).otherwise(F.regexp_replace(text, r"(T\d{2}:\d{2})(?=[Z+-])", "$1:00"))
     return F.when(text.rlike(ISO_INSTANT_PATTERN), whole.try_cast("timestamp"))
 
 

@@ -18,6 +18,9 @@ SESSION_SETTINGS = {
     # Writers of date folders keep the files of that many dates open side by side. Otherwise
     # every task sorts all its rows by date first, which spills more than it writes.
     "spark.sql.maxConcurrentOutputFileWriters": "64",
+    # Each open file holds one row group in memory, and a row group is read by one task: smaller
+    # ones than the usual 128 MB keep many open files affordable and large files shared out.
+    "parquet.block.size": str(16 << 20),
     # Rule counts are summed over the progress reports of every micro-batch of a refresh.
     "spark.sql.streaming.numRecentProgressUpdates": "1000000",
 }
