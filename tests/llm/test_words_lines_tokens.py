@@ -9,9 +9,11 @@ import os
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from viewlens.llm import line_dedup, queries, spelling, token_alignment
+from viewlens.llm import line_dedup, packing, queries, spelling, token_alignment
 
 # The extra columns have names that the operators use themselves.
 DOCS = "doc_id long, text string, word string, owner int, block string, n long"
@@ -155,3 +157,18 @@ def test_corpus_jobs_of_a_folder(spark, tmp_path):
     assert (lines[4].n_lines, lines[4].n_dropped, lines[4].kept_sha256) == (1, 1, hashlib.sha256(b"").hexdigest())
     scores = queries.token_alignment_scores(spark, str(tmp_path))
     assert scores.count() == len(LINES)
+
+
+def test_word_ids_equal_the_tokenizers_own():
+    # Made up for the test: marks, special tokens, capitals and accents at the ends of words.
+    texts = [
+        None,
+        "",
+        "Straße!!! don't... dogs' $$$ naïve&&& ΟΔΟΣ. été, THE*** x=1; (a)b) İs­o\u0085u",
+        "a<|endoftext|>. <|endoftext|>?! <|startoftext|>\n\nthe the, 12,5% ñandú.  e tail\t%%%",
+    ]
+    tokenizer = packing.WordTokenizer(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", remembered=3)
+    own = [tokenizer.tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+    for _ in range(3):  # words are forgotten and called back in between
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in tokenizer.ids(pa.array(texts))] == own
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in tokenizer.ids(pa.array(texts).slice(2))] == own[2:]

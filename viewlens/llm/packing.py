@@ -7,11 +7,12 @@ import sys
 import threading
 import types
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,93 +26,108 @@ BLOCK_TOKENS = 1 << 21
 # A piece of n tokens costs n + n * n / ATTENTION_SCALE: the linear layers, then attention.
 ATTENTION_SCALE = 1024
 IDLE_SECONDS = 30
-# Words, and parts of words, whose ids a worker process remembers: as many of the latest, and
-# at most as many of those before them.
-REMEMBERED_WORDS, REMEMBERED_STEMS = 300_000, 250_000
+# Words whose ids a worker process remembers: as many of the latest, and at most as many of
+# those before them.
+REMEMBERED_WORDS = 500_000
+# Texts tokenized at once: their equal words are looked up once.
+TOKENIZED_TEXTS = 500
+# Marks at the end of a word that are tokenized apart from its letters. Those that end special
+# tokens are not among them.
+END_MARKS = "!\"#$%&'()*+,-./:;?"
 
 SCHEMA = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 )
 
 
-class Recent(dict[str, bytes]):
-    """Remembers the entries used lately: when full, those not asked for again are dropped."""
-
-    def __init__(self, limit: int):
-        super().__init__({"": b""})
-        self.limit, self.older = limit, {}
-
-    def missing(self, keys: Iterable[str]) -> list[str]:
-        """The keys that are not known. Makes room first, and calls back what was set aside."""
-        keys = set(keys)
-        if len(self) > self.limit:
-            self.older = dict(self)
-            self.clear()
-            self[""] = b""
-        absent = [key for key in keys if key not in self]
-        older = self.older
-        self.update({key: older[key] for key in absent if key in older})
-        return [key for key in absent if key not in older]
+def byte_letters() -> dict[str, str]:
+    """The letters by which byte-level tokenizers write the bytes that aren't printable in Latin-1."""
+    own = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    return {chr(byte): chr(256 + i) for i, byte in enumerate(x for x in range(256) if x not in own)}
 
 
 class WordTokenizer:
     """Token ids of whole texts, for lower-case byte-level BPE tokenizers with word ends.
 
-    Each space-separated word is tokenized once and remembered. Words that only differ in
-    case or in full stops and commas at the end share one entry of the tokenizer's work,
-    as such tokenizers lower the case and part letters from punctuation. Words of lower-case
-    letters only go straight to the merge step, many at once.
+    Each space-separated word is tokenized once and remembered. As such tokenizers lower the
+    case and part letters from punctuation, marks at the end of a word are tokenized by
+    themselves. What is left mostly has letters only, and goes straight to the merge step,
+    many words at once.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: int = REMEMBERED_WORDS):
         from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
         self.merger = Tokenizer.from_file(path)
         self.merger.normalizer = normalizers.Sequence([])
-        self.merger.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.merger.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        self.letters = {byte: letter for byte, letter in byte_letters().items() if byte > "~"}
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.words, self.stems = Recent(REMEMBERED_WORDS), Recent(REMEMBERED_STEMS)
-
-    def _tokenize(self, stems: list[str]) -> None:
-        plain = [x for x in stems if x.isalpha() and x.islower() and is_normalized("NFC", x)]
-        for at in range(0, len(plain), 10_000):
-            part = plain[at : at + 10_000]
-            found = self.merger.encode_batch_fast([part], add_special_tokens=False, is_pretokenized=True)[0]
-            ids = np.array(found.ids, "<u4")
-            ends = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
+        self.remembered = remembered
+        self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def _tokenize(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(x.ids, "<u4").tobytes() for x in found]
+
+    def _merge(self, stems: list[str]) -> Iterator[bytes]:
+        """Ids of words of lower-case letters only."""
+        for at in range(0, len(stems), 10_000):
+            text = " ".join(stems[at : at + 10_000])
+            if not text.isascii():
+                text = text.encode().decode("latin-1")
+                for byte, letter in self.letters.items():
+                    text = text.replace(byte, letter)
+            ids = np.array(self.merger.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
             packed, start = ids.tobytes(), 0
-            for stem, end in zip(part, ends, strict=True):
-                self.stems[stem] = packed[start:end]
+            for end in (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist():
+                yield packed[start:end]
                 start = end
-        stems = [x for x in stems if x not in self.stems]
-        for at in range(0, len(stems), 10_000):
-            part = stems[at : at + 10_000]
-            for stem, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                self.stems[stem] = np.array(found.ids, "<u4").tobytes()
 
     def _learn(self, words: list[str]) -> None:
-        parts = {}
+        """Remember ``words``. Makes room first, and calls back what was set aside."""
+        if len(self.words) > self.remembered:
+            self.words, self.older = {}, self.words
+        plain, stems, ends, others = [], [], [], []
         for word in words:
-            stem = word.rstrip(".,")
-            if stem and stem != word and not (stem[-1].isalpha() or stem[-1].isdecimal()):
-                stem = word
+            if word in self.older:
+                self.words[word] = self.older[word]
+                continue
+            stem = word.rstrip(END_MARKS)
+            lower = stem.lower()
             # A capital sigma at the end lowers to another letter in Python.
-            parts[word] = (stem if "Σ" in stem or not stem.isalnum() else stem.lower(), word[len(stem) :])
-        self._tokenize(sorted(self.stems.missing(x for pair in parts.values() for x in pair)))
-        stems = self.stems
-        for word, (stem, end) in parts.items():
-            self.words[word] = stems[stem] + stems[end]
-
-    def ids(self, texts: list[str]) -> list[bytes]:
-        """Little-endian 32-bit ids of each text."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        new = self.words.missing(itertools.chain.from_iterable(split))
+            if lower.isalpha() and lower.islower() and (lower.isascii() or "Σ" not in stem and is_normalized("NFC", lower)):
+                plain.append(word)
+                stems.append(lower)
+                ends.append(word[len(stem) :])
+            else:
+                others.append(word)
+        self.words.update(zip(others, self._tokenize(others), strict=True))
+        marks = list(set(ends))
+        marks = dict(zip(marks, self._tokenize(marks), strict=True))
+        for word, ids, end in zip(plain, self._merge(stems), ends, strict=True):
+            self.words[word] = ids + marks[end] if end else ids
+
+    def ids(self, texts: pa.Array) -> list[bytes]:
+        """Little-endian 32-bit ids of each text; a null text has none."""
+        split = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        places = split.flatten().dictionary_encode()
+        words = places.dictionary.to_numpy(zero_copy_only=False).tolist()
+        found = list(map(self.words.get, words))
+        new = [word for word, ids in zip(words, found, strict=True) if ids is None]
         if new:
             self._learn(new)
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+            found = [self.words[word] if ids is None else ids for word, ids in zip(words, found, strict=True)]
+        # The ids of all texts one after another, and where each word's and each text's begin.
+        joined = pa.array(found, pa.large_binary()).take(places.indices)
+        _, starts, packed = joined.buffers()
+        bounds = np.frombuffer(starts, np.int64)[split.offsets.to_numpy() - split.offsets[0].as_py()].tolist()
+        packed = memoryview(packed or b"")
+        return [bytes(packed[start:end]) for start, end in itertools.pairwise(bounds)]
 
 
 def tokenizer_of(path: str) -> WordTokenizer:
@@ -195,9 +211,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, b
 
         ids, tokens, held = [], [], 0
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                for doc_id, found in zip(part["doc_id"].to_pylist(), tokenizer.ids([x or "" for x in part["text"].to_pylist()]), strict=True):
+            for at in range(0, batch.num_rows, TOKENIZED_TEXTS):
+                part = batch.slice(at, TOKENIZED_TEXTS)
+                for doc_id, found in zip(part["doc_id"].to_pylist(), tokenizer.ids(part["text"]), strict=True):
                     ids.append(doc_id)
                     tokens.append(found + end)
                     held += len(found) // 4 + 1
