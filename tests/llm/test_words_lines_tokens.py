@@ -172,3 +172,10 @@ def test_word_ids_equal_the_tokenizers_own():
     for _ in range(3):  # words are forgotten and called back in between
         assert [np.frombuffer(ids, "<u4").tolist() for ids in tokenizer.ids(pa.array(texts))] == own
     assert [np.frombuffer(ids, "<u4").tolist() for ids in tokenizer.ids(pa.array(texts).slice(2))] == own[2:]
+
+
+def test_near_words_are_searched_once(spark):
+    words = spark.createDataFrame([("garden",), ("gardens",), ("harbour",)], "word string")
+    near = spelling.near_words(words)
+    assert {tuple(r) for r in near.collect()} == {("garden", "gardens"), ("gardens", "garden")}
+    assert near._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1

@@ -58,11 +58,11 @@ def signature(word: str, order: dict[str, tuple[int, int]]) -> tuple[int, list[i
 
 
 def signatures(words: DataFrame) -> DataFrame:
-    """``(word, last, key, pivot)``: a row for each bigram of a word's gram prefix and each side of it.
+    """``(word, last, key, rest, pivot)``: a row for each bigram of a word's gram prefix and each side of it.
 
     One edit leaves a bigram either all letters before it or all letters after it. A key is
     therefore the word up to the bigram's end, or from its start: the strictest limit on the
-    bigram's position that loses no word one edit away.
+    bigram's position that loses no word one edit away. ``rest`` is the word without these letters.
     """
     order = bigram_order(words)
 
@@ -72,11 +72,12 @@ def signatures(words: DataFrame) -> DataFrame:
             for word in batch["word"].to_pylist():
                 last, prefix, pivots = signature(word, order)
                 for i in prefix:
-                    rows += [(word, last, "<" + word[: i + 2], i in pivots), (word, last, ">" + word[i:], i in pivots)]
+                    rows.append((word, last, "<" + word[: i + 2], word[i + 2 :], i in pivots))
+                    rows.append((word, last, ">" + word[i:], word[:i], i in pivots))
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows, strict=True)], ["word", "last", "key", "pivot"])
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows, strict=True)], ["word", "last", "key", "rest", "pivot"])
 
-    return words.select("word").mapInArrow(keys, "word string, last long, key string, pivot boolean")
+    return words.select("word").mapInArrow(keys, "word string, last long, key string, rest string, pivot boolean")
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -86,14 +87,16 @@ def near_words(words: DataFrame) -> DataFrame:
     An edit spoils at most one of two disjoint bigrams, so one pivot of a word is left in the
     other word; and it belongs to the other's gram prefix if that reaches as far as the own one
     in the order of frequency. For each pair this holds one way at least. Pairs are verified
-    in the join, which passes on only true ones.
+    in the join, by the letters that their key leaves open, and only true ones are passed on.
     """
     keys = stored(signatures(words), "word-keys")
-    probe = keys.filter("pivot").select("word", "last", "key")
-    found = keys.select(F.col("word").alias("near"), F.col("last").alias("near_last"), "key")
-    close = (F.col("last") <= F.col("near_last")) & (F.levenshtein("word", "near", 1) == 1)
-    pairs = probe.join(found, (probe["key"] == found["key"]) & close).select("word", "near")
-    return pairs.union(pairs.select("near", "word")).distinct()
+    probe = keys.filter("pivot").select("word", "last", "key", "rest")
+    found = keys.select(F.col("word").alias("near"), F.col("last").alias("near_last"), "key", F.col("rest").alias("near_rest"))
+    close = (F.col("last") <= F.col("near_last")) & (F.levenshtein("rest", "near_rest", 1) == 1)
+    pairs = probe.join(found, (probe["key"] == found["key"]) & close)
+    # Turned round as they are found: a union would search for them twice.
+    both = F.array(F.struct("word", "near"), F.struct(F.col("near").alias("word"), F.col("word").alias("near")))
+    return pairs.select(F.inline(both)).distinct()
 
 
 def roots(forms: DataFrame) -> DataFrame:
